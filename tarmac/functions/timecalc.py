@@ -24,3 +24,21 @@ def completed_hours(start: Column, end: Column) -> Column:
 def completed_years(start: Column, end: Column) -> Column:
     """Completed years from start to end: 2000-02-29 to 2025-02-28 is 24."""
     return F.timestamp_diff("YEAR", start.cast("timestamp_ntz"), end.cast("timestamp_ntz")).cast("int")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_seconds(wall_clock: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a timestamp_ntz, whatever the session time zone."""
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), wall_clock)
+
+
+def wall_clock_to_instant(wall_clock: Column) -> Column:
+    """The instant whose UTC reading is ``wall_clock``, as a timestamp (for event-time watermarks)."""
+    return F.timestamp_seconds(epoch_seconds(wall_clock))
+
+
+def instant_to_wall_clock(instant: Column) -> Column:
+    """The UTC reading of an instant, as a timestamp_ntz."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tarmac.operators.grouping import join_null_safe
 from tarmac.session import materialize
 
-_PID = "__pid"
-_POS = "__pos"
-_TIE = "__tie"
+_PID = "__nr_pid"
+_POS = "__nr_pos"
+_TIE = "__nr_tie"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -52,24 +52,24 @@ def number_rows(
 
     if not groups:
         # One row per partition: bounded by the partition count, so broadcast.
-        counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+        counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__nr_n"))
         before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-        out = staged.join(F.broadcast(offsets), _PID).withColumn(name, F.col("__off") + local + 1)
-        return out.drop(_PID, _POS, _TIE, "__off")
+        offsets = counts.select(_PID, F.coalesce(F.sum("__nr_n").over(before), F.lit(0)).alias("__nr_off"))
+        out = staged.join(F.broadcast(offsets), _PID).withColumn(name, F.col("__nr_off") + local + 1)
+        return out.drop(_PID, _POS, _TIE, "__nr_off")
 
     # Number within (partition, group) pieces; a piece never exceeds one partition.
     piece = Window.partitionBy(_PID, *groups).orderBy(_POS)
-    numbered = staged.withColumn("__local", F.row_number().over(piece))
+    numbered = staged.withColumn("__nr_local", F.row_number().over(piece))
     # Rows of a group that continue from earlier partitions need an offset. Since
     # rows are sorted by group, each partition boundary is crossed by at most one
     # group, so non-zero offsets number fewer than the partitions.
-    counts = staged.groupBy(_PID, *groups).agg(F.count(F.lit(1)).alias("__n"))
+    counts = staged.groupBy(_PID, *groups).agg(F.count(F.lit(1)).alias("__nr_n"))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, *groups, F.sum("__n").over(before).alias("__off")).where(F.col("__off") > 0)
+    offsets = counts.select(_PID, *groups, F.sum("__nr_n").over(before).alias("__nr_off")).where(F.col("__nr_off") > 0)
     out = join_null_safe(numbered, F.broadcast(offsets), [_PID, *groups], "left")
-    out = out.withColumn(name, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")).cast("int"))
-    return out.drop(_PID, _POS, _TIE, "__off", "__local")
+    out = out.withColumn(name, (F.coalesce(F.col("__nr_off"), F.lit(0)) + F.col("__nr_local")).cast("int"))
+    return out.drop(_PID, _POS, _TIE, "__nr_off", "__nr_local")
 
 
 def dense_rank_within(

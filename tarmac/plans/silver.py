@@ -94,16 +94,29 @@ def age_band(years: Column) -> Column:
     )
 
 
+RAW_PREFIX = "__raw_"
+
+
 def with_ids(df: DataFrame, key: str, as_of: str, stage: str) -> DataFrame:
-    """Number rows 1..n by upper-cased key, then every column; add ``id`` first and the create date last."""
-    cols = df.columns
-    order = [fold(F.col(key)).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in cols]
+    """Number rows 1..n by upper-cased key, then every column; add ``id`` first and the create date last.
+
+    Columns named ``__raw_*`` carry raw text alongside for previews; they do
+    not take part in the ordering and follow the create date.
+    """
+    cols = [x for x in df.columns if not x.startswith(RAW_PREFIX)]
+    carried = [x for x in df.columns if x.startswith(RAW_PREFIX)]
+    order = [fold(F.col(key)).asc_nulls_first()] + [F.col(x).asc_nulls_first() for x in cols]
     numbered = number_rows(df, order, name="id", stage_name=stage)
     return numbered.select(
-        F.col("id").cast("bigint"), *cols, as_of_literal(as_of).alias("dwh_create_date")
+        F.col("id").cast("bigint"), *cols, as_of_literal(as_of).alias("dwh_create_date"), *carried
     )
 
 
+def carry_raw(df_columns: list[Column], names: tuple[str, ...]) -> list[Column]:
+    """Raw text of ``names`` carried as ``__raw_*`` columns."""
+    return df_columns + [F.col(n).alias(RAW_PREFIX + n) for n in names]
+
+
 def clean_flights(raw: DataFrame) -> DataFrame:
     """Typed flight legs without ids: codes decoded, counts capped, delay banded."""
     t = clean_text
@@ -156,7 +169,7 @@ def repaired_age(source_age: Column, years: Column) -> Column:
     )
 
 
-def clean_passengers(raw: DataFrame, as_of: str) -> DataFrame:
+def clean_passengers(raw: DataFrame, as_of: str, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Typed bookings without ids: gender decoded, age repaired and banded, channel cleaned."""
     t = clean_text
     dob = parse_date("date_of_birth")
@@ -164,7 +177,7 @@ def clean_passengers(raw: DataFrame, as_of: str) -> DataFrame:
     score = parse_decimal("satisfaction_score", 4, 2)
     channel = t("booking_channel")
     gender = F.upper(t("gender"))
-    return raw.where(~is_blank("passenger_id")).select(
+    return raw.where(~is_blank("passenger_id")).select(*carry_raw([
         t("passenger_id").alias("passenger_id"),
         blank_to_null(t("loyalty_number")).alias("loyalty_number"),
         t("passenger_passport_number").alias("passenger_passport_number"),
@@ -190,7 +203,7 @@ def clean_passengers(raw: DataFrame, as_of: str) -> DataFrame:
         ).otherwise(channel).alias("booking_channel"),
         repaired_age(parse_int("passenger_age"), years).cast("int").alias("passenger_age"),
         age_band(years).alias("age_group"),
-    )
+    ], keep_raw))
 
 
 def handling_draw(seed: int, tag: Column, draw: str, bounds: tuple[int, int]) -> Column:
@@ -240,8 +253,11 @@ def normalise_event_type(text: Column) -> Column:
     return F.when(F.upper(text).isin(*BOARDING_START_SPELLINGS), F.lit("Boarding Start")).otherwise(text)
 
 
-def clean_gate_events(raw: DataFrame) -> DataFrame:
-    """Typed gate events without ids: event type normalised, gate times at fixed offsets."""
+def clean_gate_events(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed gate events without ids: event type normalised, gate times at fixed offsets.
+
+    ``carry`` names extra input columns passed through unchanged after the cleaned ones.
+    """
     t = clean_text
     event = parse_timestamp("event_timestamp")
     return raw.where(~is_blank("gate_event_id")).select(
@@ -259,6 +275,7 @@ def clean_gate_events(raw: DataFrame) -> DataFrame:
         F.timestamp_add("MINUTE", F.lit(GATE_OPEN_OFFSET), event).alias("gate_open_time"),
         F.timestamp_add("MINUTE", F.lit(GATE_CLOSE_OFFSET), event).alias("gate_close_time"),
         F.timestamp_add("MINUTE", F.lit(BOARDING_COMPLETION_OFFSET), event).alias("boarding_completion_time"),
+        *carry,
     )
 
 
@@ -320,12 +337,14 @@ def known_sales(raw: DataFrame, passengers: DataFrame, flights: DataFrame) -> Da
     return with_passport.join(flight_ids, with_passport["flight_number"] == flight_ids["__flight"], "left_semi")
 
 
-def clean_retail(raw: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
+def clean_retail(
+    raw: DataFrame, passengers: DataFrame, flights: DataFrame, keep_raw: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed sales of known passports and flights, without ids; amounts and bands from the total."""
     t = clean_text
     amounts = retail_amounts("unit_price", "total_amount")
     bands = retail_bands(amounts["total_amount"])
-    return known_sales(raw, passengers, flights).select(
+    return known_sales(raw, passengers, flights).select(*carry_raw([
         t("transaction_id").alias("transaction_id"),
         t("staff_id").alias("staff_id"),
         t("store_name").alias("store_name"),
@@ -344,4 +363,4 @@ def clean_retail(raw: DataFrame, passengers: DataFrame, flights: DataFrame) -> D
         bands["terminal"].alias("terminal"),
         bands["store_location"].alias("store_location"),
         bands["duty_free_flag"].alias("duty_free_flag"),
-    )
+    ], keep_raw))

@@ -17,6 +17,10 @@ from tarmac import DEFAULT_AS_OF, DEFAULT_SEED
 from tarmac.plans import silver as S
 from tarmac.sources.readers import read_raw
 
+# Raw texts kept beside the silver rows for the repair previews.
+PASSENGER_RAW_TEXT = ("passenger_age", "age_group")
+RETAIL_RAW_TEXT = ("unit_price", "total_amount")
+
 SILVER_TABLES = ("ops_flights", "pax_passengers", "ops_baggage", "ops_gate_events", "ret_retail_transactions")
 
 
@@ -57,12 +61,27 @@ class Warehouse:
                 cls._open[key] = wh
             return wh
 
+    @classmethod
+    def from_silver(
+        cls, spark: SparkSession, raw_dir: str, tables: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF,
+        seed: int = DEFAULT_SEED,
+    ) -> "Warehouse":
+        """A warehouse over silver tables that are already stored."""
+        wh = cls(spark, raw_dir, as_of, seed, "parquet")
+        wh._silver.update(tables)
+        return wh
+
     def raw(self, name: str) -> DataFrame:
         """Feed ``name`` as bronze text: every row and column, the NULL marker read as NULL."""
         return read_raw(self.spark, self.raw_dir, name, self.fmt)
 
     def silver(self, name: str) -> DataFrame:
         """Silver table ``name`` (the feed's name), built once and then reused."""
+        full = self.silver_with_raw(name)
+        return full.select(*[c for c in full.columns if not c.startswith(S.RAW_PREFIX)])
+
+    def silver_with_raw(self, name: str) -> DataFrame:
+        """Silver table ``name`` plus the raw text of repaired columns, as ``__raw_*`` columns."""
         if name not in self._silver:
             self._silver[name] = self._build_silver(name)
         return self._silver[name]
@@ -71,14 +90,17 @@ class Warehouse:
         if name == "ops_flights":
             return S.with_ids(S.clean_flights(self.raw(name)), "flight_id", self.as_of, "silver-flights")
         if name == "pax_passengers":
-            return S.with_ids(S.clean_passengers(self.raw(name), self.as_of), "passenger_id", self.as_of, "silver-passengers")
+            cleaned = S.clean_passengers(self.raw(name), self.as_of, keep_raw=PASSENGER_RAW_TEXT)
+            return S.with_ids(cleaned, "passenger_id", self.as_of, "silver-passengers")
         if name == "ops_baggage":
             cleaned = S.clean_baggage(self.raw(name), self.as_of, self.seed)
             return S.with_ids(cleaned, "baggage_tag_number", self.as_of, "silver-baggage")
         if name == "ops_gate_events":
             return S.with_ids(S.clean_gate_events(self.raw(name)), "gate_event_id", self.as_of, "silver-gate-events")
         if name == "ret_retail_transactions":
-            cleaned = S.clean_retail(self.raw(name), self.silver("pax_passengers"), self.silver("ops_flights"))
+            cleaned = S.clean_retail(
+                self.raw(name), self.silver("pax_passengers"), self.silver("ops_flights"), keep_raw=RETAIL_RAW_TEXT
+            )
             return S.with_ids(cleaned, "transaction_id", self.as_of, "silver-retail")
         raise KeyError(name)
 

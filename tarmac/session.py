@@ -61,6 +61,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     pushdown, which an RDD checkpoint would lose.
     """
     spark = df.sparkSession
-    path = os.path.join(scratch_root(spark), f"tarmac-{name}-{uuid.uuid4().hex}")
+    path = scratch_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path under the shared scratch folder."""
+    return os.path.join(scratch_root(spark), f"tarmac-{name}-{uuid.uuid4().hex}")

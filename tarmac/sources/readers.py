@@ -20,23 +20,37 @@ def feed_path(raw_dir: str, f: Feed, fmt: str = "parquet") -> str:
     return os.path.join(raw_dir, f"{f.file_name}.{'csv' if fmt == 'csv' else 'parquet'}")
 
 
-def read_feed(spark: SparkSession, path: str, f: Feed | str, fmt: str = "parquet") -> DataFrame:
-    """Read one feed as text with its fixed schema; unnamed trailing fields are dropped."""
+def csv_options(reader):
+    """Options for the feeds' CSV exports: one header line, double-quote quoting, ``\\N`` for NULL."""
+    return (
+        reader.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "\\N")
+        .option("emptyValue", "")
+        .option("mode", "PERMISSIVE")
+    )
+
+
+def text_columns(df: DataFrame, f: Feed) -> list:
+    """The feed's columns in order, with the NULL marker read as NULL."""
+    return [null_marker_to_null(F.col(c)).alias(c) for c in f.columns]
+
+
+def read_feed(
+    spark: SparkSession, path: str, f: Feed | str, fmt: str = "parquet", with_file_name: bool = False
+) -> DataFrame:
+    """Read one feed as text with its fixed schema; unnamed trailing fields are dropped.
+
+    With ``with_file_name`` a ``dwh_file_name`` column holds each row's source file name.
+    """
     f = feed_by_name(f) if isinstance(f, str) else f
     if fmt == "csv":
-        df = (
-            spark.read.schema(f.file_schema)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", "\\N")
-            .option("emptyValue", "")
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        df = csv_options(spark.read.schema(f.file_schema)).csv(path)
     else:
         df = spark.read.schema(f.file_schema).parquet(path)
-    return df.select(*[null_marker_to_null(F.col(c)).alias(c) for c in f.columns])
+    extra = [F.col("_metadata.file_name").alias("dwh_file_name")] if with_file_name else []
+    return df.select(*text_columns(df, f), *extra)
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
