@@ -21,6 +21,31 @@ from tarmac.operators.grouping import attach_group_aggregates
 from tarmac.operators.numbering import dense_rank_within, number_rows
 
 
+# Output columns that break ties in per-group numbering, so the numbering is
+# the same on every run: rows tied on all of them are identical.
+JOURNEY_TIE_COLUMNS = (
+    "passenger_key", "flight_key", "passenger_id", "passenger_name", "flight_number", "travel_class", "age_group",
+    "nationality", "booking_channel", "vip_flag", "no_show_flag", "baggage_count", "checkin_to_boarding_minutes",
+    "event_type", "gate_number", "terminal", "gate_passenger_count", "boarding_status",
+)
+BAG_TIE_COLUMNS = (
+    "flight_key", "passenger_key", "baggage_tag_number", "flight_id", "passenger_id", "baggage_type",
+    "baggage_weight_kg", "baggage_status", "baggage_delay_minutes", "baggage_location", "oversized_baggage_flag",
+    "damaged_baggage_flag", "terminal_number", "checkin_to_scan_minutes", "scan_to_load_minutes",
+    "baggage_issue_category",
+)
+SALE_TIE_COLUMNS = (
+    "passenger_key", "flight_key", "transaction_id", "transaction_timestamp", "flight_number", "store_name",
+    "store_category", "product_category", "payment_method", "currency", "terminal", "store_location", "quantity",
+    "unit_price", "total_amount", "loyalty_points_earned", "duty_free_flag", "nationality", "travel_class",
+    "age_group", "vip_flag", "airline_name", "route_type", "destination_airport",
+)
+
+
+def _ties(df: DataFrame, columns) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in columns]
+
+
 def recalculated_load_factor(booked: Column, capacity: Column) -> Column:
     """booked x 100 / capacity in exact decimal arithmetic, rounded half up to 2 places; NULL at capacity 0."""
     ratio = F.try_divide(booked.cast("decimal(12,0)") * F.lit(100), capacity.cast("decimal(12,0)"))
@@ -182,7 +207,8 @@ def fact_passenger_journey(passengers: DataFrame, flights: DataFrame, gate_event
         "boarding_time", "satisfaction_score",
     )
     rows = number_rows(
-        rows, [F.col("boarding_time").desc_nulls_last()], ["passenger_id"], "passenger_trip_number", "trip-number"
+        rows, [F.col("boarding_time").desc_nulls_last(), *_ties(rows, JOURNEY_TIE_COLUMNS)], ["passenger_id"],
+        "passenger_trip_number", "trip-number",
     )
     rows = attach_group_aggregates(rows, ["passenger_id"], [F.count(F.lit(1)).alias("total_flights_taken")])
     rows = attach_group_aggregates(
@@ -231,8 +257,8 @@ def fact_baggage_performance(baggage: DataFrame, flights: DataFrame, passengers:
         ).alias("baggage_issue_category"),
     )
     rows = number_rows(
-        rows, [F.col("baggage_weight_kg").desc_nulls_last()], ["flight_id"], "baggage_weight_rank_in_flight",
-        "weight-rank",
+        rows, [F.col("baggage_weight_kg").desc_nulls_last(), *_ties(rows, BAG_TIE_COLUMNS)], ["flight_id"],
+        "baggage_weight_rank_in_flight", "weight-rank",
     )
     rows = attach_group_aggregates(
         rows, ["flight_id"],
@@ -293,8 +319,8 @@ def fact_retail_sales(retail: DataFrame, passengers: DataFrame, flights: DataFra
     )
     rows = dense_rank_within(rows, "total_amount", True, ["terminal"], "spend_rank_within_terminal")
     rows = number_rows(
-        rows, [F.col("transaction_timestamp").asc_nulls_first()], ["passenger_passport_number"],
-        "passenger_purchase_sequence", "purchase-sequence",
+        rows, [F.col("transaction_timestamp").asc_nulls_first(), *_ties(rows, SALE_TIE_COLUMNS)],
+        ["passenger_passport_number"], "passenger_purchase_sequence", "purchase-sequence",
     )
     return rows.select(
         "passenger_key", "flight_key", "transaction_id", "transaction_timestamp", "flight_number", "store_name",

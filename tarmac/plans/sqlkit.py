@@ -100,10 +100,13 @@ def round_div(num: str, den: str) -> str:
     return f"(sign({num}) * ((2 * abs({num}) + ({den})) // (2 * ({den}))))"
 
 
-def mean_decimal(col: str, in_scale: int, out_scale: int, out_type: str) -> str:
-    """avg(col) rounded half up to out_scale, exactly, for a decimal col with in_scale places."""
-    scaled_sum = f"sum(CAST(({col}) * {10 ** in_scale} AS HUGEINT))"
-    count = f"count({col})"
+def mean_decimal(col: str, in_scale: int, out_scale: int, out_type: str, over: str = "") -> str:
+    """avg(col) rounded half up to out_scale, exactly, for a decimal col with in_scale places.
+
+    With ``over`` (a window clause such as ``OVER (PARTITION BY k)``) it is a window mean.
+    """
+    scaled_sum = f"sum(CAST(({col}) * {10 ** in_scale} AS HUGEINT)) {over}"
+    count = f"count({col}) {over}"
     num = f"({scaled_sum} * {10 ** out_scale})"
     den = f"({count} * {10 ** in_scale})"
     unit = f"0.{'0' * (out_scale - 1)}1" if out_scale > 0 else "1"
