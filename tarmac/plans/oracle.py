@@ -59,6 +59,9 @@ def with_relations(sql: str) -> str:
     if not ordered:
         return sql
     ctes = ",\n".join(f"{name} AS (\n{RELATIONS[name]}\n)" for name in ordered)
+    own = re.match(r"(?is)^\s*WITH\s+(.*)$", sql)
+    if own:
+        return f"WITH {ctes},\n{own.group(1)}"
     return f"WITH {ctes}\n{sql}"
 
 
