@@ -33,7 +33,7 @@ def airline_scorecard(wh: Warehouse) -> DataFrame:
         F.min("airline_name").alias("airline_name"),
         F.count(F.lit(1)).alias("flights"),
         (F.count_if(c("departure_delay_minutes") > 0) / F.count(F.lit(1))).cast("double").alias("delay_rate"),
-        F.avg("recalculated_load_factor_percentage").cast("double").alias("avg_load_factor"),
+        F.avg(c("recalculated_load_factor_percentage").cast("double")).alias("avg_load_factor"),
         F.sum("ticket_revenue").cast("decimal(22,2)").alias("ticket_revenue"),
     )
     airline_flights = flights.select("__airline", fold(c("flight_id")).alias("__flight")).distinct()
@@ -154,7 +154,7 @@ def route_performance(wh: Warehouse) -> DataFrame:
             F.count(F.lit(1)).alias("flights"),
             F.avg("departure_delay_minutes").cast("double").alias("avg_delay"),
             (F.count_if(c("delay_category") == "On-Time") / F.count(F.lit(1))).cast("double").alias("on_time_share"),
-            F.avg("recalculated_load_factor_percentage").cast("double").alias("avg_load_factor"),
+            F.avg(c("recalculated_load_factor_percentage").cast("double")).alias("avg_load_factor"),
             F.sum("ticket_revenue").cast("decimal(22,2)").alias("ticket_revenue"),
             F.sum("baggage_load_tons").cast("decimal(18,4)").alias("baggage_tons"),
         ],
@@ -255,7 +255,7 @@ def satisfaction_by_class_and_delay(wh: Warehouse) -> DataFrame:
         .groupBy(fold(c("flight_number")).alias("__f"), fold(c("travel_class")).alias("__cls"))
         .agg(
             F.min("travel_class").alias("__cls_min"), F.count(F.lit(1)).alias("__pn"),
-            F.sum("satisfaction_score").alias("__ssum"), F.count("satisfaction_score").alias("__scnt"),
+            F.sum(c("satisfaction_score").cast("double")).alias("__ssum"), F.count("satisfaction_score").alias("__scnt"),
         )
     )
     flights = (
