@@ -10,7 +10,8 @@ from __future__ import annotations
 from tarmac import DEFAULT_AS_OF, DEFAULT_SEED
 from tarmac.plans.silver import DELAY_REASONS, DESTINATION_CITIES
 from tarmac.plans.sqlkit import (
-    add_minutes, blank, draw, flag, least_or_null, month_first_ts, t, to_date, to_dec, to_int, to_ts, ts_lit, years,
+    add_minutes, blank, draw, flag, least_or_null, month_first_ts, raw, t, to_date, to_dec, to_int, to_ts, ts_lit,
+    years,
 )
 
 AS_OF = ts_lit(DEFAULT_AS_OF)
@@ -21,15 +22,23 @@ def _case(expr: str, mapping: dict[str, str], fallback: str) -> str:
     return f"(CASE {whens} ELSE {fallback} END)"
 
 
-def _numbered(select: str, key: str, columns: list[str]) -> str:
+def _numbered(select: str, key: str, columns: list[str], carried: tuple[str, ...] = ()) -> str:
     order = ", ".join([f"upper({key}) ASC NULLS FIRST"] + [f"{c} ASC NULLS FIRST" for c in columns])
     cols = ", ".join(columns)
+    extra = "".join(f", {c}" for c in carried)
     return (
         f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS id, {cols}, "
-        f"CAST({AS_OF} AS TIMESTAMP) AS dwh_create_date FROM ({select}) s"
+        f"CAST({AS_OF} AS TIMESTAMP) AS dwh_create_date{extra} FROM ({select}) s"
     )
 
 
+def _with_raw(select: str, names: tuple[str, ...]) -> str:
+    """``select`` plus the raw text of ``names`` as ``raw_*`` columns."""
+    extra = "".join(f", {raw(n)} AS raw_{n}" for n in names)
+    head, sep, tail = select.partition("\nFROM ")
+    return f"{head}{extra}{sep}{tail}"
+
+
 _delay = to_int("departure_delay_minutes")
 _FLIGHT_SELECT = f"""
 SELECT
@@ -125,6 +134,10 @@ PASSENGER_COLUMNS = [
     "vip_flag", "booking_channel", "passenger_age", "age_group",
 ]
 SILVER_PASSENGERS = _numbered(_PASSENGER_SELECT, "passenger_id", PASSENGER_COLUMNS)
+SILVER_PASSENGERS_WITH_RAW = _numbered(
+    _with_raw(_PASSENGER_SELECT, ("passenger_age", "age_group")), "passenger_id", PASSENGER_COLUMNS,
+    ("raw_passenger_age", "raw_age_group"),
+)
 
 _tag = t("baggage_tag_number")
 _checkin = f"coalesce({month_first_ts('checkin_time')}, {AS_OF})"
@@ -231,3 +244,7 @@ RETAIL_COLUMNS = [
     "payment_method", "currency", "loyalty_points_earned", "terminal", "store_location", "duty_free_flag",
 ]
 SILVER_RETAIL = _numbered(_RETAIL_SELECT, "transaction_id", RETAIL_COLUMNS)
+SILVER_RETAIL_WITH_RAW = _numbered(
+    _with_raw(_RETAIL_SELECT, ("unit_price", "total_amount")), "transaction_id", RETAIL_COLUMNS,
+    ("raw_unit_price", "raw_total_amount"),
+)
