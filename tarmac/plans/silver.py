@@ -283,13 +283,14 @@ def retail_amounts(unit_text: Column | str, total_text: Column | str) -> dict[st
     """Unit price capped at the total, derived quantity and recomputed amount.
 
     u = min(unit, total), NULL if either is NULL; quantity is 1 when u <= 0,
-    else max(1, round(total / u)); the recomputed amount is quantity x u
+    else max(1, round(total / u)), NULL when that ratio is NULL; the recomputed amount is quantity x u
     rounded to cents, NULL when u is 0 or NULL.
     """
     total = parse_decimal(total_text, 12, 2)
     unit = null_safe_least(parse_decimal(unit_text, 12, 2), total).cast("decimal(12,2)")
     ratio = F.round(F.try_divide(total, unit), 0)
-    quantity = F.when(unit <= 0, F.lit(1)).otherwise(F.greatest(F.lit(1).cast("decimal(38,0)"), ratio)).try_cast("int")
+    at_least_one = F.when(ratio.isNotNull(), F.greatest(F.lit(1).cast("decimal(38,0)"), ratio))
+    quantity = F.when(unit <= 0, F.lit(1)).otherwise(at_least_one).try_cast("int")
     amount = F.when(unit == 0, F.lit(None)).otherwise(F.round(quantity.cast("decimal(12,0)") * unit, 2))
     return {
         "total_amount": total,

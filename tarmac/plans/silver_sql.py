@@ -205,6 +205,7 @@ _total = to_dec("total_amount", 12, 2)
 _unit = f"CAST({least_or_null(to_dec('unit_price', 12, 2), _total)} AS DECIMAL(12,2))"
 _qty = (
     f"TRY_CAST(CASE WHEN {_unit} <= 0 THEN 1 "
+    f"WHEN {_unit} IS NULL OR {_total} IS NULL THEN NULL "
     f"ELSE greatest(1, round(CAST({_total} AS DOUBLE) / CAST({_unit} AS DOUBLE), 0)) END AS INTEGER)"
 )
 _RETAIL_SELECT = f"""
