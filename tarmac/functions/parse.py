@@ -54,22 +54,20 @@ def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column)
 def parse_timestamp(c: Column | str, first_chars: int | None = None) -> Column:
     """timestamp_ntz from ``yyyy-MM-dd HH:mm:ss``; impossible dates give NULL.
 
-    With ``first_chars`` only that many leading characters are read, which
-    drops a fractional-second tail.
+    The pattern check makes the format strict; the cast then rejects
+    impossible dates and times. With ``first_chars`` only that many leading
+    characters are read, which drops a fractional-second tail.
     """
     t = clean_text(c)
     if first_chars is not None:
         t = F.substring(t, 1, first_chars)
-    g = [F.regexp_extract(t, TIMESTAMP_PATTERN, i) for i in range(1, 7)]
-    return F.when(t.rlike(TIMESTAMP_PATTERN), _make_ts(*g))
+    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_date(c: Column | str) -> Column:
     """date from ``yyyy-MM-dd``; impossible dates give NULL."""
     t = clean_text(c)
-    g = [F.regexp_extract(t, DATE_PATTERN, i) for i in range(1, 4)]
-    zero = F.lit(0)
-    return F.when(t.rlike(DATE_PATTERN), _make_ts(g[0], g[1], g[2], zero, zero, zero).cast("date"))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))
 
 
 def parse_month_first_timestamp(c: Column | str) -> Column:

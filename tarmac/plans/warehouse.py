@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,7 @@ class Warehouse:
         self.seed = seed
         self.fmt = fmt
         self._silver: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def open(
@@ -82,10 +84,15 @@ class Warehouse:
 
     def silver_with_raw(self, name: str) -> DataFrame:
         """Silver table ``name`` plus the raw text of repaired columns, as ``__raw_*`` columns."""
-        if name not in self._silver:
-            self._silver[name] = self._build_silver(name)
+        with self._build_lock(name):
+            if name not in self._silver:
+                self._silver[name] = self._build_silver(name)
         return self._silver[name]
 
+    def _build_lock(self, name: str) -> threading.Lock:
+        with Warehouse._lock:
+            return self._locks.setdefault(name, threading.Lock())
+
     def _build_silver(self, name: str) -> DataFrame:
         if name == "ops_flights":
             return S.with_ids(S.clean_flights(self.raw(name)), "flight_id", self.as_of, "silver-flights")
@@ -104,6 +111,18 @@ class Warehouse:
             return S.with_ids(cleaned, "transaction_id", self.as_of, "silver-retail")
         raise KeyError(name)
 
+    def build_all(self) -> dict[str, DataFrame]:
+        """Build every silver table, the four independent ones concurrently, then retail.
+
+        Concurrent jobs keep the cluster busy while each build waits on its
+        sampling, write and planning steps; retail needs flights and bookings.
+        """
+        independent = [n for n in SILVER_TABLES if n != "ret_retail_transactions"]
+        with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+            list(pool.map(self.silver_with_raw, independent))
+        self.silver_with_raw("ret_retail_transactions")
+        return {name: self.silver(name) for name in SILVER_TABLES}
+
     # Short names used throughout the jobs.
     @property
     def flights(self) -> DataFrame:
