@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import clean_text, completed_minutes, fold
+from tarmac.operators import profile
 from tarmac.operators.grouping import attach_group_aggregates
 from tarmac.operators.rules import union_all
 from tarmac.plans.warehouse import Warehouse
@@ -35,19 +36,11 @@ DOMAIN_COLUMNS = {
 }
 
 
-def _stacked(df: DataFrame, columns) -> DataFrame:
-    """(column_name, value) rows, one per input row and listed column."""
-    pairs = ", ".join(f"'{col}', `{col}`" for col in columns)
-    return df.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, value)")
-
-
 def column_value_domains(wh: Warehouse) -> DataFrame:
     """Distinct raw values with row counts of the categorical columns of every feed."""
     frames = []
     for table, columns in DOMAIN_COLUMNS.items():
-        counted = _stacked(wh.raw(table).select(*columns), columns).groupBy("column_name", "value").agg(
-            F.count(F.lit(1)).alias("value_rows")
-        )
+        counted = profile.value_domains(wh.raw(table), columns)
         frames.append(counted.select(F.lit(table).alias("table_name"), "column_name", "value", "value_rows"))
     return union_all(frames)
 
@@ -57,7 +50,7 @@ def airline_code_pairs(wh: Warehouse) -> DataFrame:
     raw = wh.raw("ops_flights").select(
         F.upper(clean_text("airline_name")).alias("airline_name"), F.upper(clean_text("airline_code")).alias("airline_code")
     )
-    pairs = raw.groupBy("airline_name", "airline_code").agg(F.count(F.lit(1)).alias("pair_rows"))
+    pairs = profile.value_pairs(raw, "airline_name", "airline_code")
     return attach_group_aggregates(
         pairs, ["airline_name"], [F.count("airline_code").alias("codes_for_name")]
     ).select("airline_name", "airline_code", "pair_rows", "codes_for_name")
@@ -67,12 +60,7 @@ def padded_values(wh: Warehouse) -> DataFrame:
     """Raw values with leading or trailing spaces in every column of every feed, with row counts."""
     frames = []
     for table, f in FEEDS.items():
-        stacked = _stacked(wh.raw(table), f.columns)
-        counted = (
-            stacked.where(c("value") != F.trim(c("value")))
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("value_rows"))
-        )
+        counted = profile.padded_values(wh.raw(table), f.columns)
         frames.append(counted.select(F.lit(table).alias("table_name"), "column_name", "value", "value_rows"))
     return union_all(frames)
 
@@ -81,26 +69,17 @@ def column_completeness(wh: Warehouse) -> DataFrame:
     """Rows, non-NULL values and NULL-or-blank values of every raw column, one scan per feed."""
     frames = []
     for table, f in FEEDS.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, col in enumerate(f.columns):
-            aggs.append(F.count(c(col)).alias(f"__n{i}"))
-            aggs.append(F.count_if(c(col).isNull() | (F.trim(c(col)) == "")).alias(f"__b{i}"))
-        row = wh.raw(table).agg(*aggs)
-        stack = ", ".join(f"'{col}', __n{i}, __b{i}" for i, col in enumerate(f.columns))
         frames.append(
-            row.selectExpr(
-                f"'{table}' as table_name", "__rows as total_rows",
-                f"stack({len(f.columns)}, {stack}) as (column_name, non_null, null_or_blank)",
-            ).select("table_name", "column_name", "total_rows", "non_null", "null_or_blank")
+            profile.completeness(wh.raw(table), f.columns).select(
+                F.lit(table).alias("table_name"), "column_name", "total_rows", "non_null", "null_or_blank"
+            )
         )
     return union_all(frames)
 
 
 def _coverage(relation: str, child: DataFrame, parent: DataFrame) -> DataFrame:
-    values = child.where(c("value").isNotNull()).distinct()
-    parents = parent.where(c("__p").isNotNull()).distinct()
-    joined = values.join(parents, values["value"] == parents["__p"], "left")
-    return joined.select(F.lit(relation).alias("relation"), "value", c("__p").isNotNull().alias("matched"))
+    covered = profile.key_coverage(child, c("value"), parent, c("__p"))
+    return covered.select(F.lit(relation).alias("relation"), "value", "matched")
 
 
 def key_coverage(wh: Warehouse) -> DataFrame:

@@ -22,7 +22,6 @@ from tarmac.functions import (
     completed_years,
     first_match,
     fold,
-    is_blank,
     parse_date,
     parse_decimal,
     parse_flag,
@@ -31,6 +30,7 @@ from tarmac.functions import (
     parse_timestamp,
 )
 from tarmac.functions.bands import null_safe_least
+from tarmac.operators.cleanse import keep_referenced, require_key
 from tarmac.operators.numbering import number_rows
 
 # Destination airport codes decoded to city names; unknown codes keep their text.
@@ -122,7 +122,7 @@ def clean_flights(raw: DataFrame) -> DataFrame:
     t = clean_text
     capacity = parse_int("seat_capacity")
     delay = parse_int("departure_delay_minutes")
-    return raw.where(~is_blank("flight_id")).select(
+    return require_key(raw, "flight_id").select(
         t("flight_id").alias("flight_id"),
         t("airline_name").alias("airline_name"),
         F.upper(t("airline_code")).alias("airline_code"),
@@ -177,7 +177,7 @@ def clean_passengers(raw: DataFrame, as_of: str, keep_raw: tuple[str, ...] = ())
     score = parse_decimal("satisfaction_score", 4, 2)
     channel = t("booking_channel")
     gender = F.upper(t("gender"))
-    return raw.where(~is_blank("passenger_id")).select(*carry_raw([
+    return require_key(raw, "passenger_id").select(*carry_raw([
         t("passenger_id").alias("passenger_id"),
         blank_to_null(t("loyalty_number")).alias("loyalty_number"),
         t("passenger_passport_number").alias("passenger_passport_number"),
@@ -227,7 +227,7 @@ def clean_baggage(raw: DataFrame, as_of: str, seed: int) -> DataFrame:
     load_after = handling_draw(seed, tag, "load_first", LOAD_FIRST_DRAW) + handling_draw(
         seed, tag, "load_second", LOAD_SECOND_DRAW
     )
-    return raw.where(~is_blank("baggage_tag_number")).select(
+    return require_key(raw, "baggage_tag_number").select(
         tag.alias("baggage_tag_number"),
         t("passenger_id").alias("passenger_id"),
         t("flight_id").alias("flight_id"),
@@ -260,7 +260,7 @@ def clean_gate_events(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """
     t = clean_text
     event = parse_timestamp("event_timestamp")
-    return raw.where(~is_blank("gate_event_id")).select(
+    return require_key(raw, "gate_event_id").select(
         t("gate_event_id").alias("gate_event_id"),
         t("flight_id").alias("flight_id"),
         F.upper(t("gate_number")).alias("gate_number"),
@@ -327,15 +327,10 @@ def retail_bands(total: Column) -> dict[str, Column]:
 
 def known_sales(raw: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """Raw sales with a key whose untrimmed passport and flight exist in silver (semi joins)."""
-    keyed = raw.where(~is_blank("transaction_id"))
-    passports = (
-        passengers.select(F.col("passenger_passport_number").alias("__passport"))
-        .where(F.col("__passport").isNotNull())
-        .distinct()
+    return keep_referenced(
+        require_key(raw, "transaction_id"),
+        [("passenger_passport_number", passengers, "passenger_passport_number"), ("flight_number", flights, "flight_id")],
     )
-    flight_ids = flights.select(F.col("flight_id").alias("__flight")).distinct()
-    with_passport = keyed.join(passports, keyed["passenger_passport_number"] == passports["__passport"], "left_semi")
-    return with_passport.join(flight_ids, with_passport["flight_number"] == flight_ids["__flight"], "left_semi")
 
 
 def clean_retail(

@@ -68,3 +68,16 @@ def load_bronze(
     """Load all five feeds into bronze and report each table's row count."""
     tables = {name: load_feed(spark, raw_dir, bronze_dir, f, as_of, fmt) for name, f in FEEDS.items()}
     return table_counts(spark, tables)
+
+
+def publish_table(df: DataFrame, database: str, name: str, path: str | None = None) -> None:
+    """Create ``database`` if needed and replace table ``database.name`` with ``df``.
+
+    With ``path`` the table is external, stored at that (shared) location.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(f"`{database}`.`{name}`")

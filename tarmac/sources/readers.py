@@ -21,19 +21,24 @@ def feed_path(raw_dir: str, f: Feed, fmt: str = "parquet") -> str:
 
 
 def csv_options(reader):
-    """Options for the feeds' CSV exports: one header line, double-quote quoting, ``\\N`` for NULL."""
+    """Options for the feeds' CSV exports: one header line, double-quote quoting, doubled quotes inside."""
     return (
         reader.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "\\N")
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
     )
 
 
-def text_columns(df: DataFrame, f: Feed) -> list:
-    """The feed's columns in order, with the NULL marker read as NULL."""
+def text_columns(df: DataFrame, f: Feed, fmt: str = "parquet") -> list:
+    """The feed's columns in order, with the NULL marker read as NULL.
+
+    A CSV field that is empty, or missing from a short line, is the empty
+    string (the CSV reader yields NULL for both); only ``\\N`` means NULL.
+    """
+    if fmt == "csv":
+        return [null_marker_to_null(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in f.columns]
     return [null_marker_to_null(F.col(c)).alias(c) for c in f.columns]
 
 
@@ -50,7 +55,7 @@ def read_feed(
     else:
         df = spark.read.schema(f.file_schema).parquet(path)
     extra = [F.col("_metadata.file_name").alias("dwh_file_name")] if with_file_name else []
-    return df.select(*text_columns(df, f), *extra)
+    return df.select(*text_columns(df, f, fmt), *extra)
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

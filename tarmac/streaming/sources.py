@@ -38,4 +38,4 @@ def stream_feed(
                 position.alias("row_position"),
             ).alias("__arrival")
         )
-    return df.select(*text_columns(df, f), *extra)
+    return df.select(*text_columns(df, f, fmt), *extra)
