@@ -51,12 +51,17 @@ def number_rows(
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("bigint"), _LOCAL_BITS)
 
     if not groups:
-        # One row per partition: bounded by the partition count, so broadcast.
-        counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__nr_n"))
-        before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(_PID, F.coalesce(F.sum("__nr_n").over(before), F.lit(0)).alias("__nr_off"))
-        out = staged.join(F.broadcast(offsets), _PID).withColumn(name, F.col("__nr_off") + local + 1)
-        return out.drop(_PID, _POS, _TIE, "__nr_off")
+        # One count per partition: bounded by the partition count, so the
+        # offsets are fixed once here and applied as a literal lookup.
+        counts = dict(staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
+        offsets, running = [], 0
+        for pid in range(max(counts, default=-1) + 1):
+            offsets.append(running)
+            running += counts.get(pid, 0)
+        offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"),
+                              F.col(_PID) + 1)
+        out = staged.withColumn(name, offset + local + 1)
+        return out.drop(_PID, _POS, _TIE)
 
     # Number within (partition, group) pieces; a piece never exceeds one partition.
     piece = Window.partitionBy(_PID, *groups).orderBy(_POS)
@@ -67,6 +72,7 @@ def number_rows(
     counts = staged.groupBy(_PID, *groups).agg(F.count(F.lit(1)).alias("__nr_n"))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, *groups, F.sum("__nr_n").over(before).alias("__nr_off")).where(F.col("__nr_off") > 0)
+    offsets = spark.createDataFrame(offsets.collect(), offsets.schema)
     out = join_null_safe(numbered, F.broadcast(offsets), [_PID, *groups], "left")
     out = out.withColumn(name, (F.coalesce(F.col("__nr_off"), F.lit(0)) + F.col("__nr_local")).cast("int"))
     return out.drop(_PID, _POS, _TIE, "__nr_off", "__nr_local")
