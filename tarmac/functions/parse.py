@@ -71,9 +71,15 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_month_first_timestamp(c: Column | str) -> Column:
-    """timestamp_ntz from month-first ``M/d/yy H:m``; years 70-99 are 19xx, others 20xx."""
+    """timestamp_ntz from month-first ``M/d/yy H:m``; years 70-99 are 19xx, others 20xx.
+
+    One regular-expression pass rewrites a matching value as
+    ``20yy-M-d H:m:00`` (a non-matching value is left unchanged and gives
+    NULL); the cast rejects impossible dates and times, and years from the
+    pivot up move back a century.
+    """
     t = clean_text(c)
-    g = [F.regexp_extract(t, MONTH_FIRST_PATTERN, i) for i in range(1, 6)]
-    yy = g[2].cast("int")
-    year = F.when(yy >= TWO_DIGIT_YEAR_PIVOT, yy + 1900).otherwise(yy + 2000)
-    return F.when(t.rlike(MONTH_FIRST_PATTERN), _make_ts(year, g[0], g[1], g[3], g[4], F.lit(0)))
+    rewritten = F.regexp_replace(t, MONTH_FIRST_PATTERN, "20$3-$1-$2 $4:$5:00")
+    parsed = F.when(rewritten != t, rewritten.try_cast("timestamp_ntz"))
+    yy = F.substring(rewritten, 3, 2).try_cast("int")
+    return F.when(yy >= TWO_DIGIT_YEAR_PIVOT, F.timestamp_add("YEAR", F.lit(-100), parsed)).otherwise(parsed)

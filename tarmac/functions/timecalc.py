@@ -13,17 +13,17 @@ def as_of_literal(as_of: str) -> Column:
 
 def completed_minutes(start: Column, end: Column) -> Column:
     """Whole minutes from start to end (negative when end is earlier), as int."""
-    return F.timestamp_diff("MINUTE", start, end).cast("int")
+    return F.timestamp_diff("MINUTE", start, end).try_cast("int")
 
 
 def completed_hours(start: Column, end: Column) -> Column:
     """Whole hours from start to end, as int."""
-    return F.timestamp_diff("HOUR", start, end).cast("int")
+    return F.timestamp_diff("HOUR", start, end).try_cast("int")
 
 
 def completed_years(start: Column, end: Column) -> Column:
     """Completed years from start to end: 2000-02-29 to 2025-02-28 is 24."""
-    return F.timestamp_diff("YEAR", start.cast("timestamp_ntz"), end.cast("timestamp_ntz")).cast("int")
+    return F.timestamp_diff("YEAR", start.cast("timestamp_ntz"), end.cast("timestamp_ntz")).try_cast("int")
 
 
 _EPOCH = "1970-01-01 00:00:00"

@@ -104,7 +104,7 @@ def delay_reconciliation(wh: Warehouse) -> DataFrame:
     computed = completed_minutes(c("scheduled_departure_time"), c("actual_departure_time"))
     return wh.flights.where(c("departure_delay_minutes") > 0).select(
         "id", "flight_id", "departure_delay_minutes", computed.alias("computed_minutes"),
-        (c("departure_delay_minutes") - computed).cast("int").alias("difference"),
+        F.try_subtract(c("departure_delay_minutes"), computed).alias("difference"),
     )
 
 
