@@ -347,6 +347,21 @@ def passenger_age_repair_preview(spark: SparkSession, raw_dir: str) -> DataFrame
     return profiling.passenger_age_repair_preview(_wh(spark, raw_dir))
 
 
+def baggage_time_repair_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw bag check-in, scan and load texts beside the parsed check-in and the rebuilt scan and load times."""
+    return profiling.baggage_time_repair_preview(_wh(spark, raw_dir))
+
+
+def delay_reason_decoding(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each distinct raw delay reason of keyed flight rows with its decoded silver text and row count."""
+    return profiling.delay_reason_decoding(_wh(spark, raw_dir))
+
+
+def international_route_types(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Route types recorded on international flights, with flight counts, to spot domestic labels."""
+    return profiling.international_route_types(_wh(spark, raw_dir))
+
+
 def approx_column_cardinality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows, NULLs and estimated distinct raw values of every column of every feed, one scan per feed."""
     return estimates.approx_column_cardinality(_wh(spark, raw_dir))

@@ -15,6 +15,7 @@ from tarmac.functions import clean_text, completed_minutes, fold
 from tarmac.operators import profile
 from tarmac.operators.grouping import attach_group_aggregates
 from tarmac.operators.rules import union_all
+from tarmac.plans.silver import DELAY_REASONS, decode
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.feeds import FEEDS
 
@@ -175,3 +176,40 @@ def passenger_age_repair_preview(wh: Warehouse) -> DataFrame:
     return p.where(changed).select(
         "id", raw_age.alias("raw_age"), raw_group.alias("raw_age_group"), "date_of_birth", "passenger_age", "age_group"
     )
+
+
+def baggage_time_repair_preview(wh: Warehouse) -> DataFrame:
+    """Raw bag check-in, scan and load texts beside the parsed check-in and the rebuilt scan and load times."""
+    return wh.silver_with_raw("ops_baggage").select(
+        "id", "baggage_tag_number",
+        c("__raw_checkin_time").alias("raw_checkin_time"),
+        c("__raw_baggage_scan_time").alias("raw_scan_time"),
+        c("__raw_baggage_loaded_time").alias("raw_loaded_time"),
+        "checkin_time", "baggage_scan_time", "baggage_loaded_time",
+    )
+
+
+def delay_reason_decoding(wh: Warehouse) -> DataFrame:
+    """Each distinct raw delay reason of keyed flight rows with its decoded silver text and row count."""
+    raw = profile_keyed(wh, "ops_flights")
+    decoded = decode(clean_text("delay_reason"), DELAY_REASONS, F.upper(clean_text("delay_reason")))
+    return raw.groupBy(c("delay_reason").alias("raw_delay_reason")).agg(
+        F.first(decoded).alias("delay_reason"), F.count(F.lit(1)).alias("flights")
+    )
+
+
+def international_route_types(wh: Warehouse) -> DataFrame:
+    """Route types recorded on international flights, with flight counts, to spot domestic labels."""
+    return (
+        wh.flights.where(c("international_flight_flag") == 1)
+        .groupBy("route_type")
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+
+
+def profile_keyed(wh: Warehouse, table: str) -> DataFrame:
+    """Raw rows of ``table`` that carry a business key (the rows silver keeps)."""
+    from tarmac.operators.cleanse import require_key
+    from tarmac.sources.feeds import feed
+
+    return require_key(wh.raw(table), feed(table).key)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tarmac.plans import silver_sql
 from tarmac.plans.profiling import DOMAIN_COLUMNS
+from tarmac.plans.silver import DELAY_REASONS
 from tarmac.plans.sqlkit import blank, minutes, raw, t, to_dec, to_ts
 from tarmac.sources.feeds import FEEDS
 
@@ -179,7 +180,29 @@ FROM (
 ) GROUP BY terminal, currency, hour_start
 """
 
+BAGGAGE_TIME_REPAIR_PREVIEW = f"""
+SELECT id, baggage_tag_number, raw_checkin_time, raw_baggage_scan_time AS raw_scan_time,
+  raw_baggage_loaded_time AS raw_loaded_time, checkin_time, baggage_scan_time, baggage_loaded_time
+FROM ({silver_sql.SILVER_BAGGAGE_WITH_RAW})
+"""
+
+_reason = t("delay_reason")
+_decoded = " ".join(f"WHEN upper({_reason}) = '{k}' THEN '{v}'" for k, v in DELAY_REASONS.items())
+DELAY_REASON_DECODING = f"""
+SELECT {raw('delay_reason')} AS raw_delay_reason, any_value(CASE {_decoded} ELSE upper({_reason}) END) AS delay_reason,
+  CAST(count(*) AS BIGINT) AS flights
+FROM ops_flights WHERE NOT {blank('flight_id')} GROUP BY {raw('delay_reason')}
+"""
+
+INTERNATIONAL_ROUTE_TYPES = """
+SELECT route_type, CAST(count(*) AS BIGINT) AS flights FROM silver_flights WHERE international_flight_flag = 1
+GROUP BY route_type
+"""
+
 QUERIES = {
+    "baggage_time_repair_preview": BAGGAGE_TIME_REPAIR_PREVIEW,
+    "delay_reason_decoding": DELAY_REASON_DECODING,
+    "international_route_types": INTERNATIONAL_ROUTE_TYPES,
     "column_value_domains": COLUMN_VALUE_DOMAINS,
     "airline_code_pairs": AIRLINE_CODE_PAIRS,
     "padded_values": PADDED_VALUES,

@@ -218,7 +218,7 @@ def handling_draw(seed: int, tag: Column, draw: str, bounds: tuple[int, int]) ->
     return (F.lit(lo) + F.pmod(as_int, F.lit(hi - lo + 1))).cast("int")
 
 
-def clean_baggage(raw: DataFrame, as_of: str, seed: int) -> DataFrame:
+def clean_baggage(raw: DataFrame, as_of: str, seed: int, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Typed bags without ids: check-in parsed month-first, scan and load times rebuilt."""
     t = clean_text
     tag = t("baggage_tag_number")
@@ -227,7 +227,7 @@ def clean_baggage(raw: DataFrame, as_of: str, seed: int) -> DataFrame:
     load_after = handling_draw(seed, tag, "load_first", LOAD_FIRST_DRAW) + handling_draw(
         seed, tag, "load_second", LOAD_SECOND_DRAW
     )
-    return require_key(raw, "baggage_tag_number").select(
+    return require_key(raw, "baggage_tag_number").select(*carry_raw([
         tag.alias("baggage_tag_number"),
         t("passenger_id").alias("passenger_id"),
         t("flight_id").alias("flight_id"),
@@ -245,7 +245,7 @@ def clean_baggage(raw: DataFrame, as_of: str, seed: int) -> DataFrame:
         t("baggage_location").alias("baggage_location"),
         F.timestamp_add("MINUTE", load_after, checkin).alias("baggage_loaded_time"),
         parse_flag("damaged_baggage_flag").alias("damaged_baggage_flag"),
-    )
+    ], keep_raw))
 
 
 def normalise_event_type(text: Column) -> Column:

@@ -172,6 +172,10 @@ BAGGAGE_COLUMNS = [
     "baggage_loaded_time", "damaged_baggage_flag",
 ]
 SILVER_BAGGAGE = _numbered(_BAGGAGE_SELECT, "baggage_tag_number", BAGGAGE_COLUMNS)
+SILVER_BAGGAGE_WITH_RAW = _numbered(
+    _with_raw(_BAGGAGE_SELECT, ("checkin_time", "baggage_scan_time", "baggage_loaded_time")), "baggage_tag_number",
+    BAGGAGE_COLUMNS, ("raw_checkin_time", "raw_baggage_scan_time", "raw_baggage_loaded_time"),
+)
 
 _event = to_ts("event_timestamp")
 _GATE_SELECT = f"""

@@ -21,6 +21,7 @@ from tarmac.sources.readers import read_raw
 # Raw texts kept beside the silver rows for the repair previews.
 PASSENGER_RAW_TEXT = ("passenger_age", "age_group")
 RETAIL_RAW_TEXT = ("unit_price", "total_amount")
+BAGGAGE_RAW_TEXT = ("checkin_time", "baggage_scan_time", "baggage_loaded_time")
 
 SILVER_TABLES = ("ops_flights", "pax_passengers", "ops_baggage", "ops_gate_events", "ret_retail_transactions")
 
@@ -100,7 +101,7 @@ class Warehouse:
             cleaned = S.clean_passengers(self.raw(name), self.as_of, keep_raw=PASSENGER_RAW_TEXT)
             return S.with_ids(cleaned, "passenger_id", self.as_of, "silver-passengers")
         if name == "ops_baggage":
-            cleaned = S.clean_baggage(self.raw(name), self.as_of, self.seed)
+            cleaned = S.clean_baggage(self.raw(name), self.as_of, self.seed, keep_raw=BAGGAGE_RAW_TEXT)
             return S.with_ids(cleaned, "baggage_tag_number", self.as_of, "silver-baggage")
         if name == "ops_gate_events":
             return S.with_ids(S.clean_gate_events(self.raw(name)), "gate_event_id", self.as_of, "silver-gate-events")
