@@ -168,10 +168,12 @@ GATE_BUCKET_SECONDS = 3600
 def gate_overlaps(wh: Warehouse, bucket_seconds: int = GATE_BUCKET_SECONDS) -> DataFrame:
     """Pairs of flights whose [boarding start, actual departure] spans overlap at the same gate.
 
-    Each span is listed in the hour buckets it touches and pairs are joined on
-    (terminal, gate, bucket), so only flights at the gate in the same hour are
-    compared. A pair is emitted only in the bucket holding the later start,
-    which lists it exactly once.
+    Of two overlapping spans, the one starting later (or, on equal starts,
+    the larger id) starts inside the other. So each span is listed in the
+    hour buckets it covers, the other side only in the bucket of its start,
+    and pairs are joined on (terminal, gate, bucket): flights are compared
+    only with flights starting at the same gate in the same hour, and every
+    pair is found exactly once.
     """
     f = wh.flights.where(
         c("terminal").isNotNull() & c("gate_number").isNotNull() & c("boarding_start_time").isNotNull()
@@ -181,23 +183,22 @@ def gate_overlaps(wh: Warehouse, bucket_seconds: int = GATE_BUCKET_SECONDS) -> D
         fold(c("terminal")).alias("__t"), fold(c("gate_number")).alias("__g"),
         c("boarding_start_time").alias("__start"), c("actual_departure_time").alias("__end"),
     )
-    first_bucket = F.floor(epoch_seconds(c("__start")) / bucket_seconds)
-    last_bucket = F.floor(epoch_seconds(c("__end")) / bucket_seconds)
-    spans = f.withColumn("__bucket", F.explode(F.sequence(first_bucket, last_bucket)))
-    a = spans.select(*[c(x).alias(f"a{x}") for x in ("id", "terminal", "gate_number", "__t", "__g", "__start", "__end", "__bucket")])
-    b = spans.select(*[c(x).alias(f"b{x}") for x in ("id", "__t", "__g", "__start", "__end", "__bucket")])
+    start_bucket = F.floor(epoch_seconds(c("__start")) / bucket_seconds)
+    end_bucket = F.floor(epoch_seconds(c("__end")) / bucket_seconds)
+    covering = f.withColumn("__bucket", F.explode(F.sequence(start_bucket, end_bucket)))
+    starting = f.withColumn("__bucket", start_bucket)
+    a = covering.select(*[c(x).alias(f"a{x}") for x in ("id", "terminal", "gate_number", "__t", "__g", "__start", "__end", "__bucket")])
+    b = starting.select(*[c(x).alias(f"b{x}") for x in ("id", "__t", "__g", "__start", "__end", "__bucket")])
+    a_first = (c("a__start") < c("b__start")) | ((c("a__start") == c("b__start")) & (c("aid") < c("bid")))
     cond = (
         (c("a__t") == c("b__t")) & (c("a__g") == c("b__g")) & (c("a__bucket") == c("b__bucket"))
-        & (c("aid") < c("bid")) & (c("a__start") <= c("b__end")) & (c("b__start") <= c("a__end"))
+        & a_first & (c("b__start") <= c("a__end"))
     )
     pairs = a.join(b, cond)
-    later_start = F.greatest(c("a__start"), c("b__start"))
-    earlier_end = F.least(c("a__end"), c("b__end"))
-    pairs = pairs.where(F.floor(epoch_seconds(later_start) / bucket_seconds) == c("a__bucket"))
     return pairs.select(
-        c("aid").alias("first_id"), c("bid").alias("second_id"),
+        F.least(c("aid"), c("bid")).alias("first_id"), F.greatest(c("aid"), c("bid")).alias("second_id"),
         c("aterminal").alias("terminal"), c("agate_number").alias("gate_number"),
-        completed_minutes(later_start, earlier_end).alias("overlap_minutes"),
+        completed_minutes(c("b__start"), F.least(c("a__end"), c("b__end"))).alias("overlap_minutes"),
     )
 
 
