@@ -88,3 +88,65 @@ def award_points(df: DataFrame, amount: str, tiers: Sequence[tuple[float, int]],
     a = F.col(amount)
     rules = [(a >= lo, F.floor(a / div)) for lo, div in tiers]
     return df.withColumn(out, first_match(rules, F.lit(0)).cast("int"))
+
+
+def conform_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Parse text columns to types; malformed or overflowing values become NULL.
+
+    Type names: ``int``, ``decimal(p,s)``, ``timestamp`` (yyyy-MM-dd HH:mm:ss),
+    ``date`` (yyyy-MM-dd), ``month_first_timestamp`` (M/d/yy H:m) and ``flag``
+    (1 only for the text TRUE in any case, else 0).
+    """
+    from tarmac.functions import (
+        parse_date, parse_decimal, parse_flag, parse_int, parse_month_first_timestamp, parse_timestamp,
+    )
+
+    def parsed(col: str, kind: str) -> Column:
+        if kind == "int":
+            return parse_int(col)
+        if kind.startswith("decimal("):
+            p, s = (int(x) for x in kind[len("decimal("):-1].split(","))
+            return parse_decimal(col, p, s)
+        if kind == "timestamp":
+            return parse_timestamp(col)
+        if kind == "date":
+            return parse_date(col)
+        if kind == "month_first_timestamp":
+            return parse_month_first_timestamp(col)
+        if kind == "flag":
+            return parse_flag(col)
+        raise ValueError(f"unknown type {kind!r} for {col}")
+
+    return df.withColumns({c: parsed(c, k) for c, k in types.items()})
+
+
+def impute_timeline(
+    df: DataFrame, key: str, anchor: str, steps: Mapping[str, Sequence[tuple[str, int, int]]], as_of: str,
+    seed: int,
+) -> DataFrame:
+    """Rebuild times from an anchor with repeatable bounded offsets.
+
+    A NULL anchor becomes ``as_of``. Each output column in ``steps`` is the
+    anchor plus the sum of its draws, each draw (name, low, high) a whole
+    number of minutes in [low, high] picked by a hash of (seed, key, name).
+    """
+    from tarmac.plans.silver import handling_draw
+
+    start = F.coalesce(F.col(anchor), as_of_literal(as_of))
+    out = df.withColumn(anchor, start)
+    changes = {}
+    for col, draws in steps.items():
+        minutes = None
+        for name, lo, hi in draws:
+            d = handling_draw(seed, F.col(key), name, (lo, hi))
+            minutes = d if minutes is None else minutes + d
+        changes[col] = F.timestamp_add("MINUTE", minutes, F.col(anchor))
+    return out.withColumns(changes)
+
+
+def reconcile_amounts(df: DataFrame, unit_price: str, total: str) -> DataFrame:
+    """Cap the unit price at the total and derive quantity and the recomputed amount (text inputs)."""
+    from tarmac.plans.silver import retail_amounts
+
+    amounts = retail_amounts(unit_price, total)
+    return df.withColumns(amounts)

@@ -65,3 +65,26 @@ def test_csv_feed_round_trip(spark, sf001):
     back = read_feed(spark, path, f, fmt="csv")
     got = sorted((tuple(r) for r in back.collect()), key=str)
     assert got == sorted((tuple(r) for r in rows), key=str)
+
+
+def test_conform_impute_and_reconcile(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    df = spark.createDataFrame(
+        [("t1", "12.7", "3.456", "2024-02-30 10:00:00", "1/2/25 3:04", " true ", "400", "1000")],
+        "k string, i string, d string, ts string, mf string, fl string, unit string, total string",
+    )
+    out = cleanse.conform_types(
+        df, {"i": "int", "d": "decimal(5,2)", "ts": "timestamp", "mf": "month_first_timestamp", "fl": "flag"}
+    ).first()
+    assert (out.i, out.d, out.ts, out.fl) == (12, Decimal("3.46"), None, 1)
+    assert out.mf == dt.datetime(2025, 1, 2, 3, 4)
+    timed = cleanse.impute_timeline(
+        cleanse.conform_types(df, {"mf": "month_first_timestamp"}), "k", "mf",
+        {"scan": [("scan", 5, 29)], "load": [("a", 5, 29), ("b", 10, 59)]}, "2025-06-30 00:00:00", 42,
+    ).first()
+    assert 5 <= (timed.scan - timed.mf).total_seconds() / 60 <= 29
+    assert 15 <= (timed.load - timed.mf).total_seconds() / 60 <= 88
+    money = cleanse.reconcile_amounts(df, "unit", "total").first()
+    assert (money.quantity, money.unit_price, money.calculated_amount) == (3, Decimal("400.00"), Decimal("1200.00"))
