@@ -64,6 +64,13 @@ class Warehouse:
                 cls._open[key] = wh
             return wh
 
+    @classmethod
+    def register(cls, wh: "Warehouse") -> None:
+        """Make ``wh`` the session's warehouse for its folder and parameters."""
+        key = (wh.spark.sparkContext.applicationId, os.path.abspath(wh.raw_dir), wh.as_of, wh.seed, wh.fmt)
+        with cls._lock:
+            cls._open[key] = wh
+
     @classmethod
     def from_silver(
         cls, spark: SparkSession, raw_dir: str, tables: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF,
