@@ -6,16 +6,17 @@ gate events table does.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import (
+    BooleanType, ByteType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 from tarmac.functions import fold
 from tarmac.functions.timecalc import instant_to_wall_clock, wall_clock_to_instant
 from tarmac.plans.silver import clean_gate_events
-from tarmac.streaming.sinks import BATCH, UpdateLog
+from tarmac.streaming.sinks import UpdateLog
 from tarmac.streaming.sources import stream_feed
 
 GATE_EVENT_COLUMNS = (
@@ -25,21 +26,35 @@ GATE_EVENT_COLUMNS = (
 )
 
 
-def _emitted_keys(spark: SparkSession, out_dir: str, before_batch: int) -> DataFrame | None:
-    try:
-        emitted = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-    return emitted.where(F.col(BATCH) < before_batch).select(fold(F.col("gate_event_id")).alias("__key"))
-
-
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """The earliest-arriving cleaned row of every gate event id (trimmed, case-insensitive) in a batch."""
-    cleaned = clean_gate_events(batch, carry=("__arrival",)).withColumn("__key", fold(F.col("gate_event_id")))
-    first = cleaned.groupBy("__key").agg(
-        F.min_by(F.struct(*GATE_EVENT_COLUMNS), F.col("__arrival")).alias("__row")
-    )
-    return first.select("__key", "__row.*")
+GATE_EVENT_SCHEMA = StructType([
+    StructField("gate_event_id", StringType()), StructField("flight_id", StringType()),
+    StructField("gate_number", StringType()), StructField("terminal", StringType()),
+    StructField("event_type", StringType()), StructField("event_timestamp", TimestampNTZType()),
+    StructField("staff_id", StringType()), StructField("passenger_count", IntegerType()),
+    StructField("event_category", StringType()), StructField("gate_change_flag", ByteType()),
+    StructField("previous_event_timestamp", TimestampNTZType()), StructField("gate_open_time", TimestampNTZType()),
+    StructField("gate_close_time", TimestampNTZType()), StructField("boarding_completion_time", TimestampNTZType()),
+])
+SEEN_STATE = StructType([StructField("seen", BooleanType())])
+ARRIVAL_ORDER = ["__file_time", "__file_path", "__row_position"]
+
+
+def keep_first_arrival(key, frames, state):
+    """Per event id: emit the earliest-arriving row the first time the id is seen, then remember it."""
+    if state.exists:
+        for _ in frames:
+            pass
+        return
+    best = None
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(ARRIVAL_ORDER, kind="mergesort").iloc[:1]
+        if best is None or tuple(top[ARRIVAL_ORDER].iloc[0]) < tuple(best[ARRIVAL_ORDER].iloc[0]):
+            best = top
+    if best is not None:
+        state.update((True,))
+        yield best[list(GATE_EVENT_COLUMNS)]
 
 
 def run_gate_event_dedup(
@@ -48,22 +63,28 @@ def run_gate_event_dedup(
 ):
     """Start the stream that appends each gate event id once, keeping its first arrival.
 
-    Each micro-batch keeps the first arrival per id and drops ids already
-    emitted by earlier batches; a replayed batch overwrites its own output
-    folder, so a restart never emits an id twice.
+    Rows are cleaned as in silver and keyed by the folded id. A keyed state
+    store remembers which ids were emitted (one flag per id, partitioned by
+    key), and within a micro-batch the earliest arrival (file time, file,
+    row position) of a new id wins. The file sink and checkpoint make the
+    append exactly once across restarts.
     """
     stream = stream_feed(spark, raw_dir, "ops_gate_events", fmt, files_per_batch, with_arrival=True)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = first_arrivals(batch)
-        prior = _emitted_keys(batch.sparkSession, out_dir, batch_id)
-        if prior is not None:
-            rows = rows.join(prior.distinct(), "__key", "left_anti")
-        rows.drop("__key").write.mode("overwrite").parquet(os.path.join(out_dir, f"{BATCH}={batch_id}"))
-
+    cleaned = clean_gate_events(stream, carry=("__arrival",)).select(
+        *GATE_EVENT_COLUMNS,
+        F.col("__arrival.file_time").alias("__file_time"),
+        F.col("__arrival.file_path").alias("__file_path"),
+        F.col("__arrival.row_position").alias("__row_position"),
+        fold(F.col("gate_event_id")).alias("__key"),
+    )
+    unique = cleaned.groupBy("__key").applyInPandasWithState(
+        keep_first_arrival, GATE_EVENT_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
     return (
-        stream.writeStream.foreachBatch(emit)
+        unique.writeStream.format("parquet")
+        .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
