@@ -24,12 +24,20 @@ _TIE = "__nr_tie"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
+# Groups with more rows than this may be numbered by the splitting path.
+HOT_GROUP_MIN_ROWS = 200_000
+# At most this many of the largest groups take the splitting path; any other
+# group is smaller than all of them, so below 1/HOT_GROUP_LIMIT of the rows.
+HOT_GROUP_LIMIT = 1000
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
     groups: Sequence[str] = (),
     name: str = "row_no",
     stage_name: str = "numbering",
+    hot_min_rows: int = HOT_GROUP_MIN_ROWS,
 ) -> DataFrame:
     """Add ``name`` = 1..k within each group (1..n overall without groups).
 
@@ -37,7 +45,42 @@ def number_rows(
     rows equal on the whole ordering get distinct numbers in no fixed order.
     Group columns compare exactly, NULL forming one group; fold them first
     for case-insensitive groups.
+
+    With groups, a count per group (combined map-side) finds the hot groups:
+    the largest ones above ``hot_min_rows``, at most ``HOT_GROUP_LIMIT``.
+    Their rows are numbered by splitting each group over range partitions;
+    all other rows by a plain window, where no group can hold more than a
+    small share of the rows.
     """
+    if not groups:
+        return _number_by_ranges(df, order, (), name, stage_name)
+    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__nr_rows"))
+    hot = (
+        counts.where(F.col("__nr_rows") > hot_min_rows)
+        .orderBy(F.col("__nr_rows").desc())
+        .limit(HOT_GROUP_LIMIT)
+        .select(*groups)
+        .collect()
+    )
+    if not hot:
+        return _number_by_window(df, order, groups, name)
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*groups).schema))
+    cold_rows = join_null_safe(df, hot_keys, list(groups), "left_anti")
+    hot_rows = join_null_safe(df, hot_keys, list(groups), "left_semi")
+    cold = _number_by_window(cold_rows, order, groups, name)
+    split = _number_by_ranges(hot_rows, order, groups, name, stage_name)
+    return cold.unionByName(split)
+
+
+def _number_by_window(df: DataFrame, order: Sequence[Column], groups: Sequence[str], name: str) -> DataFrame:
+    w = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w))
+
+
+def _number_by_ranges(
+    df: DataFrame, order: Sequence[Column], groups: Sequence[str], name: str, stage_name: str
+) -> DataFrame:
+    """Range-partition on (groups, order), store once, and offset each partition's numbers."""
     spark = df.sparkSession
     sort_spec = [F.col(g).asc_nulls_first() for g in groups] + list(order) + [F.col(_TIE).asc()]
     staged = (

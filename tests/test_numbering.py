@@ -56,3 +56,20 @@ def test_dense_rank_matches_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.select("id", F.dense_rank().over(w).alias("r"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hot_groups_split_and_cold_groups_windowed(spark):
+    # A hot group (a third of the rows), a NULL group and many small groups,
+    # with a low threshold so both numbering paths run.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise((F.col("id") % 50).cast("string")).alias("g"),
+        ((F.col("id") * 7) % 997).alias("v"),
+        "id",
+    )
+    got = number_rows(df, [F.col("v").desc(), F.col("id").asc()], ["g"], "n", hot_min_rows=500)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id").asc())
+    want = df.withColumn("n", F.row_number().over(w))
+    assert sorted(map(tuple, got.select("g", "v", "id", "n").collect()), key=str) == sorted(
+        map(tuple, want.select("g", "v", "id", "n").collect()), key=str
+    )
