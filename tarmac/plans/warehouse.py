@@ -44,6 +44,8 @@ class Warehouse:
         self.seed = seed
         self.fmt = fmt
         self._silver: dict[str, DataFrame] = {}
+        self._silver_public: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
@@ -83,12 +85,16 @@ class Warehouse:
 
     def raw(self, name: str) -> DataFrame:
         """Feed ``name`` as bronze text: every row and column, the NULL marker read as NULL."""
-        return read_raw(self.spark, self.raw_dir, name, self.fmt)
+        if name not in self._raw:
+            self._raw[name] = read_raw(self.spark, self.raw_dir, name, self.fmt)
+        return self._raw[name]
 
     def silver(self, name: str) -> DataFrame:
         """Silver table ``name`` (the feed's name), built once and then reused."""
-        full = self.silver_with_raw(name)
-        return full.select(*[c for c in full.columns if not c.startswith(S.RAW_PREFIX)])
+        if name not in self._silver_public:
+            full = self.silver_with_raw(name)
+            self._silver_public[name] = full.select(*[c for c in full.columns if not c.startswith(S.RAW_PREFIX)])
+        return self._silver_public[name]
 
     def silver_with_raw(self, name: str) -> DataFrame:
         """Silver table ``name`` plus the raw text of repaired columns, as ``__raw_*`` columns."""

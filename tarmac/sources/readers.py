@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarmac.functions.text import null_marker_to_null
+from tarmac.functions.text import NULL_MARKER
 from tarmac.sources.feeds import Feed, feed as feed_by_name
 
+# The NULL marker as it is written inside a SQL string literal.
+NULL_MARKER_SQL = NULL_MARKER.replace("\\", "\\\\")
+
 
 def feed_path(raw_dir: str, f: Feed, fmt: str = "parquet") -> str:
     return os.path.join(raw_dir, f"{f.file_name}.{'csv' if fmt == 'csv' else 'parquet'}")
@@ -31,15 +33,19 @@ def csv_options(reader):
     )
 
 
-def text_columns(df: DataFrame, f: Feed, fmt: str = "parquet") -> list:
-    """The feed's columns in order, with the NULL marker read as NULL.
+def text_columns(df: DataFrame, f: Feed, fmt: str = "parquet") -> list[str]:
+    """SQL for the feed's columns in order, with the NULL marker read as NULL.
 
     A CSV field that is empty, or missing from a short line, is the empty
     string (the CSV reader yields NULL for both); only ``\\N`` means NULL.
+    The projection is given as SQL text so a wide feed costs one call to
+    build rather than one per expression node.
     """
-    if fmt == "csv":
-        return [null_marker_to_null(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in f.columns]
-    return [null_marker_to_null(F.col(c)).alias(c) for c in f.columns]
+    out = []
+    for c in f.columns:
+        v = f"coalesce(`{c}`, '')" if fmt == "csv" else f"`{c}`"
+        out.append(f"CASE WHEN {v} = '{NULL_MARKER_SQL}' THEN NULL ELSE {v} END AS `{c}`")
+    return out
 
 
 def read_feed(
@@ -54,8 +60,8 @@ def read_feed(
         df = csv_options(spark.read.schema(f.file_schema)).csv(path)
     else:
         df = spark.read.schema(f.file_schema).parquet(path)
-    extra = [F.col("_metadata.file_name").alias("dwh_file_name")] if with_file_name else []
-    return df.select(*text_columns(df, f, fmt), *extra)
+    extra = ["_metadata.file_name AS dwh_file_name"] if with_file_name else []
+    return df.selectExpr(*text_columns(df, f, fmt), *extra)
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

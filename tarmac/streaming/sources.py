@@ -28,14 +28,11 @@ def stream_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     df = csv_options(reader).csv(folder) if fmt == "csv" else reader.parquet(folder)
-    extra = [F.col("_metadata.file_name").alias("dwh_file_name")]
+    extra = ["_metadata.file_name AS dwh_file_name"]
     if with_arrival:
-        position = F.col("_metadata.row_index") if fmt != "csv" else F.monotonically_increasing_id()
+        position = "_metadata.row_index" if fmt != "csv" else "monotonically_increasing_id()"
         extra.append(
-            F.struct(
-                F.col("_metadata.file_modification_time").alias("file_time"),
-                F.col("_metadata.file_path").alias("file_path"),
-                position.alias("row_position"),
-            ).alias("__arrival")
+            "named_struct('file_time', _metadata.file_modification_time, 'file_path', _metadata.file_path, "
+            f"'row_position', {position}) AS __arrival"
         )
-    return df.select(*text_columns(df, f, fmt), *extra)
+    return df.selectExpr(*text_columns(df, f, fmt), *extra)
