@@ -8,7 +8,8 @@ rows.
 
 Per-group figures are computed as aggregates joined back to the rows, and
 per-group numbering uses :func:`tarmac.operators.numbering.number_rows`, so
-no window sorts a whole hot group inside one task.
+no window sorts a whole hot group inside one task. The joined rows of each
+fact are stored once before those steps, since each step reads them again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import completed_minutes, fold
 from tarmac.operators.grouping import attach_group_aggregates
 from tarmac.operators.numbering import dense_rank_within, number_rows
+from tarmac.session import materialize
 
 
 # Output columns that break ties in per-group numbering, so the numbering is
@@ -148,6 +150,8 @@ def fact_flight_operations(flights: DataFrame, passengers: DataFrame, baggage: D
             * F.coalesce(F.col("__b_issues"), F.lit(0))
         ).cast("bigint").alias("baggage_issue_count"),
     )
+    # Stored once: both ranks read the grouped rows twice (distinct values, then the join back).
+    out = materialize(out, "flight-fact")
     out = dense_rank_within(out, "ticket_revenue", True, ["airline_name"], "airline_revenue_rank")
     out = dense_rank_within(out, "departure_delay_minutes", True, [], "overall_delay_rank")
     return out.select(
@@ -206,6 +210,8 @@ def fact_passenger_journey(passengers: DataFrame, flights: DataFrame, gate_event
         boarding_status(F.col("no_show_flag"), F.col("boarding_time")).alias("boarding_status"),
         "boarding_time", "satisfaction_score",
     )
+    # Stored once: numbering and the group figures each read the joined rows.
+    rows = materialize(rows, "journey-fact")
     rows = number_rows(
         rows, [F.col("boarding_time").desc_nulls_last(), *_ties(rows, JOURNEY_TIE_COLUMNS)], ["passenger_id"],
         "passenger_trip_number", "trip-number",
@@ -256,6 +262,7 @@ def fact_baggage_performance(baggage: DataFrame, flights: DataFrame, passengers:
             F.col("baggage_status"), F.col("damaged_baggage_flag"), F.col("baggage_delay_minutes")
         ).alias("baggage_issue_category"),
     )
+    rows = materialize(rows, "bag-fact")
     rows = number_rows(
         rows, [F.col("baggage_weight_kg").desc_nulls_last(), *_ties(rows, BAG_TIE_COLUMNS)], ["flight_id"],
         "baggage_weight_rank_in_flight", "weight-rank",
@@ -307,6 +314,7 @@ def fact_retail_sales(retail: DataFrame, passengers: DataFrame, flights: DataFra
         "travel_class", "age_group", "vip_flag", "airline_name", "route_type", "destination_airport",
         "passenger_passport_number",
     )
+    rows = materialize(rows, "sales-fact")
     rows = attach_group_aggregates(
         rows, ["flight_number"], [F.sum("total_amount").cast("decimal(22,2)").alias("total_retail_sales_per_flight")]
     )
