@@ -215,9 +215,10 @@ CHECK_TABLES = (
 def silver_quality_report(wh: Warehouse) -> DataFrame:
     """Violation count of each of the 40 checks, 0 when none.
 
-    Row-level rules of one table are counted in a single aggregation over
-    that table; keyed, distinct-value and reference rules count the rows
-    their rule query returns.
+    Every rule that looks at one table's rows — row tests, distinct values
+    outside accepted lists, distinct delay-band pairs — is counted in a
+    single aggregation over that table. Key and reference rules count the
+    rows their rule query returns.
     """
     spark = wh.spark
     counts: list[DataFrame] = []
@@ -229,13 +230,16 @@ def silver_quality_report(wh: Warehouse) -> DataFrame:
         by_table.setdefault(r.table, []).append((r.check_id, F.count_if(r.predicate)))
     years = completed_years(c("date_of_birth"), as_of_literal(wh.as_of))
     by_table.setdefault("pax_passengers", []).append((AGE_CHECK, F.count_if(c("passenger_age") != years)))
+    for r in ACCEPTED_VALUE_RULES:
+        failing_value = F.when(r.failing(), c(r.column).cast("string"))
+        by_table.setdefault(r.table, []).append((r.check_id, F.count_distinct(failing_value)))
+    band_pair = F.when(delay_band_failing(), F.struct("departure_delay_minutes", "delay_category"))
+    by_table.setdefault("ops_flights", []).append((DELAY_BAND_CHECK, F.count_distinct(band_pair)))
     for table, aggs in by_table.items():
         row = wh.silver(table).agg(*[a.alias(f"c{i}") for i, (_, a) in enumerate(aggs)])
-        stack = ", ".join(f"'{cid}', c{i}" for i, (cid, _) in enumerate(aggs))
+        stack = ", ".join(f"'{cid}', CAST(c{i} AS BIGINT)" for i, (cid, _) in enumerate(aggs))
         counts.append(row.selectExpr(f"stack({len(aggs)}, {stack}) as (check_id, violations)"))
     counts.append(duplicate_keys(wh).groupBy("check_id").agg(F.count(F.lit(1)).alias("violations")))
-    counts.append(unaccepted_values(wh).groupBy("check_id").agg(F.count(F.lit(1)).alias("violations")))
-    counts.append(delay_band_mismatch(wh).groupBy("check_id").agg(F.count(F.lit(1)).alias("violations")))
     counts.append(orphan_references(wh).groupBy("check_id").agg(F.count(F.lit(1)).alias("violations")))
     found = union_all([df.select("check_id", F.col("violations").cast("bigint")) for df in counts])
     checks = spark.createDataFrame(list(CHECK_TABLES), "check_id string, table_name string")
