@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import completed_minutes, fold
-from tarmac.operators.grouping import fold_group_by, join_null_safe
+from tarmac.operators.grouping import fold_group_by
 from tarmac.plans import gold
 from tarmac.plans.warehouse import Warehouse
 

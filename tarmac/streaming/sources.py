@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.sources.feeds import Feed, feed as feed_by_name
 from tarmac.sources.readers import csv_options, text_columns
