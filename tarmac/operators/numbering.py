@@ -37,7 +37,7 @@ def number_rows(
     groups: Sequence[str] = (),
     name: str = "row_no",
     stage_name: str = "numbering",
-    hot_min_rows: int = HOT_GROUP_MIN_ROWS,
+    hot_min_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..k within each group (1..n overall without groups).
 
@@ -47,13 +47,16 @@ def number_rows(
     for case-insensitive groups.
 
     With groups, a count per group (combined map-side) finds the hot groups:
-    the largest ones above ``hot_min_rows``, at most ``HOT_GROUP_LIMIT``.
+    the largest ones above ``hot_min_rows`` (default ``HOT_GROUP_MIN_ROWS``),
+    at most ``HOT_GROUP_LIMIT``.
     Their rows are numbered by splitting each group over range partitions;
     all other rows by a plain window, where no group can hold more than a
     small share of the rows.
     """
     if not groups:
         return _number_by_ranges(df, order, (), name, stage_name)
+    if hot_min_rows is None:
+        hot_min_rows = HOT_GROUP_MIN_ROWS
     counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__nr_rows"))
     hot = (
         counts.where(F.col("__nr_rows") > hot_min_rows)
