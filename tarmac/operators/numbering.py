@@ -55,24 +55,68 @@ def number_rows(
     """
     if not groups:
         return _number_by_ranges(df, order, (), name, stage_name)
+    hot = _hot_groups(df, groups, hot_min_rows)
+    if not hot:
+        return _number_by_window(df, order, groups, name)
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*groups).schema))
+    cold_rows = join_null_safe(df, hot_keys, list(groups), "left_anti")
+    hot_rows = join_null_safe(df, hot_keys, list(groups), "left_semi")
+    cold = _number_by_window(cold_rows, order, groups, name)
+    split = _number_by_ranges(hot_rows, order, groups, name, stage_name)
+    return cold.unionByName(split)
+
+
+def _hot_groups(df: DataFrame, groups: Sequence[str], hot_min_rows: int | None) -> list:
     if hot_min_rows is None:
         hot_min_rows = HOT_GROUP_MIN_ROWS
     counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__nr_rows"))
-    hot = (
+    return (
         counts.where(F.col("__nr_rows") > hot_min_rows)
         .orderBy(F.col("__nr_rows").desc())
         .limit(HOT_GROUP_LIMIT)
         .select(*groups)
         .collect()
     )
+
+
+def number_with_previous(
+    df: DataFrame,
+    order: Sequence[Column],
+    groups: Sequence[str],
+    keep: Sequence[str],
+    name: str = "row_no",
+    stage_name: str = "numbering",
+    hot_min_rows: int | None = None,
+) -> DataFrame:
+    """Number rows within groups and attach the previous row's ``keep`` columns as ``prev_<column>``.
+
+    Ordinary groups get both from one window (``row_number`` and ``lag``).
+    The largest groups are numbered by range splitting, and their previous
+    rows found by an equi-join on (group, number - 1), whose keys are unique.
+    ``order`` must be a total order within each group.
+    """
+    hot = _hot_groups(df, groups, hot_min_rows)
+    w = Window.partitionBy(*groups).orderBy(*order)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {name: F.row_number().over(w), **{f"prev_{k}": F.lag(k).over(w) for k in keep}}
+        )
+
     if not hot:
-        return _number_by_window(df, order, groups, name)
+        return by_window(df)
     hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*groups).schema))
-    cold_rows = join_null_safe(df, hot_keys, list(groups), "left_anti")
-    hot_rows = join_null_safe(df, hot_keys, list(groups), "left_semi")
-    cold = _number_by_window(cold_rows, order, groups, name)
-    split = _number_by_ranges(hot_rows, order, groups, name, stage_name)
-    return cold.unionByName(split)
+    cold = by_window(join_null_safe(df, hot_keys, list(groups), "left_anti"))
+    split = _number_by_ranges(join_null_safe(df, hot_keys, list(groups), "left_semi"), order, groups, name, stage_name)
+    prev = split.select(
+        *[F.col(g).alias(f"__pv_{g}") for g in groups], (F.col(name) + 1).alias("__pv_n"),
+        *[F.col(k).alias(f"prev_{k}") for k in keep],
+    )
+    cond = F.col(name) == prev["__pv_n"]
+    for g in groups:
+        cond = cond & split[g].eqNullSafe(prev[f"__pv_{g}"])
+    linked = split.join(prev, cond, "left").drop(*[f"__pv_{g}" for g in groups], "__pv_n")
+    return cold.unionByName(linked)
 
 
 def _number_by_window(df: DataFrame, order: Sequence[Column], groups: Sequence[str], name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import completed_hours, completed_minutes, fold
 from tarmac.functions.timecalc import epoch_seconds
 from tarmac.operators.grouping import fold_group_by, join_null_safe
-from tarmac.operators.numbering import number_rows
+from tarmac.operators.numbering import number_with_previous
 from tarmac.plans import gold
 from tarmac.plans.warehouse import Warehouse
 
@@ -204,12 +204,7 @@ def gate_overlaps(wh: Warehouse, bucket_seconds: int = GATE_BUCKET_SECONDS) -> D
 
 def _with_previous(df: DataFrame, group: str, order: list[Column], keep: list[str], stage: str) -> DataFrame:
     """Number rows within ``group`` by ``order`` and attach the previous row's ``keep`` columns as prev_*."""
-    numbered = number_rows(df, order, [group], "__seq", stage)
-    prev = numbered.select(
-        c(group).alias("__pg"), (c("__seq") + 1).alias("__pseq"), *[c(k).alias(f"prev_{k}") for k in keep]
-    )
-    cond = (numbered[group] == prev["__pg"]) & (numbered["__seq"] == prev["__pseq"])
-    return numbered.join(prev, cond, "left").drop("__pg", "__pseq")
+    return number_with_previous(df, order, [group], keep, "__seq", stage)
 
 
 def aircraft_rotation_delays(wh: Warehouse) -> DataFrame:
