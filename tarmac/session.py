@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import uuid
 
@@ -70,3 +71,32 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared scratch folder."""
     return os.path.join(scratch_root(spark), f"tarmac-{name}-{uuid.uuid4().hex}")
+
+
+class Scratch:
+    """Stored intermediates of one job, deleted when the job no longer needs them, at the latest when Python exits."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+        atexit.register(self.clear)
+
+    def store(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        """Write ``df`` once under the shared scratch folder and read it back."""
+        path = scratch_dir(self._spark, name)
+        df.write.parquet(path)
+        stored = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[id(stored)] = stored, path
+        return stored
+
+    def drop(self, stored: DataFrame) -> None:
+        """Delete the files behind a frame that ``store`` returned."""
+        _, path = self._paths.pop(id(stored))
+        jvm_path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        jvm_path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+    def clear(self) -> None:
+        """Delete everything still stored, unless the session has ended."""
+        if self._spark.sparkContext._jsc is not None:
+            for stored, _ in list(self._paths.values()):
+                self.drop(stored)
