@@ -1,10 +1,10 @@
-"""Connected components of records linked through shared keys.
+"""Connected components of linked records by star contraction.
 
-Records and link keys form a bipartite graph. Each round moves the smallest
-record id seen to every key (a grouped min) and back to every record, until
-no label changes; the number of rounds grows with the longest chain of
-links. Every round is stored once in the shared scratch folder, which keeps
-lineage short and lets a lost executor resume from the last round.
+Every round first links each node's larger neighbours to its smallest one,
+then does the same for smaller neighbours, so that components turn into stars
+around their smallest member. The number of rounds grows with the logarithm of
+the longest chain, not with its length. Each round is stored in the shared
+scratch folder, which keeps lineage short, and the one before it is deleted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import materialize
+from tarmac.session import Scratch
+
+
+def _smallest(pairs: DataFrame) -> DataFrame:
+    """For every ``u``, its smallest neighbour ``v`` or itself, joined back to all its pairs as ``least``."""
+    return pairs.join(pairs.groupBy("u").agg(F.min("v").alias("m")), "u").withColumn("least", F.least("u", "m"))
+
+
+def linked_components(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``id`` and ``component`` (smallest id reachable) of every id in ``pairs`` (``a``, ``b``) that has a link to another."""
+    link = pairs.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    stars, before = scratch.store(link, "stars"), None
+    while True:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        small = _smallest(large).select(F.explode(F.array(F.struct(F.col("u"), F.col("least")), F.struct(F.col("v").alias("u"), F.col("least")))).alias("e"))
+        after = scratch.store(small.select("e.u", F.col("e.least").alias("v")).where("u <> v").distinct(), "stars")
+        scratch.drop(stars)
+        stars = after
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
+        before = state
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -22,18 +44,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ``link`` (a key shared by linked nodes, never NULL). Returns ``id`` and
     ``component``.
     """
-    edges = materialize(edges.select("id", "link").distinct(), "components-edges")
-    labels = nodes.select("id", F.col("id").alias("component"))
-    while True:
-        link_min = edges.join(labels, "id").groupBy("link").agg(F.min("component").alias("__via"))
-        offered = edges.join(link_min, "link").groupBy("id").agg(F.min("__via").alias("__via"))
-        updated = labels.join(offered, "id", "left").select(
-            "id",
-            F.least(F.col("component"), F.coalesce(F.col("__via"), F.col("component"))).alias("component"),
-            (F.col("__via") < F.col("component")).alias("__changed"),
-        )
-        updated = materialize(updated, "components-round")
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.select("id", "component")
-        if changed == 0:
-            return labels
+    first = edges.groupBy("link").agg(F.min("id").alias("b"))
+    labels = linked_components(edges.join(first, "link").select(F.col("id").alias("a"), "b"), Scratch(nodes.sparkSession))
+    return nodes.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
