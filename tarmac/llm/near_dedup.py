@@ -78,14 +78,14 @@ def signature(own: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0).astype(np.int32)
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sets share at least ``SIMILARITY`` percent of their union."""
-    if 100 * min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+def alike(a: np.ndarray, b: np.ndarray, similarity: int = SIMILARITY) -> bool:
+    """Whether two sets share at least ``similarity`` percent of their union."""
+    if 100 * min(len(a), len(b)) < similarity * max(len(a), len(b)):
         return False
     both = np.concatenate([a, b])
     both.sort(kind="stable")
     shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= SIMILARITY * (len(both) - shared)
+    return 100 * shared >= similarity * (len(both) - shared)
 
 
 def _describe(batches):
@@ -104,22 +104,24 @@ def _describe(batches):
         )
 
 
-def _compare(batches):
+def _compare(similarity: int):
     """Rows come by centre, the centre's own text first; returns the members that are alike."""
-    at, centre = None, None
-    for batch in batches:
-        a, b, keep = batch.column("a").to_pylist(), batch.column("b").to_pylist(), []
-        for i, data in enumerate(byte_arrays(batch.column("text"))):
-            if b[i] is None:
-                at, centre = a[i], shingles(data)
-            else:
-                assert at == a[i]
-                if alike(centre, shingles(data)):
+
+    def run(batches):
+        at, centre = None, None
+        for batch in batches:
+            a, b, keep = batch.column("a").to_pylist(), batch.column("b").to_pylist(), []
+            for i, data in enumerate(byte_arrays(batch.column("text"))):
+                if b[i] is None:
+                    at, centre = a[i], shingles(data)
+                elif at == a[i] and alike(centre, shingles(data), similarity):
                     keep.append(i)
-        yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(keep, pa.int64())) for c in ("a", "b")], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(keep, pa.int64())) for c in ("a", "b")], names=["a", "b"])
+
+    return run
 
 
-def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: int, scratch: Scratch) -> DataFrame:
     """Pairs (centre ``a``, member ``b``) with enough matches whose full sets are alike."""
     one, other = (signatures.select(F.col("doc").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab")
     matches = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
@@ -129,12 +131,12 @@ def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, scratch: S
     members = close.join(parts, "a").join(text, F.col("b") == F.col("d")).select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b", "text")
     centres = parts.join(text, F.col("a") == F.col("d")).select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "text")
     rows = members.unionByName(centres).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-    links = scratch.store(rows.mapInArrow(_compare, "a long, b long"), "links")
+    links = scratch.store(rows.mapInArrow(_compare(similarity), "a long, b long"), "links")
     scratch.drop(close)
     return links
 
 
-def near_duplicates(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: int = SIMILARITY) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id that links reach) and ``kept`` (whether that is itself).
 
     Texts without words, NULL and empty ones are linked with nothing. Repeated rows get the same result each.
@@ -171,7 +173,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch) -> DataFrame:
         pairs = scratch.store(apart.distinct(), "pairs")
         if pairs.isEmpty():
             break
-        links.append(_links(pairs, signatures, texts, scratch))
+        links.append(_links(pairs, signatures, texts, similarity, scratch))
         scratch.drop(pairs)
         every = links[0]
         for more in links[1:]:

@@ -191,10 +191,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def places(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     kinds = [r.kind for r in BASE_RULES]
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds),
+        *map(count, kinds),
         F.sha2(places(F.filter("secrets", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
     )

@@ -225,36 +225,47 @@ def repeated_spans(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     return spans
 
 
-def _strip_batches(batches):
-    for batch in batches:
-        kept, removed, spans = [], [], []
-        for data, starts, ends in zip(byte_arrays(batch.column("text")), batch.column("starts"), batch.column("ends")):
-            if not starts.is_valid:
-                kept.append(data.tobytes()), removed.append(0), spans.append(0)
-                continue
-            edges = np.zeros(len(data) + 1, np.int32)
-            np.add.at(edges, starts.values.to_numpy(), 1)
-            np.add.at(edges, ends.values.to_numpy(), -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            kept.append(data[~gone].tobytes()), removed.append(int(gone.sum())), spans.append(len(_runs(gone)[0]))
-        others = [c for c in batch.schema.names if c not in ("starts", "ends")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in others), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-            names=[*others, "kept_bytes", "n_removed", "n_spans"],
-        )
-
-
-def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``text``, and what is left of it: ``kept_bytes`` (binary), ``n_removed`` bytes and ``n_spans`` maximal removed runs."""
-    spans = repeated_spans(docs, scratch, length=length)
-    joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema if f.name in ("doc_id", "text"))
-    return joined.mapInArrow(_strip_batches, f"{fields}, kept_bytes binary, n_removed long, n_spans long")
+_ADDED = {"kept_bytes": "binary", "n_removed": "long", "n_spans": "long"}
+
+
+def _strip_batches(whole_characters: bool):
+    def run(batches):
+        for batch in batches:
+            kept, removed, spans = [], [], []
+            for data, starts, ends in zip(byte_arrays(batch.column("text")), batch.column("starts"), batch.column("ends")):
+                if not starts.is_valid:
+                    kept.append(data.tobytes()), removed.append(0), spans.append(0)
+                    continue
+                edges = np.zeros(len(data) + 1, np.int32)
+                np.add.at(edges, starts.values.to_numpy(), 1)
+                np.add.at(edges, ends.values.to_numpy(), -1)
+                gone = np.cumsum(edges[:-1]) > 0
+                rest = data[~gone].tobytes()
+                kept.append(rest.decode(errors="ignore").encode() if whole_characters else rest)
+                removed.append(int(gone.sum())), spans.append(len(_runs(gone)[0]))
+            others = [c for c in batch.schema.names if c not in ("starts", "ends")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in others), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=[*others, *_ADDED]
+            )
+
+    return run
+
+
+def remove_repeats(docs: DataFrame, scratch: Scratch, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+    """``docs`` with what is left of ``text``: ``kept_bytes`` (binary), ``n_removed`` bytes and ``n_spans`` maximal removed runs.
+
+    With ``whole_characters``, characters that a removed run cuts in two go entirely. Columns of ``docs`` that have
+    one of the added names are replaced.
+    """
+    docs = docs.drop("starts", "ends", *_ADDED)
+    joined = docs.join(repeated_spans(docs, scratch, length=length), "doc_id", "left")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("starts", "ends")]
+    return joined.mapInArrow(_strip_batches(whole_characters), ", ".join([*fields, *(f"{c} {t}" for c, t in _ADDED.items())]))
 
 
 def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: bytes, removed bytes and runs, and a digest of the bytes that stay."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeats(docs, Scratch(spark)).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
