@@ -9,11 +9,12 @@ enough matches must share one of their ``COORDINATES - MATCHES + 1`` rarest
 pairs, so the common pairs of each document are skipped when lists are merged
 and only count when two signatures are held against each other.
 
-Only components are wanted, so documents that are known to be connected are
-never compared. A few passes hold the members of each list against one centre;
-the last pass compares whatever is still apart in a list with all of its other
-members. That leaves out no link, and the work stays in proportion to the
-documents even in large groups of copies.
+Documents whose lists meet form a cluster. Only components are wanted, so the
+first step holds every member of a cluster against up to ``BLOCK_DOCS`` of its
+documents, which settles small clusters. In larger ones, documents that are
+still apart from the main component are then held, in blocks, against all
+members. That leaves out no link, and a document is read once for each block
+instead of once for each pair.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ SIMILARITY = 85
 COORDINATES = 32
 #: Two sets at the least similarity agree on fewer coordinates with a chance of about 1 in 100,000.
 MATCHES = 17
-#: Passes with centres before the rest is compared in full.
-PASSES = 4
-#: Members that are compared with one copy of their centre.
-MEMBERS = 256
+#: Documents that others are held against at once.
+BLOCK_DOCS = 256
+#: Members that go to one task with a copy of a block.
+PART_DOCS = 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -78,14 +79,38 @@ def signature(own: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0).astype(np.int32)
 
 
-def alike(a: np.ndarray, b: np.ndarray, similarity: int = SIMILARITY) -> bool:
-    """Whether two sets share at least ``similarity`` percent of their union."""
-    if 100 * min(len(a), len(b)) < similarity * max(len(a), len(b)):
-        return False
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= similarity * (len(both) - shared)
+class Block:
+    """Documents of one cluster, indexed by shingle and by signature, and how they are connected."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray], signatures: np.ndarray, similarity: int):
+        self.ids, self._signatures, self._similarity = ids, signatures, similarity
+        self._sizes = np.array([len(s) for s in sets])
+        every = np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        self._sorted, self._owner = every[order], np.repeat(np.arange(len(sets)), self._sizes)[order]
+        self._root = list(range(len(ids)))
+
+    def _find(self, x: int) -> int:
+        while self._root[x] != x:
+            self._root[x] = x = self._root[self._root[x]]
+        return x
+
+    def links(self, doc: int, own: np.ndarray, signature: np.ndarray) -> list[tuple[int, int]]:
+        """Links that connect ``doc`` with all documents of the block that are alike, as few as suffice."""
+        if not (close := (self._signatures == signature).sum(axis=1) >= MATCHES).any():
+            return []
+        low, high = np.searchsorted(self._sorted, own), np.searchsorted(self._sorted, own, side="right")
+        sizes = high - low
+        places = np.repeat(high - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        shared = np.bincount(self._owner[places], minlength=len(self.ids))
+        alike = np.flatnonzero(close & (100 * shared >= self._similarity * (self._sizes + len(own) - shared))).tolist()
+        out = [(doc, self.ids[alike[0]])] if alike else []
+        for k in alike[1:]:
+            one, other = self._find(alike[0]), self._find(k)
+            if one != other:
+                self._root[other] = one
+                out.append((self.ids[alike[0]], self.ids[k]))
+        return out
 
 
 def _describe(batches):
@@ -105,35 +130,51 @@ def _describe(batches):
 
 
 def _compare(similarity: int):
-    """Rows come by centre, the centre's own text first; returns the members that are alike."""
+    """Rows come by cluster, block and part, the documents of the block (``inside``) first."""
 
     def run(batches):
-        at, centre = None, None
+        key, waiting, block = None, [], None
         for batch in batches:
-            a, b, keep = batch.column("a").to_pylist(), batch.column("b").to_pylist(), []
-            for i, data in enumerate(byte_arrays(batch.column("text"))):
-                if b[i] is None:
-                    at, centre = a[i], shingles(data)
-                elif at == a[i] and alike(centre, shingles(data), similarity):
-                    keep.append(i)
-            yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(keep, pa.int64())) for c in ("a", "b")], names=["a", "b"])
+            found = []
+            keys = list(zip(*(batch.column(c).to_pylist() for c in ("cluster", "block", "part"))))
+            signatures = batch.column("signature").flatten().to_numpy().reshape(-1, COORDINATES)
+            rows = zip(keys, batch.column("inside").to_pylist(), batch.column("doc").to_pylist(), signatures, byte_arrays(batch.column("text")))
+            for at, inside, doc, own_signature, data in rows:
+                if at != key:
+                    found += _close(waiting, similarity)[1] if waiting else []
+                    key, waiting, block = at, [], None
+                own = shingles(data)
+                if inside:
+                    waiting.append((doc, own, own_signature))
+                    continue
+                if waiting:
+                    block, links = _close(waiting, similarity)
+                    found, waiting = found + links, []
+                found += block.links(doc, own, own_signature) if block else []
+            yield _pairs(found)
+        if waiting:
+            yield _pairs(_close(waiting, similarity)[1])
 
     return run
 
 
-def _links(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: int, scratch: Scratch) -> DataFrame:
-    """Pairs (centre ``a``, member ``b``) with enough matches whose full sets are alike."""
-    one, other = (signatures.select(F.col("doc").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab")
-    matches = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    close = scratch.store(pairs.join(one, "a").join(other, "b").where(matches >= MATCHES).select("a", "b"), "close")
-    parts = close.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
-    text = texts.select(F.col("doc").alias("d"), "text")
-    members = close.join(parts, "a").join(text, F.col("b") == F.col("d")).select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), "b", "text")
-    centres = parts.join(text, F.col("a") == F.col("d")).select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "text")
-    rows = members.unionByName(centres).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-    links = scratch.store(rows.mapInArrow(_compare(similarity), "a long, b long"), "links")
-    scratch.drop(close)
-    return links
+def _close(waiting: list, similarity: int) -> tuple[Block, list[tuple[int, int]]]:
+    """The block of the documents that came first, and the links among them."""
+    ids, sets, signatures = zip(*waiting)
+    block = Block(list(ids), list(sets), np.stack(signatures), similarity)
+    return block, [link for row in waiting for link in block.links(*row)]
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def _links(placed: DataFrame, similarity: int, scratch: Scratch) -> DataFrame:
+    """Links that connect all documents that are alike in each cluster and block."""
+    keys = ["cluster", "block", "part"]
+    rows = placed.select(*keys, "inside", "doc", "signature", "text").repartition(*keys).sortWithinPartitions(*keys, F.desc("inside"))
+    return scratch.store(rows.mapInArrow(_compare(similarity), "a long, b long").where("a <> b").distinct(), "links")
 
 
 def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: int = SIMILARITY) -> DataFrame:
@@ -151,39 +192,33 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: int = SIMILAR
     own = Window.partitionBy("doc")
     ranked = posted.join(common, "pair").withColumns({"rank": F.row_number().over(own.orderBy("n", "pair")), "shared": F.count("*").over(own)})
     postings = scratch.store(ranked.where(F.col("rank") <= F.col("shared") - MATCHES + 1).select("pair", "doc"), "postings")
-    candidates = postings.select("doc").distinct()
-    signatures = scratch.store(signed.join(candidates, "doc").dropDuplicates(["doc"]), "signatures")
-    texts = scratch.store(docs.withColumnRenamed("doc_id", "doc").join(candidates, "doc").dropDuplicates(["doc"]), "texts")
-
-    links, labels = [], None
-    for step in range(PASSES + 1):
-        members = postings.withColumn("component", F.col("doc")) if labels is None else (
-            postings.join(labels.withColumnRenamed("id", "doc"), "doc", "left").select("pair", "doc", F.coalesce("component", "doc").alias("component"))
-        )
-        if step < PASSES:  # the first pass has one order for all lists, so that small groups agree on a centre
-            order = F.xxhash64("doc") if step == 0 else F.xxhash64("doc", "pair", F.lit(step))
-            centre = members.groupBy("pair").agg(F.min(F.struct(order.alias("order"), F.col("doc").alias("a"), F.col("component").alias("own"))).alias("c"))
-            apart = members.join(centre, "pair").where("component <> c.own").select("c.a", F.col("doc").alias("b"))
-        else:
-            sizes = members.groupBy("pair", "component").agg(F.count("*").alias("n"))
-            largest = sizes.groupBy("pair").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-            open_lists = members.join(largest.drop("components"), "pair")
-            rest = open_lists.where("component <> main").select("pair", F.col("doc").alias("a"), F.col("component").alias("own"))
-            apart = open_lists.join(rest, "pair").where("component <> own AND (component = main OR doc > a)").select("a", F.col("doc").alias("b"))
-        pairs = scratch.store(apart.distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        links.append(_links(pairs, signatures, texts, similarity, scratch))
-        scratch.drop(pairs)
-        every = links[0]
-        for more in links[1:]:
-            every = every.unionByName(more)
-        labels = linked_components(every, scratch)
+    heads = postings.groupBy("pair").agg(F.min("doc").alias("b"))
+    clusters = linked_components(postings.join(heads, "pair").select(F.col("doc").alias("a"), "b"), scratch).select(F.col("id").alias("doc"), F.col("component").alias("cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+    texts = docs.withColumnRenamed("doc_id", "doc").join(clusters.join(sizes, "cluster"), "doc").join(signed, "doc").dropDuplicates(["doc"])
+    texts = scratch.store(texts.withColumns({"draw": F.xxhash64("doc"), "parts": F.ceil(F.col("n") / PART_DOCS).cast("int")}), "texts")
+    every_part, own_part = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("draw"), "parts").cast("int"))
+
+    chosen = F.pmod("draw", F.lit(1 << 30)) * F.col("n") < F.lit(BLOCK_DOCS << 30)  # all, in clusters of that size
+    first = texts.withColumns({"inside": chosen, "block": F.lit(0)}).withColumn("part", F.explode(F.when(F.col("inside"), every_part).otherwise(own_part)))
+    links = _links(first, similarity, scratch)
+    labels = linked_components(links, scratch)
+
+    large = texts.where(F.col("n") > BLOCK_DOCS)
+    members = large.select("doc", "cluster").join(labels.withColumnRenamed("id", "doc"), "doc", "left").select("doc", "cluster", F.coalesce("component", "doc").alias("component"))
+    main = members.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    apart = scratch.store(members.join(main, "cluster").where("component <> main").select("doc", "cluster"), "apart")
+    if not apart.isEmpty():
+        blocks = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+        again = large.join(blocks, "cluster")
+        inside = again.join(apart.select("doc"), "doc", "left_semi").withColumn("block", F.pmod("draw", "blocks").cast("int")).withColumns({"inside": F.lit(True), "part": F.explode(every_part)})
+        others = again.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({"inside": F.lit(False), "part": F.explode(own_part)})
+        labels = linked_components(links.unionByName(_links(inside.unionByName(others), similarity, scratch)), scratch)
+    scratch.drop(texts)
 
     result = sets.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
-    if labels is not None:
-        result = result.join(labels.withColumnRenamed("id", "doc"), "doc", "left")
-    component = F.coalesce(*(["component"] if labels is not None else []), "doc", "doc_id")
+    result = result.join(labels.withColumnRenamed("id", "doc"), "doc", "left")
+    component = F.coalesce("component", "doc", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from tarmac.llm import near_dedup
 from tarmac.llm.near_dedup import document_components, near_duplicates
 from tarmac.session import Scratch
 
@@ -35,7 +38,10 @@ def check(rows, out):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("block_docs", [256, 5])
+def test_matches_all_pairs(spark, monkeypatch, block_docs):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", block_docs)
+    monkeypatch.setattr(near_dedup, "PART_DOCS", 16)
     rng = random.Random(4)
     vocabulary = ["".join(rng.choice("abcdefghéß") for _ in range(rng.randint(1, 9))) for _ in range(800)]
 
