@@ -30,8 +30,9 @@ def _number_text(c: Column | str) -> Column:
 
 def parse_int(c: Column | str) -> Column:
     """Integer from text; a fraction is dropped, overflow or junk gives NULL."""
-    as_decimal = _number_text(c).try_cast("decimal(38,10)")
-    return as_decimal.try_cast("int")
+    number = _number_text(c)
+    whole = F.substring_index(number, ".", 1)
+    return F.when(whole.rlike("[0-9]"), whole.try_cast("int")).when(number.isNotNull(), F.lit(0))
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:

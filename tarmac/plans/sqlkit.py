@@ -32,7 +32,7 @@ def to_int(c: str) -> str:
     v = t(c)
     return (
         f"(CASE WHEN regexp_full_match({v}, '{NUMBER_RE}') "
-        f"THEN TRY_CAST(trunc(TRY_CAST({v} AS DECIMAL(38,10))) AS INTEGER) END)"
+        f"THEN TRY_CAST(regexp_replace(regexp_replace({v}, '[.].*$', ''), '^[+-]?$', '0') AS INTEGER) END)"
     )
 
 

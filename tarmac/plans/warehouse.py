@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import DEFAULT_AS_OF, DEFAULT_SEED
 from tarmac.plans import silver as S
-from tarmac.sources.readers import read_raw
+from tarmac.sources.readers import feed_state, read_raw
 
 # Raw texts kept beside the silver rows for the repair previews.
 PASSENGER_RAW_TEXT = ("passenger_age", "age_group")
@@ -57,8 +57,8 @@ class Warehouse:
         seed: int = DEFAULT_SEED,
         fmt: str = "parquet",
     ) -> "Warehouse":
-        """The session's warehouse for this folder and parameters, reusing built silver tables."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), as_of, seed, fmt)
+        """The session's warehouse for this folder and parameters, reusing silver tables built since the feeds last changed."""
+        key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), feed_state(spark, raw_dir, fmt), as_of, seed, fmt)
         with cls._lock:
             wh = cls._open.get(key)
             if wh is None or wh.spark is not spark:
@@ -69,7 +69,7 @@ class Warehouse:
     @classmethod
     def register(cls, wh: "Warehouse") -> None:
         """Make ``wh`` the session's warehouse for its folder and parameters."""
-        key = (wh.spark.sparkContext.applicationId, os.path.abspath(wh.raw_dir), wh.as_of, wh.seed, wh.fmt)
+        key = (wh.spark.sparkContext.applicationId, os.path.abspath(wh.raw_dir), feed_state(wh.spark, wh.raw_dir, wh.fmt), wh.as_of, wh.seed, wh.fmt)
         with cls._lock:
             cls._open[key] = wh
 

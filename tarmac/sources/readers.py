@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.functions.text import NULL_MARKER
-from tarmac.sources.feeds import Feed, feed as feed_by_name
+from tarmac.sources.feeds import FEEDS, Feed, feed as feed_by_name
 
 # The NULL marker as it is written inside a SQL string literal.
 NULL_MARKER_SQL = NULL_MARKER.replace("\\", "\\\\")
@@ -64,6 +64,19 @@ def read_feed(
     return df.selectExpr(*text_columns(df, f, fmt), *extra)
 
 
+def feed_state(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> tuple[tuple[str, int, int], ...]:
+    """Name, size and change time of every feed file, to tell whether any feed has changed."""
+    sc, found = spark.sparkContext, []
+    for f in FEEDS.values():
+        path = sc._jvm.org.apache.hadoop.fs.Path(feed_path(raw_dir, f, fmt))
+        system = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        files = system.listFiles(path, True) if system.exists(path) else None
+        while files is not None and files.hasNext():
+            one = files.next()
+            found.append((one.getPath().toString(), one.getLen(), one.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read feed ``name`` from the folder that holds all five feeds."""
     f = feed_by_name(name)

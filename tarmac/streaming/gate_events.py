@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 from tarmac.functions import fold
 from tarmac.functions.timecalc import instant_to_wall_clock, wall_clock_to_instant
 from tarmac.plans.silver import clean_gate_events
-from tarmac.streaming.sinks import UpdateLog
+from tarmac.streaming.sinks import BatchSums
 from tarmac.streaming.sources import stream_feed
 
 GATE_EVENT_COLUMNS = (
@@ -98,9 +98,8 @@ def gate_event_stream_dedup(
     return spark.read.parquet(out_dir).select(*GATE_EVENT_COLUMNS)
 
 
-# Event-time window width and how late an event may arrive and still count.
+# Event-time window width.
 GATE_WINDOW = "15 minutes"
-GATE_LATENESS = "3 days"
 WINDOW_KEYS = ("__terminal", "__gate", "window_start")
 
 
@@ -108,28 +107,26 @@ def run_gate_event_windows(
     spark: SparkSession, raw_dir: str, out_dir: str, checkpoint_dir: str, fmt: str = "parquet",
     files_per_batch: int | None = None,
 ):
-    """Start the windowed count of gate events and passengers per gate (update mode into a log)."""
+    """Start the windowed count of gate events and passengers per gate ; each batch stores its own counts."""
     cleaned = clean_gate_events(stream_feed(spark, raw_dir, "ops_gate_events", fmt, files_per_batch))
-    timed = (
-        cleaned.where(F.col("event_timestamp").isNotNull())
-        .withColumn("__event_instant", wall_clock_to_instant(F.col("event_timestamp")))
-        .withWatermark("__event_instant", GATE_LATENESS)
+    timed = cleaned.where(F.col("event_timestamp").isNotNull()).withColumn(
+        "__event_instant", wall_clock_to_instant(F.col("event_timestamp"))
     )
-    counts = timed.groupBy(
-        F.window("__event_instant", GATE_WINDOW).alias("__window"),
-        fold(F.col("terminal")).alias("__terminal"),
-        fold(F.col("gate_number")).alias("__gate"),
-    ).agg(
-        F.min("terminal").alias("terminal"),
-        F.min("gate_number").alias("gate_number"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("passenger_count").cast("bigint").alias("passengers"),
-    )
-    log = UpdateLog(out_dir)
+    log = BatchSums(out_dir)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(
+            F.window("__event_instant", GATE_WINDOW).alias("__window"),
+            fold(F.col("terminal")).alias("__terminal"),
+            fold(F.col("gate_number")).alias("__gate"),
+        ).agg(
+            F.min("terminal").alias("terminal"),
+            F.min("gate_number").alias("gate_number"),
+            F.count(F.lit(1)).alias("events"),
+            F.sum("passenger_count").cast("bigint").alias("passengers"),
+        )
         log.write(
-            batch.select(
+            counts.select(
                 "__terminal", "__gate", instant_to_wall_clock(F.col("__window.start")).alias("window_start"),
                 "terminal", "gate_number", "events", "passengers",
             ),
@@ -137,8 +134,7 @@ def run_gate_event_windows(
         )
 
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(emit)
+        timed.writeStream.foreachBatch(emit)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -150,5 +146,8 @@ def gate_event_stream_windows(
 ) -> DataFrame:
     """Run the windowed stream over the files available now and return the current window counts."""
     run_gate_event_windows(spark, raw_dir, out_dir, checkpoint_dir, fmt).awaitTermination()
-    latest = UpdateLog(out_dir).latest(spark, list(WINDOW_KEYS))
-    return latest.select("terminal", "gate_number", "window_start", "events", "passengers")
+    spellings_and_sums = (
+        F.min("terminal").alias("terminal"), F.min("gate_number").alias("gate_number"),
+        F.sum("events").alias("events"), F.sum("passengers").alias("passengers"),
+    )
+    return BatchSums(out_dir).total(spark, WINDOW_KEYS, spellings_and_sums).select("terminal", "gate_number", "window_start", "events", "passengers")

@@ -2,8 +2,8 @@
 
 A sale counts when it has a transaction id and its total and timestamp
 parse as in the silver retail table; it is not checked against bookings or
-flights, so revenue is visible as soon as a sale arrives. Sales may arrive
-up to two days late and still count.
+flights, so revenue is visible as soon as a sale arrives. A sale counts
+however late it arrives.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import clean_text, is_blank, parse_decimal, parse_timestamp
 from tarmac.functions.timecalc import instant_to_wall_clock, wall_clock_to_instant
-from tarmac.streaming.sinks import UpdateLog
+from tarmac.streaming.sinks import BatchSums
 from tarmac.streaming.sources import stream_feed
 
 RETAIL_WINDOW = "1 hour"
-RETAIL_LATENESS = "2 days"
 REVENUE_KEYS = ("terminal", "currency", "hour_start")
 
 
@@ -36,19 +35,17 @@ def run_retail_revenue(
     spark: SparkSession, raw_dir: str, out_dir: str, checkpoint_dir: str, fmt: str = "parquet",
     files_per_batch: int | None = None,
 ):
-    """Start the hourly revenue stream (update mode into a per-batch log)."""
+    """Start the hourly revenue stream, which stores each batch's own sums."""
     sales = countable_sales(stream_feed(spark, raw_dir, "ret_retail_transactions", fmt, files_per_batch))
-    hourly = (
-        sales.withColumn("__sale_instant", wall_clock_to_instant(F.col("transaction_timestamp")))
-        .withWatermark("__sale_instant", RETAIL_LATENESS)
-        .groupBy(F.window("__sale_instant", RETAIL_WINDOW).alias("__window"), "terminal", "currency")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue"))
-    )
-    log = UpdateLog(out_dir)
+    timed = sales.withColumn("__sale_instant", wall_clock_to_instant(F.col("transaction_timestamp")))
+    log = BatchSums(out_dir)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.groupBy(F.window("__sale_instant", RETAIL_WINDOW).alias("__window"), "terminal", "currency").agg(
+            F.count(F.lit(1)).alias("sales"), F.sum("total_amount").alias("revenue")
+        )
         log.write(
-            batch.select(
+            hourly.select(
                 "terminal", "currency", instant_to_wall_clock(F.col("__window.start")).alias("hour_start"),
                 "sales", "revenue",
             ),
@@ -56,8 +53,7 @@ def run_retail_revenue(
         )
 
     return (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(emit)
+        timed.writeStream.foreachBatch(emit)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -69,4 +65,5 @@ def retail_stream_revenue(
 ) -> DataFrame:
     """Run the revenue stream over the files available now and return the current hourly figures."""
     run_retail_revenue(spark, raw_dir, out_dir, checkpoint_dir, fmt).awaitTermination()
-    return UpdateLog(out_dir).latest(spark, list(REVENUE_KEYS)).select(*REVENUE_KEYS, "sales", "revenue")
+    sums = (F.sum("sales").alias("sales"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    return BatchSums(out_dir).total(spark, REVENUE_KEYS, sums)

@@ -1,8 +1,8 @@
 """Idempotent micro-batch sinks.
 
-``UpdateLog`` stores the rows an aggregation updated in each micro-batch in
-a folder per batch id; replaying a batch after a restart overwrites its own
-folder. The current result is the latest row per key across batches.
+``BatchSums`` stores each micro-batch's own counts and sums in a folder per
+batch id; replaying a batch after a restart overwrites its own folder. The
+current result adds up all batches, so a row counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -10,15 +10,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tarmac.operators.grouping import join_null_safe
+from pyspark.sql import Column, DataFrame, SparkSession
 
 BATCH = "batch_id"
 
 
-class UpdateLog:
+class BatchSums:
     def __init__(self, path: str):
         self.path = path
 
@@ -28,9 +25,6 @@ class UpdateLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """The last written row of every key."""
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in keys and c != BATCH]
-        newest = log.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
-        return join_null_safe(log, newest, [*keys, BATCH], "inner").select(*keys, *values)
+    def total(self, spark: SparkSession, keys: Sequence[str], sums: Sequence[Column]) -> DataFrame:
+        """All batches together, by key."""
+        return spark.read.parquet(self.path).groupBy(*keys).agg(*sums)

@@ -18,15 +18,16 @@ def stream_feed(
 ) -> DataFrame:
     """Stream the files of feed ``f`` that land in ``folder``, oldest first, as bronze text.
 
-    Files are matched by the feed's file name stem. With ``with_arrival`` the
+    Files, and folders of part files, are matched by the feed's file name stem. With ``with_arrival`` the
     rows carry ``__arrival``, a sortable (file time, file name, row position)
     that orders rows in arrival order.
     """
     f = feed_by_name(f) if isinstance(f, str) else f
-    reader = spark.readStream.schema(f.file_schema).option("pathGlobFilter", f"{f.file_name}*")
+    reader = spark.readStream.schema(f.file_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = csv_options(reader).csv(folder) if fmt == "csv" else reader.parquet(folder)
+    arriving = f"{folder}/{f.file_name}*"
+    df = csv_options(reader).csv(arriving) if fmt == "csv" else reader.parquet(arriving)
     extra = ["_metadata.file_name AS dwh_file_name"]
     if with_arrival:
         position = "_metadata.row_index" if fmt != "csv" else "monotonically_increasing_id()"

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from rawdata import write_feeds
+from tarmac.functions import parse_int
 from tarmac import catalog
 
 
@@ -253,3 +254,9 @@ def test_null_terminal_passes_and_null_flight_is_orphan(spark):
     assert catalog.unaccepted_values(spark, raw).count() == 0
     orphans = catalog.orphan_references(spark, raw).collect()
     assert [(r.check_id, r.key_value) for r in orphans] == [("6.1", None)]
+
+
+def test_integers_drop_every_fraction(spark):
+    texts = ["12.99999999999", "-0.99999999999", ".5", "+.9", "+7", "2147483647.9", "2147483648", "12.", ".", "1e3", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select(parse_int("v")).collect()
+    assert [r[0] for r in rows] == [12, 0, 0, 0, 7, 2147483647, None, 12, None, None, None]

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tarmac import catalog
 from tarmac.plans.refresh import warehouse_refresh
 from tarmac.sources.bronze import bronze_path, load_bronze
 from tarmac.sources.feeds import FEEDS
@@ -45,3 +46,11 @@ def test_refresh_twice_gives_identical_tables(spark, odd_dir):
     assert spark.table("fact_flight_operations").count() == dict(((r[0], r[1]), r[2]) for r in first)[
         ("gold", "fact_flight_operations")
     ]
+
+
+def test_a_changed_feed_changes_the_next_result(spark, sf001, tmp_path):
+    for name in ("ops_flights", "pax_passengers", "ops_baggage", "ops_gate_events", "ret_retail_transactions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(60).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = catalog.silver_flights(spark, str(tmp_path)).count()
+    spark.read.parquet(f"{sf001}/ops_flights.parquet").limit(10).write.mode("overwrite").parquet(f"{tmp_path}/ops_flights.parquet")
+    assert catalog.silver_flights(spark, str(tmp_path)).count() <= 10 < before

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.plans.silver import clean_gate_events
 from tarmac.sources.readers import read_feed
 from tarmac.sources.bronze import bronze_path
+from tarmac.sources.feeds import feed
 from tarmac.streaming import gate_events, ingest, retail
 
 
@@ -127,3 +128,20 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, sf001):
     cols = source.columns
     diff = stored.select(*cols).exceptAll(_raw_parts(spark, folder, "ops_flights").select(*cols))
     assert diff.count() == 0
+
+
+def test_one_far_future_event_loses_nothing_and_folders_stream_like_files(spark, tmp_path):
+    """Made-up events in a feed stored as a folder of part files."""
+    columns = feed("ops_gate_events").file_schema.fieldNames()
+
+    def arrive(rows):
+        values = [tuple(r.get(c) for c in columns) for r in rows]
+        spark.createDataFrame(values, feed("ops_gate_events").file_schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw/ops_gate_events.parquet")
+
+    event = {"flight_id": "BL-1", "terminal": "T1", "gate_number": "A1", "event_type": "Boarding Start", "passenger_count": "5"}
+    arrive([event | {"gate_event_id": "T1-R01-1", "event_timestamp": "2099-01-01 00:00:00"}])
+    args = spark, f"{tmp_path}/raw", f"{tmp_path}/out", f"{tmp_path}/ckpt"
+    gate_events.gate_event_stream_windows(*args)
+    arrive([event | {"gate_event_id": f"T1-R01-{i}", "event_timestamp": "2025-01-01 10:05:00"} for i in range(2, 5)])
+    counted = {str(r.window_start): (r.events, r.passengers) for r in gate_events.gate_event_stream_windows(*args).collect()}
+    assert counted == {"2099-01-01 00:00:00": (1, 5), "2025-01-01 10:00:00": (3, 15)}
