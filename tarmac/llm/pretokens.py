@@ -30,10 +30,11 @@ class Memory(dict):
         self._work_out = work_out
 
     def learn(self, keys: Iterable) -> None:
-        unknown = [k for k in set(keys) if k not in self]
+        keys = set(keys)
+        unknown = [k for k in keys if k not in self]
         if len(self) + len(unknown) > REMEMBERED:
             self.clear()
-            unknown = list(set(keys))
+            unknown = list(keys)
         if unknown:
             self.update(zip(unknown, self._work_out(unknown)))
 

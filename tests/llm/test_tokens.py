@@ -66,3 +66,11 @@ def test_bin_completion_improves_on_best_fit():
         assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
         assert all(sum(lengths[i] for i in b) <= 4096 for b in bins)
         assert len(bins) <= len(packing.best_fit(lengths))
+
+
+def test_forgetting_keeps_what_the_slice_needs(monkeypatch):
+    monkeypatch.setattr(pretokens, "REMEMBERED", 3)
+    memory = pretokens.Memory(lambda keys: [k * 2 for k in keys])
+    for some in ([1, 2], [2, 3, 4], [1, 5, 6, 7, 8]):
+        memory.learn(iter(some))
+        assert [memory[k] for k in some] == [k * 2 for k in some]
