@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,21 +34,23 @@ RATE = 0.15
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Word -> (class, log-probability within it), and the log-probability of any other word of a shared class."""
+    """Number, class and log-probability within the class of frequent words; the last also for any other word of a class."""
 
-    words: dict[bytes, tuple[int, float]]
+    words: dict[bytes, int]
+    kinds: np.ndarray
+    inner: np.ndarray
     others: np.ndarray
     classes: np.ndarray
 
     def read(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes and inner log-probabilities of a text's words."""
-        out = [self.words.get(w) or self._other(w) for w in data.tobytes().split()]
-        pairs = np.array(out, np.float64).reshape(-1, 2)
-        return pairs[:, 0].astype(np.int32), pairs[:, 1]
-
-    def _other(self, word: bytes) -> tuple[int, float]:
-        k = CLASSES - SHARED + zlib.crc32(word) % SHARED
-        return k, self.others[k]
+        words = data.tobytes().split()
+        numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        kinds, inner = self.kinds[numbers], self.inner[numbers]
+        rare = np.flatnonzero(numbers < 0)
+        kinds[rare] = [CLASSES - SHARED + zlib.crc32(words[i]) % SHARED for i in rare.tolist()]
+        inner[rare] = self.others[kinds[rare]]
+        return kinds, inner
 
 
 def build_vocabulary(docs: DataFrame, scratch: Scratch) -> Vocabulary:
@@ -70,7 +73,8 @@ def build_vocabulary(docs: DataFrame, scratch: Scratch) -> Vocabulary:
             k = i
         place[r.word.encode()] = k, r.n
     others = np.log(np.maximum(left, 0.5) / np.maximum(kinds, 1) / np.maximum(total, 1))
-    return Vocabulary({w: (k, float(np.log(n / total[k]))) for w, (k, n) in place.items()}, others, np.log((total + 1) / (total + 1).sum()))
+    kind, inner = np.array([k for k, _ in place.values()] + [0], np.int32), np.array([np.log(n / total[k]) for k, n in place.values()] + [0.0])
+    return Vocabulary({w: i for i, w in enumerate(place)}, kind, inner, others, np.log((total + 1) / (total + 1).sum()))
 
 
 class Network:
@@ -89,19 +93,21 @@ class Network:
         size = 2 * SIDE * (CLASSES + 1) * HIDDEN + HIDDEN * CLASSES
         return np.concatenate([np.random.default_rng(5).normal(0, 0.1, size), bias])
 
-    def _forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden layer, and scores with their exponentials."""
         hidden = np.tanh(sum(self.near[s][near[s]] for s in range(2 * SIDE)))
         scores = hidden @ self.out + self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return hidden, scores, np.exp(scores)
 
     def log_probabilities(self, near: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return self._forward(near)[1][np.arange(len(words)), words]
+        _, scores, powers = self._forward(near)
+        return scores[np.arange(len(words)), words] - np.log(powers.sum(axis=1))
 
     def train(self, near: np.ndarray, words: np.ndarray, seen: np.ndarray) -> None:
         """One step down the gradient, scaled by the squares ``seen`` so far."""
-        hidden, logs = self._forward(near)
-        error = np.exp(logs)
+        hidden, _, error = self._forward(near)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(words)), words] -= 1
         error /= len(words)
         back = (error @ self.out.T) * (1 - hidden * hidden)
