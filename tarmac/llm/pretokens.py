@@ -11,7 +11,7 @@ import regex
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct keys that a worker remembers; it forgets all and starts anew beyond that.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 #: Characters of text that are handled at once.
 SLICE_CHARS = 2_000_000
 
