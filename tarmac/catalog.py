@@ -2,7 +2,9 @@
 
 ``raw_dir`` is the folder holding the five raw feeds as Parquet
 (``ops_flights.parquet`` and so on). Silver tables are built once per
-session and folder and shared by all queries. Jobs that store tables write
+session and folder and shared by all queries, until a feed changes. Silver
+tables, gold views and the quality report are also named in the session's
+catalog, so SQL can read them after the query has run. Jobs that store tables write
 them to a new folder under the cluster's shared scratch folder
 (``spark.checkpoint.dir``).
 """
@@ -14,10 +16,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import DEFAULT_AS_OF
-from tarmac.plans import analyses, checks, estimates, gold, identity, profiling, refresh, reports
+from tarmac.plans import analyses, checks, estimates, gold, identity, inspections, profiling, refresh, reports
 from tarmac.plans.warehouse import Warehouse
-from tarmac.session import scratch_dir
+from tarmac.session import materialize, scratch_dir
+from tarmac.sources.bronze import control_totals
 from tarmac.sources.bronze import load_bronze as _load_bronze
+from tarmac.sources.feeds import FEEDS
+from tarmac.sources.readers import read_delivered, feed_path, write_csv
 from tarmac.streaming import gate_events as _gate_streams
 from tarmac.streaming import ingest as _ingest
 from tarmac.streaming import retail as _retail_stream
@@ -26,65 +31,72 @@ from tarmac.streaming import retail as _retail_stream
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.open(spark, raw_dir)
 
+
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Name ``df`` in the session's catalog, replacing what the name stood for."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def silver_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver flights: typed legs with decoded codes, capped counts, delay band and id."""
-    return _wh(spark, raw_dir).silver("ops_flights")
+    return _published(_wh(spark, raw_dir).silver("ops_flights"), "silver_flights")
 
 
 def silver_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver passengers: typed bookings with decoded gender, repaired age, age group, cleaned channel."""
-    return _wh(spark, raw_dir).silver("pax_passengers")
+    return _published(_wh(spark, raw_dir).silver("pax_passengers"), "silver_passengers")
 
 
 def silver_baggage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver baggage: typed bags with month-first check-in and rebuilt scan and load times."""
-    return _wh(spark, raw_dir).silver("ops_baggage")
+    return _published(_wh(spark, raw_dir).silver("ops_baggage"), "silver_baggage")
 
 
 def silver_gate_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver gate events: typed events with normalised type and fixed gate time offsets."""
-    return _wh(spark, raw_dir).silver("ops_gate_events")
+    return _published(_wh(spark, raw_dir).silver("ops_gate_events"), "silver_gate_events")
 
 
 def silver_retail(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver retail: sales of known passports and flights with amounts, bands and points."""
-    return _wh(spark, raw_dir).silver("ret_retail_transactions")
+    return _published(_wh(spark, raw_dir).silver("ret_retail_transactions"), "silver_retail")
 
 
 def dim_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Flight dimension: every silver flight with key, route name, recalculated load factor."""
     wh = _wh(spark, raw_dir)
-    return gold.dim_flights(wh.flights)
+    return _published(gold.dim_flights(wh.flights), "dim_flights")
 
 
 def dim_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Passenger dimension: every silver booking with key, full name, segment."""
     wh = _wh(spark, raw_dir)
-    return gold.dim_passengers(wh.passengers)
+    return _published(gold.dim_passengers(wh.passengers), "dim_passengers")
 
 
 def fact_flight_operations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-flight operations facts: delays, counts, bag weight and issues, ranks."""
     wh = _wh(spark, raw_dir)
-    return gold.fact_flight_operations(wh.flights, wh.passengers, wh.baggage)
+    return _published(gold.fact_flight_operations(wh.flights, wh.passengers, wh.baggage), "fact_flight_operations")
 
 
 def fact_passenger_journey(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-booking journey facts: boarding time and status, gate event, trip order, satisfaction."""
     wh = _wh(spark, raw_dir)
-    return gold.fact_passenger_journey(wh.passengers, wh.flights, wh.gate_events)
+    return _published(gold.fact_passenger_journey(wh.passengers, wh.flights, wh.gate_events), "fact_passenger_journey")
 
 
 def fact_baggage_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-bag handling facts: minutes, issue category, weight rank, flight mean weight."""
     wh = _wh(spark, raw_dir)
-    return gold.fact_baggage_performance(wh.baggage, wh.flights, wh.passengers)
+    return _published(gold.fact_baggage_performance(wh.baggage, wh.flights, wh.passengers), "fact_baggage_performance")
 
 
 def fact_retail_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-sale retail facts: buyer and flight attributes, totals, rank, purchase order."""
     wh = _wh(spark, raw_dir)
-    return gold.fact_retail_sales(wh.retail, wh.passengers, wh.flights)
+    return _published(gold.fact_retail_sales(wh.retail, wh.passengers, wh.flights), "fact_retail_sales")
 
 
 def duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -144,7 +156,7 @@ def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def silver_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Violation count of each of the 40 checks, 0 when none."""
-    return checks.silver_quality_report(_wh(spark, raw_dir))
+    return _published(materialize(checks.silver_quality_report(_wh(spark, raw_dir)), "quality"), "silver_quality_report")
 
 
 def airline_delay_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -379,7 +391,8 @@ def delay_percentiles_by_airline(spark: SparkSession, raw_dir: str) -> DataFrame
 
 def traveler_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cluster id (smallest booking id) and cluster size for every booking."""
-    return identity.traveler_identity_clusters(_wh(spark, raw_dir))
+    clusters = materialize(identity.traveler_identity_clusters(_wh(spark, raw_dir)), "travellers")
+    return _published(clusters, "traveler_identity_clusters")
 
 
 def silver_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -427,3 +440,47 @@ def retail_stream_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _retail_stream.retail_stream_revenue(
         spark, raw_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint")
     )
+
+
+def load_bronze_csv(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Export the feeds as CSV, load those files into bronze tables, and report control totals per column."""
+    exports, bronze = scratch_dir(spark, "csv"), scratch_dir(spark, "bronze-csv")
+    for f in FEEDS.values():
+        write_csv(read_delivered(spark, feed_path(raw_dir, f), f), feed_path(exports, f, "csv"))
+    _load_bronze(spark, exports, bronze, as_of, "csv")
+    return control_totals(spark, bronze)
+
+
+def raw_feed_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated keys and impossible dates, times and counts in the raw feeds, with row counts."""
+    return inspections.raw_feed_violations(_wh(spark, raw_dir))
+
+
+def quarantine_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw rows that the silver builds drop, each with its table and reason."""
+    return inspections.quarantine_rows(_wh(spark, raw_dir))
+
+
+def child_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Child bookings with stated and repaired ages."""
+    return inspections.child_passengers(_wh(spark, raw_dir))
+
+
+def delayed_flight_details(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delayed flights with the source's delay category beside the recomputed one."""
+    return inspections.delayed_flight_details(_wh(spark, raw_dir))
+
+
+def gate_turnaround_by_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean minutes between consecutive departures per gate."""
+    return analyses.gate_turnaround_by_gate(_wh(spark, raw_dir))
+
+
+def gate_event_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each flight's gate events in time order, with the previous event's time."""
+    return analyses.gate_event_timeline(_wh(spark, raw_dir))
+
+
+def unaccompanied_bags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bags loaded on a flight that their owner did not board."""
+    return analyses.unaccompanied_bags(_wh(spark, raw_dir))

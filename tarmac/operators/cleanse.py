@@ -1,19 +1,13 @@
-"""Table-level cleaning operators: each takes and returns a DataFrame.
-
-They are narrow transformations (no shuffle) except :func:`keep_referenced`,
-which is a semi join per reference. The silver builds apply the same rules
-column by column inside one projection.
-"""
+"""Table-level cleaning operators: each takes and returns a DataFrame."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import as_of_literal, blank_to_null, clean_text, completed_years, first_match, is_blank
-from tarmac.functions.bands import null_safe_least
+from tarmac.functions import fold, is_blank
 
 
 def require_key(df: DataFrame, key: str) -> DataFrame:
@@ -21,132 +15,10 @@ def require_key(df: DataFrame, key: str) -> DataFrame:
     return df.where(~is_blank(key))
 
 
-def normalize_text(
-    df: DataFrame, trim: Sequence[str] = (), upper: Sequence[str] = (), blank_as_null: Sequence[str] = ()
-) -> DataFrame:
-    """Trim text columns, upper-case code columns, and turn blank values into NULL."""
-    changes: dict[str, Column] = {}
-    for c in list(trim) + list(upper) + list(blank_as_null):
-        v = clean_text(c)
-        if c in upper:
-            v = F.upper(v)
-        if c in blank_as_null:
-            v = blank_to_null(v)
-        changes[c] = v
-    return df.withColumns(changes)
-
-
-def decode_values(df: DataFrame, col: str, mapping: Mapping[str, str], fallback: Column | None = None) -> DataFrame:
-    """Map codes to labels on the upper-cased trimmed value; others take ``fallback`` (default: trimmed value)."""
-    text = clean_text(col)
-    key = F.upper(text)
-    rules = [(key == F.lit(code), label) for code, label in mapping.items()]
-    return df.withColumn(col, first_match(rules, text if fallback is None else fallback))
-
-
-def cap_values(df: DataFrame, col: str, bound: Column | float) -> DataFrame:
-    """Cap ``col`` at ``bound``; NULL when either side is NULL."""
-    b = bound if isinstance(bound, Column) else F.lit(bound)
-    return df.withColumn(col, null_safe_least(F.col(col), b).cast(df.schema[col].dataType))
-
-
-def replace_invalid(df: DataFrame, col: str, invalid: Column, replacement: object) -> DataFrame:
-    """Replace values where ``invalid`` holds with ``replacement``."""
-    r = replacement if isinstance(replacement, Column) else F.lit(replacement)
-    return df.withColumn(col, F.when(invalid, r).otherwise(F.col(col)))
-
-
-def classify(df: DataFrame, out: str, rules: Sequence[tuple[Column, object]], default: object) -> DataFrame:
-    """Add ``out``: the label of the first rule that holds, else ``default`` (NULL input takes the default)."""
-    return df.withColumn(out, first_match(rules, default))
-
-
-def repair_age(df: DataFrame, age: str, birth_date: str, as_of: str) -> DataFrame:
-    """Replace a negative age, or one that disagrees with completed years since birth, by those years."""
-    years = completed_years(F.col(birth_date), as_of_literal(as_of))
-    src = F.col(age)
-    fixed = F.when(src < 0, years).when(src.isNotNull() & years.isNotNull() & (src != years), years).otherwise(src)
-    return df.withColumn(age, fixed.cast("int"))
-
-
-def anchor_timeline(df: DataFrame, anchor: str, offsets: Mapping[str, int]) -> DataFrame:
-    """Set each column in ``offsets`` to ``anchor`` plus that many minutes (NULL anchor gives NULL)."""
-    return df.withColumns({c: F.timestamp_add("MINUTE", F.lit(m), F.col(anchor)) for c, m in offsets.items()})
-
-
 def keep_referenced(df: DataFrame, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Keep rows whose every (column, parent, parent column) reference finds an equal parent key."""
+    """Keep rows whose every (column, parent, parent column) reference finds a parent key equal in any case."""
     out = df
     for col, parent, parent_col in references:
-        keys = parent.select(F.col(parent_col).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-        out = out.join(keys, out[col] == keys["__ref"], "left_semi")
+        keys = parent.select(fold(parent_col).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
+        out = out.join(keys, fold(out[col]) == keys["__ref"], "left_semi")
     return out
-
-
-def award_points(df: DataFrame, amount: str, tiers: Sequence[tuple[float, int]], out: str = "points") -> DataFrame:
-    """Tiered points: for the first tier (minimum, divisor) the amount reaches, floor(amount / divisor); else 0."""
-    a = F.col(amount)
-    rules = [(a >= lo, F.floor(a / div)) for lo, div in tiers]
-    return df.withColumn(out, first_match(rules, F.lit(0)).cast("int"))
-
-
-def conform_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Parse text columns to types; malformed or overflowing values become NULL.
-
-    Type names: ``int``, ``decimal(p,s)``, ``timestamp`` (yyyy-MM-dd HH:mm:ss),
-    ``date`` (yyyy-MM-dd), ``month_first_timestamp`` (M/d/yy H:m) and ``flag``
-    (1 only for the text TRUE in any case, else 0).
-    """
-    from tarmac.functions import (
-        parse_date, parse_decimal, parse_flag, parse_int, parse_month_first_timestamp, parse_timestamp,
-    )
-
-    def parsed(col: str, kind: str) -> Column:
-        if kind == "int":
-            return parse_int(col)
-        if kind.startswith("decimal("):
-            p, s = (int(x) for x in kind[len("decimal("):-1].split(","))
-            return parse_decimal(col, p, s)
-        if kind == "timestamp":
-            return parse_timestamp(col)
-        if kind == "date":
-            return parse_date(col)
-        if kind == "month_first_timestamp":
-            return parse_month_first_timestamp(col)
-        if kind == "flag":
-            return parse_flag(col)
-        raise ValueError(f"unknown type {kind!r} for {col}")
-
-    return df.withColumns({c: parsed(c, k) for c, k in types.items()})
-
-
-def impute_timeline(
-    df: DataFrame, key: str, anchor: str, steps: Mapping[str, Sequence[tuple[str, int, int]]], as_of: str,
-    seed: int,
-) -> DataFrame:
-    """Rebuild times from an anchor with repeatable bounded offsets.
-
-    A NULL anchor becomes ``as_of``. Each output column in ``steps`` is the
-    anchor plus the sum of its draws, each draw (name, low, high) a whole
-    number of minutes in [low, high] picked by a hash of (seed, key, name).
-    """
-    from tarmac.plans.silver import handling_draw
-
-    start = F.coalesce(F.col(anchor), as_of_literal(as_of))
-    out = df.withColumn(anchor, start)
-    changes = {}
-    for col, draws in steps.items():
-        minutes = None
-        for name, lo, hi in draws:
-            d = handling_draw(seed, F.col(key), name, (lo, hi))
-            minutes = d if minutes is None else minutes + d
-        changes[col] = F.timestamp_add("MINUTE", minutes, F.col(anchor))
-    return out.withColumns(changes)
-
-
-def reconcile_amounts(df: DataFrame, unit_price: str, total: str) -> DataFrame:
-    """Cap the unit price at the total and derive quantity and the recomputed amount (text inputs)."""
-    from tarmac.plans.silver import retail_amounts
-
-    amounts = retail_amounts(unit_price, total)
-    return df.withColumns(amounts)

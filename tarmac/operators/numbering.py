@@ -4,15 +4,15 @@ A window ``row_number()`` with no partition runs in one task, and one
 partitioned by a hot key sorts that key's rows in one task. These operators
 instead range-partition on the full ordering (so a hot group, or a block of
 identical rows, is split across tasks), store the sorted rows once, and add
-per-partition offsets. Only offsets whose count is bounded by the number of
-partitions are broadcast.
+per-partition offsets, whose count is bounded by the number of partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.grouping import join_null_safe
@@ -21,23 +21,17 @@ from tarmac.session import materialize
 _PID = "__nr_pid"
 _POS = "__nr_pos"
 _TIE = "__nr_tie"
+_ALL = "__nr_all"
+_FIRST = "__nr_first"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-# Groups with more rows than this may be numbered by the splitting path.
-HOT_GROUP_MIN_ROWS = 200_000
-# At most this many of the largest groups take the splitting path; any other
-# group is smaller than all of them, so below 1/HOT_GROUP_LIMIT of the rows.
-HOT_GROUP_LIMIT = 1000
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
     groups: Sequence[str] = (),
     name: str = "row_no",
     stage_name: str = "numbering",
-    hot_min_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..k within each group (1..n overall without groups).
 
@@ -46,37 +40,13 @@ def number_rows(
     Group columns compare exactly, NULL forming one group; fold them first
     for case-insensitive groups.
 
-    With groups, a count per group (combined map-side) finds the hot groups:
-    the largest ones above ``hot_min_rows`` (default ``HOT_GROUP_MIN_ROWS``),
-    at most ``HOT_GROUP_LIMIT``.
-    Their rows are numbered by splitting each group over range partitions;
-    all other rows by a plain window, where no group can hold more than a
-    small share of the rows.
+    All rows are numbered in (groups, order) sequence first. A row's number
+    within its group is then its distance from the group's first row, so
+    groups of any size take the same path.
     """
     if not groups:
-        return _number_by_ranges(df, order, (), name, stage_name)
-    hot = _hot_groups(df, groups, hot_min_rows)
-    if not hot:
-        return _number_by_window(df, order, groups, name)
-    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*groups).schema))
-    cold_rows = join_null_safe(df, hot_keys, list(groups), "left_anti")
-    hot_rows = join_null_safe(df, hot_keys, list(groups), "left_semi")
-    cold = _number_by_window(cold_rows, order, groups, name)
-    split = _number_by_ranges(hot_rows, order, groups, name, stage_name)
-    return cold.unionByName(split)
-
-
-def _hot_groups(df: DataFrame, groups: Sequence[str], hot_min_rows: int | None) -> list:
-    if hot_min_rows is None:
-        hot_min_rows = HOT_GROUP_MIN_ROWS
-    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__nr_rows"))
-    return (
-        counts.where(F.col("__nr_rows") > hot_min_rows)
-        .orderBy(F.col("__nr_rows").desc())
-        .limit(HOT_GROUP_LIMIT)
-        .select(*groups)
-        .collect()
-    )
+        return _number_overall(df, order, name, stage_name)
+    return _number_in_groups(_number_overall(df, _group_order(groups, order), _ALL, stage_name), groups, name).drop(_ALL)
 
 
 def number_with_previous(
@@ -86,86 +56,53 @@ def number_with_previous(
     keep: Sequence[str],
     name: str = "row_no",
     stage_name: str = "numbering",
-    hot_min_rows: int | None = None,
 ) -> DataFrame:
     """Number rows within groups and attach the previous row's ``keep`` columns as ``prev_<column>``.
 
-    Ordinary groups get both from one window (``row_number`` and ``lag``).
-    The largest groups are numbered by range splitting, and their previous
-    rows found by an equi-join on (group, number - 1), whose keys are unique.
+    The previous row is the one with the next lower overall number, if it is
+    of the same group; those numbers are unique, so the join has no hot key.
     ``order`` must be a total order within each group.
     """
-    hot = _hot_groups(df, groups, hot_min_rows)
-    w = Window.partitionBy(*groups).orderBy(*order)
-
-    def by_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {name: F.row_number().over(w), **{f"prev_{k}": F.lag(k).over(w) for k in keep}}
-        )
-
-    if not hot:
-        return by_window(df)
-    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, df.select(*groups).schema))
-    cold = by_window(join_null_safe(df, hot_keys, list(groups), "left_anti"))
-    split = _number_by_ranges(join_null_safe(df, hot_keys, list(groups), "left_semi"), order, groups, name, stage_name)
-    prev = split.select(
-        *[F.col(g).alias(f"__pv_{g}") for g in groups], (F.col(name) + 1).alias("__pv_n"),
+    rows = _number_overall(df, _group_order(groups, order), _ALL, stage_name)
+    before = rows.select(
+        (F.col(_ALL) + 1).alias("__pv_all"), *[F.col(g).alias(f"__pv_{i}") for i, g in enumerate(groups)],
         *[F.col(k).alias(f"prev_{k}") for k in keep],
     )
-    cond = F.col(name) == prev["__pv_n"]
-    for g in groups:
-        cond = cond & split[g].eqNullSafe(prev[f"__pv_{g}"])
-    linked = split.join(prev, cond, "left").drop(*[f"__pv_{g}" for g in groups], "__pv_n")
-    return cold.unionByName(linked)
+    same = rows[_ALL] == before["__pv_all"]
+    for i, g in enumerate(groups):
+        same = same & rows[g].eqNullSafe(before[f"__pv_{i}"])
+    linked = rows.join(before, same, "left").drop("__pv_all", *[f"__pv_{i}" for i in range(len(groups))])
+    return _number_in_groups(linked, groups, name, rows).drop(_ALL)
 
 
-def _number_by_window(df: DataFrame, order: Sequence[Column], groups: Sequence[str], name: str) -> DataFrame:
-    w = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+def _group_order(groups: Sequence[str], order: Sequence[Column]) -> list[Column]:
+    return [F.col(g).asc_nulls_first() for g in groups] + list(order)
 
 
-def _number_by_ranges(
-    df: DataFrame, order: Sequence[Column], groups: Sequence[str], name: str, stage_name: str
-) -> DataFrame:
-    """Range-partition on (groups, order), store once, and offset each partition's numbers."""
-    spark = df.sparkSession
-    sort_spec = [F.col(g).asc_nulls_first() for g in groups] + list(order) + [F.col(_TIE).asc()]
-    staged = (
+def _number_in_groups(df: DataFrame, groups: Sequence[str], name: str, numbered: DataFrame | None = None) -> DataFrame:
+    """Turn overall numbers into numbers within groups; ``numbered`` holds the same rows where ``df`` is costlier to read."""
+    first = (df if numbered is None else numbered).groupBy(*groups).agg(F.min(_ALL).alias(_FIRST))
+    out = join_null_safe(df, first, groups, "left")
+    return out.withColumn(name, (F.col(_ALL) - F.col(_FIRST) + 1).cast("int")).drop(_FIRST)
+
+
+def _number_overall(df: DataFrame, order: Sequence[Column], name: str, stage_name: str) -> DataFrame:
+    """Range-partition on the ordering, store once, and offset each partition's row positions."""
+    sort_spec = list(order) + [F.col(_TIE).asc()]
+    staged = materialize(
         df.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(*sort_spec)
         .sortWithinPartitions(*sort_spec)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
+        .withColumn(_POS, F.monotonically_increasing_id()),
+        stage_name,
     )
-    staged = materialize(staged, stage_name)
+    # One count per partition. The offsets travel as a single text constant, however many partitions there are.
+    counts = dict(staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
+    sizes = [counts.get(pid, 0) for pid in range(max(counts, default=0) + 1)]
+    offsets = F.split(F.lit(",".join(map(str, accumulate(sizes, initial=0)))), ",").cast("array<bigint>")
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("bigint"), _LOCAL_BITS)
-
-    if not groups:
-        # One count per partition: bounded by the partition count, so the
-        # offsets are fixed once here and applied as a literal lookup.
-        counts = dict(staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
-        offsets, running = [], 0
-        for pid in range(max(counts, default=-1) + 1):
-            offsets.append(running)
-            running += counts.get(pid, 0)
-        offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"),
-                              F.col(_PID) + 1)
-        out = staged.withColumn(name, offset + local + 1)
-        return out.drop(_PID, _POS, _TIE)
-
-    # Number within (partition, group) pieces; a piece never exceeds one partition.
-    piece = Window.partitionBy(_PID, *groups).orderBy(_POS)
-    numbered = staged.withColumn("__nr_local", F.row_number().over(piece))
-    # Rows of a group that continue from earlier partitions need an offset. Since
-    # rows are sorted by group, each partition boundary is crossed by at most one
-    # group, so non-zero offsets number fewer than the partitions.
-    counts = staged.groupBy(_PID, *groups).agg(F.count(F.lit(1)).alias("__nr_n"))
-    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, *groups, F.sum("__nr_n").over(before).alias("__nr_off")).where(F.col("__nr_off") > 0)
-    offsets = spark.createDataFrame(offsets.collect(), offsets.schema)
-    out = join_null_safe(numbered, F.broadcast(offsets), [_PID, *groups], "left")
-    out = out.withColumn(name, (F.coalesce(F.col("__nr_off"), F.lit(0)) + F.col("__nr_local")).cast("int"))
-    return out.drop(_PID, _POS, _TIE, "__nr_off", "__nr_local")
+    return staged.withColumn(name, F.element_at(offsets, F.col(_PID) + 1) + local + 1).drop(_PID, _POS, _TIE)
 
 
 def dense_rank_within(

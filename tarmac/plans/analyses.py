@@ -4,7 +4,7 @@ Where two tables with repeated keys meet, each side is aggregated per key
 before the join, so a busy flight or a shared key never multiplies rows.
 Sequences within a group (an aircraft's legs, a traveller's bookings) are
 numbered without sorting a whole group in one task and then paired with the
-previous element by an equi-join on (group, number - 1).
+previous element by an equi-join on the number.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import completed_hours, completed_minutes, fold
+from tarmac.functions import completed_hours, completed_minutes, fold, is_blank
 from tarmac.functions.timecalc import epoch_seconds
 from tarmac.operators.grouping import fold_group_by, join_null_safe
 from tarmac.operators.numbering import number_with_previous
@@ -42,7 +42,7 @@ def airline_scorecard(wh: Warehouse) -> DataFrame:
         .groupBy(fold(c("flight_id")).alias("__flight"))
         .agg(
             F.count(F.lit(1)).alias("__bags"),
-            F.count_if((c("baggage_status") == "Lost") | (c("damaged_baggage_flag") == 1)).alias("__bad"),
+            F.count_if((fold(c("baggage_status")) == "LOST") | (c("damaged_baggage_flag") == 1)).alias("__bad"),
         )
     )
     per_airline = (
@@ -73,7 +73,7 @@ def passenger_summary(wh: Warehouse) -> DataFrame:
     bags = (
         wh.baggage.where(c("passenger_id").isNotNull())
         .groupBy(fold(c("passenger_id")).alias("__pid"))
-        .agg(F.count(F.lit(1)).alias("bags"), F.count_if(c("baggage_status") == "Lost").alias("lost_bags"))
+        .agg(F.count(F.lit(1)).alias("bags"), F.count_if(fold(c("baggage_status")) == "LOST").alias("lost_bags"))
     )
     passports = (
         pax.where(c("passenger_passport_number").isNotNull())
@@ -165,36 +165,39 @@ def route_performance(wh: Warehouse) -> DataFrame:
 GATE_BUCKET_SECONDS = 3600
 
 
-def gate_overlaps(wh: Warehouse, bucket_seconds: int = GATE_BUCKET_SECONDS) -> DataFrame:
+#: Bits of the narrowest time bucket: 4,096 seconds, about the usual time at a gate.
+NARROWEST = 12
+
+
+def gate_overlaps(wh: Warehouse) -> DataFrame:
     """Pairs of flights whose [boarding start, actual departure] spans overlap at the same gate.
 
     Of two overlapping spans, the one starting later (or, on equal starts,
-    the larger id) starts inside the other. So each span is listed in the
-    hour buckets it covers, the other side only in the bucket of its start,
-    and pairs are joined on (terminal, gate, bucket): flights are compared
-    only with flights starting at the same gate in the same hour, and every
-    pair is found exactly once.
+    the larger id) starts inside the other. Each span is listed in buckets of
+    a power-of-two width above its own length, so it covers one or two of
+    them however long it is. The other side is looked up by its start, once
+    per width that occurs, and every pair is found exactly once.
     """
     f = wh.flights.where(
-        c("terminal").isNotNull() & c("gate_number").isNotNull() & c("boarding_start_time").isNotNull()
-        & c("actual_departure_time").isNotNull() & (c("boarding_start_time") <= c("actual_departure_time"))
+        c("terminal").isNotNull() & c("gate_number").isNotNull() & (c("boarding_start_time") <= c("actual_departure_time"))
     ).select(
         "id", "terminal", "gate_number",
         fold(c("terminal")).alias("__t"), fold(c("gate_number")).alias("__g"),
         c("boarding_start_time").alias("__start"), c("actual_departure_time").alias("__end"),
-    )
-    start_bucket = F.floor(epoch_seconds(c("__start")) / bucket_seconds)
-    end_bucket = F.floor(epoch_seconds(c("__end")) / bucket_seconds)
-    covering = f.withColumn("__bucket", F.explode(F.sequence(start_bucket, end_bucket)))
-    starting = f.withColumn("__bucket", start_bucket)
-    a = covering.select(*[c(x).alias(f"a{x}") for x in ("id", "terminal", "gate_number", "__t", "__g", "__start", "__end", "__bucket")])
-    b = starting.select(*[c(x).alias(f"b{x}") for x in ("id", "__t", "__g", "__start", "__end", "__bucket")])
+        epoch_seconds(c("boarding_start_time")).alias("__from"), epoch_seconds(c("actual_departure_time")).alias("__to"),
+    ).withColumn("__bits", F.greatest(F.lit(NARROWEST), F.length(F.bin(c("__to") - c("__from")))))
+    # At most one row per bit of a time span.
+    widths = sorted(r[0] for r in f.select("__bits").distinct().collect()) or [NARROWEST]
+    covering = f.withColumn("__bucket", F.explode(F.expr("sequence(shiftright(__from, __bits), shiftright(__to, __bits))")))
+    starting = f.drop("__bits").withColumn("__bits", F.explode(F.array(*map(F.lit, widths)))).withColumn(
+        "__bucket", F.expr("shiftright(__from, __bits)")
+    )
+    a = covering.select(*[c(x).alias(f"a{x}") for x in ("id", "terminal", "gate_number", "__t", "__g", "__start", "__end", "__bits", "__bucket")])
+    b = starting.select(*[c(x).alias(f"b{x}") for x in ("id", "__t", "__g", "__start", "__end", "__bits", "__bucket")])
     a_first = (c("a__start") < c("b__start")) | ((c("a__start") == c("b__start")) & (c("aid") < c("bid")))
-    cond = (
-        (c("a__t") == c("b__t")) & (c("a__g") == c("b__g")) & (c("a__bucket") == c("b__bucket"))
-        & a_first & (c("b__start") <= c("a__end"))
-    )
-    pairs = a.join(b, cond)
+    same_place = (c("a__t") == c("b__t")) & (c("a__g") == c("b__g"))
+    same_bucket = (c("a__bits") == c("b__bits")) & (c("a__bucket") == c("b__bucket"))
+    pairs = a.join(b, same_place & same_bucket & a_first & (c("b__start") <= c("a__end")))
     return pairs.select(
         F.least(c("aid"), c("bid")).alias("first_id"), F.greatest(c("aid"), c("bid")).alias("second_id"),
         c("aterminal").alias("terminal"), c("agate_number").alias("gate_number"),
@@ -202,6 +205,58 @@ def gate_overlaps(wh: Warehouse, bucket_seconds: int = GATE_BUCKET_SECONDS) -> D
     )
 
 
+def gate_turnaround_by_gate(wh: Warehouse) -> DataFrame:
+    """Departures and mean minutes between consecutive departures per gate.
+
+    The gaps of a gate add up to the time from its first to its last
+    departure, so no sort is needed. One departure gives no mean.
+    """
+    departed = wh.flights.where(c("actual_departure_time").isNotNull() & ~is_blank("terminal") & ~is_blank("gate_number"))
+    at = epoch_seconds(c("actual_departure_time"))
+    gates = fold_group_by(
+        departed, ["terminal", "gate_number"],
+        [F.count(F.lit(1)).alias("departures"), (F.max(at) - F.min(at)).alias("__seconds")],
+    )
+    gaps = F.when(c("departures") > 1, c("departures") - 1)
+    return gates.select("terminal", "gate_number", "departures", (c("__seconds") / 60 / gaps).cast("double").alias("avg_gap_minutes"))
+
+
+def gate_event_timeline(wh: Warehouse) -> DataFrame:
+    """Each flight's gate events in time order, with the previous event's time and whether the gate changed."""
+    events = wh.gate_events.where(~is_blank("flight_id") & c("event_timestamp").isNotNull()).select(
+        "id", "gate_event_id", "flight_id", "event_type", "event_timestamp", "terminal", "gate_number",
+        fold("flight_id").alias("__flight"),
+    )
+    out = _with_previous(
+        events, "__flight", [c("event_timestamp").asc(), c("id").asc()], ["event_timestamp", "terminal", "gate_number"], "gate-timeline"
+    )
+    changed = ~c("prev_terminal").eqNullSafe(c("terminal")) | ~c("prev_gate_number").eqNullSafe(c("gate_number"))
+    return out.select(
+        "id", "gate_event_id", "flight_id", "event_type", "event_timestamp", c("__seq").alias("event_seq"),
+        c("prev_event_timestamp").alias("previous_event_timestamp"),
+        completed_minutes(c("prev_event_timestamp"), c("event_timestamp")).alias("minutes_since_previous"),
+        F.when(c("prev_event_timestamp").isNotNull(), changed.cast("int")).alias("gate_changed"),
+    )
+
+
+def unaccompanied_bags(wh: Warehouse) -> DataFrame:
+    """Loaded bags whose owner did not board the bag's flight, with the reason.
+
+    The owner's bookings on the flight are reduced to one row per traveller
+    and flight first, so a bag appears once however many there are.
+    """
+    status = gold.boarding_status(c("no_show_flag"), c("boarding_time"))
+    bookings = wh.passengers.groupBy(fold("passenger_id").alias("__owner"), fold("flight_number").alias("__flight")).agg(
+        F.max(status == "Boarded").alias("__boarded"), F.max(status == "No Show").alias("__no_show")
+    )
+    bags = wh.baggage.where(fold("baggage_status") == "LOADED")
+    owned = (fold("passenger_id") == c("__owner")) & (fold("flight_id") == c("__flight"))
+    reason = F.when(c("__boarded").isNull(), "No Booking").when(c("__no_show"), "No Show").otherwise("Not Boarded")
+    return bags.join(bookings, owned, "left").where(~F.coalesce("__boarded", F.lit(False))).select(
+        "id", "baggage_tag_number", "flight_id", "passenger_id", "baggage_location", reason.alias("reason")
+    )
+
+
 def _with_previous(df: DataFrame, group: str, order: list[Column], keep: list[str], stage: str) -> DataFrame:
     """Number rows within ``group`` by ``order`` and attach the previous row's ``keep`` columns as prev_*."""
     return number_with_previous(df, order, [group], keep, "__seq", stage)

@@ -24,7 +24,7 @@ WITH card AS (
   FROM dim_flights f JOIN silver_baggage b ON upper(b.flight_id) = upper(f.flight_id)
 ), bag_stats AS (
   SELECT a, count(*) AS bags,
-    count(*) FILTER (WHERE baggage_status = 'Lost' OR damaged_baggage_flag = 1) AS bad
+    count(*) FILTER (WHERE upper(baggage_status) = 'LOST' OR damaged_baggage_flag = 1) AS bad
   FROM airline_bags GROUP BY a
 )
 SELECT c.airline_name, c.flights, c.delay_rate, c.avg_load_factor, c.ticket_revenue,
@@ -39,7 +39,7 @@ WITH base AS (
     CAST(count(DISTINCT flight_number) AS BIGINT) AS distinct_flights
   FROM silver_passengers GROUP BY upper(passenger_id)
 ), bags AS (
-  SELECT upper(passenger_id) AS k, count(*) AS bags, count(*) FILTER (WHERE baggage_status = 'Lost') AS lost
+  SELECT upper(passenger_id) AS k, count(*) AS bags, count(*) FILTER (WHERE upper(baggage_status) = 'LOST') AS lost
   FROM silver_baggage WHERE passenger_id IS NOT NULL GROUP BY upper(passenger_id)
 ), sales AS (
   SELECT DISTINCT upper(p.passenger_id) AS k, r.id, r.total_amount

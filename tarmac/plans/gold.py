@@ -6,7 +6,9 @@ removed, so a fact row appears once per matching combination, and the
 per-group figures (counts, sums, means, ranks) are taken over those output
 rows.
 
-Per-group figures are computed as aggregates joined back to the rows, and
+Figures and numbers per passenger, flight, passport or airline group on the
+folded key too, so two spellings of one id share a sequence. Per-group
+figures are computed as aggregates joined back to the rows, and
 per-group numbering uses :func:`tarmac.operators.numbering.number_rows`, so
 no window sorts a whole hot group inside one task. The joined rows of each
 fact are stored once before those steps, since each step reads them again.
@@ -104,8 +106,8 @@ FLIGHT_FACT_ATTRIBUTES = (
     "booked_passengers", "seat_capacity", "load_factor_percentage", "flight_distance_km",
     "flight_duration_minutes", "ticket_revenue", "baggage_load_tons",
 )
-# Bag statuses counted as handling issues in the flight fact.
-FLIGHT_ISSUE_STATUSES = ("Lost", "Damaged")
+# Bag statuses, in any case, counted as handling issues in the flight fact.
+FLIGHT_ISSUE_STATUSES = ("LOST", "DAMAGED")
 
 
 def fact_flight_operations(flights: DataFrame, passengers: DataFrame, baggage: DataFrame) -> DataFrame:
@@ -126,15 +128,15 @@ def fact_flight_operations(flights: DataFrame, passengers: DataFrame, baggage: D
     pax = (
         passengers.where(F.col("flight_number").isNotNull())
         .groupBy(fold(F.col("flight_number")).alias(k))
-        .agg(F.count(F.lit(1)).alias("__p_rows"), F.countDistinct("passenger_id").alias("__p_distinct"))
+        .agg(F.count(F.lit(1)).alias("__p_rows"), F.countDistinct(fold("passenger_id")).alias("__p_distinct"))
     )
     bags = (
         baggage.where(F.col("flight_id").isNotNull())
         .groupBy(fold(F.col("flight_id")).alias(k))
         .agg(
-            F.countDistinct("baggage_tag_number").alias("__b_distinct"),
+            F.countDistinct(fold("baggage_tag_number")).alias("__b_distinct"),
             F.avg("baggage_weight_kg").alias("__b_avg"),
-            F.count_if(F.col("baggage_status").isin(*FLIGHT_ISSUE_STATUSES)).alias("__b_issues"),
+            F.count_if(fold("baggage_status").isin(*FLIGHT_ISSUE_STATUSES)).alias("__b_issues"),
         )
     )
     joined = grouped.join(keys, k, "left").join(pax, k, "left").join(bags, k, "left")
@@ -149,10 +151,11 @@ def fact_flight_operations(flights: DataFrame, passengers: DataFrame, baggage: D
             * F.greatest(F.coalesce(F.col("__p_rows"), F.lit(0)), F.lit(1))
             * F.coalesce(F.col("__b_issues"), F.lit(0))
         ).cast("bigint").alias("baggage_issue_count"),
+        fold("airline_name").alias("__airline"),
     )
     # Stored once: both ranks read the grouped rows twice (distinct values, then the join back).
     out = materialize(out, "flight-fact")
-    out = dense_rank_within(out, "ticket_revenue", True, ["airline_name"], "airline_revenue_rank")
+    out = dense_rank_within(out, "ticket_revenue", True, ["__airline"], "airline_revenue_rank")
     out = dense_rank_within(out, "departure_delay_minutes", True, [], "overall_delay_rank")
     return out.select(
         "flight_key", "flight_id", "airline_name", "origin_airport", "destination_airport", "route_type",
@@ -208,15 +211,15 @@ def fact_passenger_journey(passengers: DataFrame, flights: DataFrame, gate_event
         F.col("__ge_terminal").alias("terminal"),
         "gate_passenger_count",
         boarding_status(F.col("no_show_flag"), F.col("boarding_time")).alias("boarding_status"),
-        "boarding_time", "satisfaction_score",
+        "boarding_time", "satisfaction_score", "__pid_fold",
     )
     # Stored once: numbering and the group figures each read the joined rows.
     rows = materialize(rows, "journey-fact")
     rows = number_rows(
-        rows, [F.col("boarding_time").desc_nulls_last(), *_ties(rows, JOURNEY_TIE_COLUMNS)], ["passenger_id"],
+        rows, [F.col("boarding_time").desc_nulls_last(), *_ties(rows, JOURNEY_TIE_COLUMNS)], ["__pid_fold"],
         "passenger_trip_number", "trip-number",
     )
-    rows = attach_group_aggregates(rows, ["passenger_id"], [F.count(F.lit(1)).alias("total_flights_taken")])
+    rows = attach_group_aggregates(rows, ["__pid_fold"], [F.count(F.lit(1)).alias("total_flights_taken")])
     rows = attach_group_aggregates(
         rows, ["nationality"],
         [F.round(F.avg("satisfaction_score"), 2).cast("decimal(6,2)").alias("avg_nationality_satisfaction_score")],
@@ -261,14 +264,15 @@ def fact_baggage_performance(baggage: DataFrame, flights: DataFrame, passengers:
         baggage_issue_category(
             F.col("baggage_status"), F.col("damaged_baggage_flag"), F.col("baggage_delay_minutes")
         ).alias("baggage_issue_category"),
+        "__flight_fold",
     )
     rows = materialize(rows, "bag-fact")
     rows = number_rows(
-        rows, [F.col("baggage_weight_kg").desc_nulls_last(), *_ties(rows, BAG_TIE_COLUMNS)], ["flight_id"],
+        rows, [F.col("baggage_weight_kg").desc_nulls_last(), *_ties(rows, BAG_TIE_COLUMNS)], ["__flight_fold"],
         "baggage_weight_rank_in_flight", "weight-rank",
     )
     rows = attach_group_aggregates(
-        rows, ["flight_id"],
+        rows, ["__flight_fold"],
         [F.round(F.avg("baggage_weight_kg"), 2).cast("decimal(8,2)").alias("avg_baggage_weight_per_flight")],
     )
     return rows.select(
@@ -312,11 +316,11 @@ def fact_retail_sales(retail: DataFrame, passengers: DataFrame, flights: DataFra
         "store_category", "product_category", "payment_method", "currency", "terminal", "store_location",
         "quantity", "unit_price", "total_amount", "loyalty_points_earned", "duty_free_flag", "nationality",
         "travel_class", "age_group", "vip_flag", "airline_name", "route_type", "destination_airport",
-        "passenger_passport_number",
+        "__passport_fold", "__flight_fold",
     )
     rows = materialize(rows, "sales-fact")
     rows = attach_group_aggregates(
-        rows, ["flight_number"], [F.sum("total_amount").cast("decimal(22,2)").alias("total_retail_sales_per_flight")]
+        rows, ["__flight_fold"], [F.sum("total_amount").cast("decimal(22,2)").alias("total_retail_sales_per_flight")]
     )
     rows = attach_group_aggregates(
         rows, ["terminal"], [F.sum("total_amount").cast("decimal(22,2)").alias("total_retail_sales_per_terminal")]
@@ -328,7 +332,7 @@ def fact_retail_sales(retail: DataFrame, passengers: DataFrame, flights: DataFra
     rows = dense_rank_within(rows, "total_amount", True, ["terminal"], "spend_rank_within_terminal")
     rows = number_rows(
         rows, [F.col("transaction_timestamp").asc_nulls_first(), *_ties(rows, SALE_TIE_COLUMNS)],
-        ["passenger_passport_number"], "passenger_purchase_sequence", "purchase-sequence",
+        ["__passport_fold"], "passenger_purchase_sequence", "purchase-sequence",
     )
     return rows.select(
         "passenger_key", "flight_key", "transaction_id", "transaction_timestamp", "flight_number", "store_name",

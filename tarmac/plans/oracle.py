@@ -35,7 +35,6 @@ def _register_more() -> dict[str, str]:
     }
     for module in (gold_sql, checks_sql, reports_sql, analyses_sql, profiling_sql):
         out.update(module.QUERIES)
-    out["warehouse_refresh"] = profiling_sql.warehouse_refresh_sql(gold_sql.QUERIES)
     return out
 
 

@@ -1,4 +1,4 @@
-"""Reference DuckDB SQL for the raw-feed profiles, previews and whole-warehouse counts."""
+"""Reference DuckDB SQL for the raw-feed profiles and previews."""
 
 from __future__ import annotations
 
@@ -116,30 +116,6 @@ _RAW_COUNTS = " UNION ALL ".join(
 )
 LOAD_BRONZE = _RAW_COUNTS
 
-_SILVER_RELATIONS = {
-    "ops_flights": "silver_flights", "pax_passengers": "silver_passengers", "ops_baggage": "silver_baggage",
-    "ops_gate_events": "silver_gate_events", "ret_retail_transactions": "silver_retail",
-}
-_GOLD = (
-    "dim_flights", "dim_passengers", "fact_flight_operations", "fact_passenger_journey",
-    "fact_baggage_performance", "fact_retail_sales",
-)
-
-
-def warehouse_refresh_sql(gold_queries: dict[str, str]) -> str:
-    bronze = " UNION ALL ".join(
-        f"SELECT 'bronze' AS layer, '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"
-        for name in FEEDS
-    )
-    silver = " UNION ALL ".join(
-        f"SELECT 'silver', '{name}', CAST(count(*) AS BIGINT) FROM {rel}" for name, rel in _SILVER_RELATIONS.items()
-    )
-    gold = " UNION ALL ".join(
-        f"SELECT 'gold', '{name}', CAST(count(*) AS BIGINT) FROM ({gold_queries[name]})" for name in _GOLD
-    )
-    return f"{bronze} UNION ALL {silver} UNION ALL {gold}"
-
-
 SILVER_REJECTS = " UNION ALL ".join(
     [
         f"SELECT '{name}' AS table_name, 'blank_key' AS reason, CAST(count(*) AS BIGINT) AS rejected_rows "
@@ -148,13 +124,13 @@ SILVER_REJECTS = " UNION ALL ".join(
     ]
     + [
         "SELECT 'ret_retail_transactions', 'unknown_passport', CAST(count(*) AS BIGINT) FROM ret_retail_transactions r "
-        f"WHERE NOT {blank('transaction_id')} AND NOT (r.passenger_passport_number IN "
-        "(SELECT passenger_passport_number FROM silver_passengers WHERE passenger_passport_number IS NOT NULL) "
+        f"WHERE NOT {blank('transaction_id')} AND NOT (upper(r.passenger_passport_number) IN "
+        "(SELECT upper(passenger_passport_number) FROM silver_passengers WHERE passenger_passport_number IS NOT NULL) "
         "AND r.passenger_passport_number IS NOT NULL) HAVING count(*) > 0",
         "SELECT 'ret_retail_transactions', 'unknown_flight', CAST(count(*) AS BIGINT) FROM ret_retail_transactions r "
-        f"WHERE NOT {blank('transaction_id')} AND r.passenger_passport_number IN "
-        "(SELECT passenger_passport_number FROM silver_passengers WHERE passenger_passport_number IS NOT NULL) "
-        "AND NOT (r.flight_number IS NOT NULL AND r.flight_number IN (SELECT flight_id FROM silver_flights)) "
+        f"WHERE NOT {blank('transaction_id')} AND upper(r.passenger_passport_number) IN "
+        "(SELECT upper(passenger_passport_number) FROM silver_passengers WHERE passenger_passport_number IS NOT NULL) "
+        "AND NOT (r.flight_number IS NOT NULL AND upper(r.flight_number) IN (SELECT upper(flight_id) FROM silver_flights)) "
         "HAVING count(*) > 0",
     ]
 )

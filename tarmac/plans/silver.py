@@ -32,6 +32,7 @@ from tarmac.functions import (
 from tarmac.functions.bands import null_safe_least
 from tarmac.operators.cleanse import keep_referenced, require_key
 from tarmac.operators.numbering import number_rows
+from tarmac.session import Scratch
 
 # Destination airport codes decoded to city names; unknown codes keep their text.
 DESTINATION_CITIES = {
@@ -106,7 +107,11 @@ def with_ids(df: DataFrame, key: str, as_of: str, stage: str) -> DataFrame:
     cols = [x for x in df.columns if not x.startswith(RAW_PREFIX)]
     carried = [x for x in df.columns if x.startswith(RAW_PREFIX)]
     order = [fold(F.col(key)).asc_nulls_first()] + [F.col(x).asc_nulls_first() for x in cols]
-    numbered = number_rows(df, order, name="id", stage_name=stage)
+    # Sampling for the sort reads the rows a second time, so they are cleaned and stored before it.
+    scratch = Scratch(df.sparkSession)
+    cleaned = scratch.store(df, f"{stage}-cleaned")
+    numbered = number_rows(cleaned, order, name="id", stage_name=stage)
+    scratch.drop(cleaned)
     return numbered.select(
         F.col("id").cast("bigint"), *cols, as_of_literal(as_of).alias("dwh_create_date"), *carried
     )
@@ -117,12 +122,12 @@ def carry_raw(df_columns: list[Column], names: tuple[str, ...]) -> list[Column]:
     return df_columns + [F.col(n).alias(RAW_PREFIX + n) for n in names]
 
 
-def clean_flights(raw: DataFrame) -> DataFrame:
+def clean_flights(raw: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Typed flight legs without ids: codes decoded, counts capped, delay banded."""
     t = clean_text
     capacity = parse_int("seat_capacity")
     delay = parse_int("departure_delay_minutes")
-    return require_key(raw, "flight_id").select(
+    return require_key(raw, "flight_id").select(*carry_raw([
         t("flight_id").alias("flight_id"),
         t("airline_name").alias("airline_name"),
         F.upper(t("airline_code")).alias("airline_code"),
@@ -157,7 +162,7 @@ def clean_flights(raw: DataFrame) -> DataFrame:
         parse_flag("weekend_flight_flag").alias("weekend_flight_flag"),
         t("season").alias("season"),
         t("route_type").alias("route_type"),
-    )
+    ], keep_raw))
 
 
 def repaired_age(source_age: Column, years: Column) -> Column:
@@ -326,7 +331,7 @@ def retail_bands(total: Column) -> dict[str, Column]:
 
 
 def known_sales(raw: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
-    """Raw sales with a key whose untrimmed passport and flight exist in silver (semi joins)."""
+    """Raw sales with a key whose untrimmed passport and flight exist in silver, in any case (semi joins)."""
     return keep_referenced(
         require_key(raw, "transaction_id"),
         [("passenger_passport_number", passengers, "passenger_passport_number"), ("flight_number", flights, "flight_id")],

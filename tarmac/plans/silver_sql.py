@@ -240,8 +240,8 @@ SELECT
   (CASE WHEN {_total} >= 3000 THEN 1 ELSE 0 END)::TINYINT AS duty_free_flag
 FROM ret_retail_transactions r
 WHERE NOT {blank('transaction_id')}
-  AND r.passenger_passport_number IN (SELECT passenger_passport_number FROM silver_passengers)
-  AND r.flight_number IN (SELECT flight_id FROM silver_flights)
+  AND upper(r.passenger_passport_number) IN (SELECT upper(passenger_passport_number) FROM silver_passengers)
+  AND upper(r.flight_number) IN (SELECT upper(flight_id) FROM silver_flights)
 """
 RETAIL_COLUMNS = [
     "transaction_id", "staff_id", "store_name", "store_category", "passenger_passport_number", "flight_number",

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import DEFAULT_AS_OF, DEFAULT_SEED
 from tarmac.plans import silver as S
-from tarmac.sources.readers import feed_state, read_raw
+from tarmac.sources.feeds import FEEDS
+from tarmac.sources.readers import feed_path, feed_state, read_delivered, read_raw
 
 # Raw texts kept beside the silver rows for the repair previews.
-PASSENGER_RAW_TEXT = ("passenger_age", "age_group")
+FLIGHT_RAW_TEXT = ("delay_category",)
+PASSENGER_RAW_TEXT = ("passenger_age", "age_group", "unaccompanied_minor_flag")
 RETAIL_RAW_TEXT = ("unit_price", "total_amount")
 BAGGAGE_RAW_TEXT = ("checkin_time", "baggage_scan_time", "baggage_loaded_time")
 
@@ -89,6 +91,10 @@ class Warehouse:
             self._raw[name] = read_raw(self.spark, self.raw_dir, name, self.fmt)
         return self._raw[name]
 
+    def delivered(self, name: str) -> DataFrame:
+        """Feed ``name`` exactly as delivered: every field of the file, the NULL marker kept as text."""
+        return read_delivered(self.spark, feed_path(self.raw_dir, FEEDS[name], self.fmt), FEEDS[name], self.fmt)
+
     def silver(self, name: str) -> DataFrame:
         """Silver table ``name`` (the feed's name), built once and then reused."""
         if name not in self._silver_public:
@@ -109,7 +115,7 @@ class Warehouse:
 
     def _build_silver(self, name: str) -> DataFrame:
         if name == "ops_flights":
-            return S.with_ids(S.clean_flights(self.raw(name)), "flight_id", self.as_of, "silver-flights")
+            return S.with_ids(S.clean_flights(self.raw(name), keep_raw=FLIGHT_RAW_TEXT), "flight_id", self.as_of, "silver-flights")
         if name == "pax_passengers":
             cleaned = S.clean_passengers(self.raw(name), self.as_of, keep_raw=PASSENGER_RAW_TEXT)
             return S.with_ids(cleaned, "passenger_id", self.as_of, "silver-passengers")

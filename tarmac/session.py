@@ -60,12 +60,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     This cuts lineage: later jobs read the stored rows instead of recomputing
     (possibly nondeterministic) upstream stages, and a lost executor only
     costs a re-read. Reading Parquet back keeps column pruning and filter
-    pushdown, which an RDD checkpoint would lose.
+    pushdown, which an RDD checkpoint would lose. The copy lasts until Python
+    exits, since frames built on it may be read until then; use
+    :class:`Scratch` for copies that can go earlier.
     """
-    spark = df.sparkSession
-    path = scratch_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return Scratch(df.sparkSession).store(df, name)
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -70,14 +70,21 @@ def load_bronze(
     return table_counts(spark, tables)
 
 
-def publish_table(df: DataFrame, database: str, name: str, path: str | None = None) -> None:
-    """Create ``database`` if needed and replace table ``database.name`` with ``df``.
-
-    With ``path`` the table is external, stored at that (shared) location.
-    """
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(f"`{database}`.`{name}`")
+def control_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Rows, non-NULL values, empty values and characters of every loaded column, lineage columns left out."""
+    frames = []
+    for name, f in FEEDS.items():
+        figures = [F.count(F.lit(1)).alias("row_count")]
+        for i, x in enumerate(f.columns):
+            figures += [
+                F.count(x).alias(f"v{i}"), F.count_if(F.col(x) == "").alias(f"e{i}"),
+                F.coalesce(F.sum(F.length(x)), F.lit(0)).alias(f"c{i}"),
+            ]
+        rows = ", ".join(f"'{x}', v{i}, e{i}, c{i}" for i, x in enumerate(f.columns))
+        frames.append(
+            spark.read.parquet(bronze_path(bronze_dir, name)).agg(*figures).selectExpr(
+                f"'{name}' AS table_name", "row_count",
+                f"stack({len(f.columns)}, {rows}) AS (column_name, non_null, empty_values, characters)",
+            ).select("table_name", "column_name", "row_count", "non_null", "empty_values", "characters")
+        )
+    return union_all(frames)

@@ -23,13 +23,17 @@ def feed_path(raw_dir: str, f: Feed, fmt: str = "parquet") -> str:
 
 
 def csv_options(reader):
-    """Options for the feeds' CSV exports: one header line, double-quote quoting, doubled quotes inside."""
+    """Options for the feeds' CSV exports: one header line, double-quote quoting, doubled quotes and line breaks inside.
+
+    Line breaks inside fields keep Spark from splitting a file, so large exports should come as several files.
+    """
     return (
         reader.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
     )
 
 
@@ -48,6 +52,13 @@ def text_columns(df: DataFrame, f: Feed, fmt: str = "parquet") -> list[str]:
     return out
 
 
+def read_delivered(spark: SparkSession, path: str, f: Feed, fmt: str = "parquet") -> DataFrame:
+    """One feed's fields as the file holds them."""
+    if fmt == "csv":
+        return csv_options(spark.read.schema(f.file_schema)).csv(path)
+    return spark.read.schema(f.file_schema).parquet(path)
+
+
 def read_feed(
     spark: SparkSession, path: str, f: Feed | str, fmt: str = "parquet", with_file_name: bool = False
 ) -> DataFrame:
@@ -56,10 +67,7 @@ def read_feed(
     With ``with_file_name`` a ``dwh_file_name`` column holds each row's source file name.
     """
     f = feed_by_name(f) if isinstance(f, str) else f
-    if fmt == "csv":
-        df = csv_options(spark.read.schema(f.file_schema)).csv(path)
-    else:
-        df = spark.read.schema(f.file_schema).parquet(path)
+    df = read_delivered(spark, path, f, fmt)
     extra = ["_metadata.file_name AS dwh_file_name"] if with_file_name else []
     return df.selectExpr(*text_columns(df, f, fmt), *extra)
 
@@ -81,3 +89,11 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet")
     """Read feed ``name`` from the folder that holds all five feeds."""
     f = feed_by_name(name)
     return read_feed(spark, feed_path(raw_dir, f, fmt), f, fmt)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write text rows in the form that the CSV reader takes: NULL as the marker, empty text as an empty field."""
+    (
+        df.write.option("header", True).option("escape", '"').option("nullValue", NULL_MARKER).option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )

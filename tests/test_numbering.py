@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.numbering import dense_rank_within, number_rows
+from tarmac.operators.numbering import dense_rank_within, number_rows, number_with_previous
 
 
 def test_numbers_are_one_to_n_in_order(spark):
@@ -58,18 +58,14 @@ def test_dense_rank_matches_window(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_hot_groups_split_and_cold_groups_windowed(spark):
-    # A hot group (a third of the rows), a NULL group and many small groups,
-    # with a low threshold so both numbering paths run.
-    df = spark.range(0, 6000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
-        .otherwise((F.col("id") % 50).cast("string")).alias("g"),
-        ((F.col("id") * 7) % 997).alias("v"),
-        "id",
-    )
-    got = number_rows(df, [F.col("v").desc(), F.col("id").asc()], ["g"], "n", hot_min_rows=500)
-    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id").asc())
-    want = df.withColumn("n", F.row_number().over(w))
-    assert sorted(map(tuple, got.select("g", "v", "id", "n").collect()), key=str) == sorted(
-        map(tuple, want.select("g", "v", "id", "n").collect()), key=str
+def test_previous_row_is_of_the_same_group(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 5), ("a", 9)], "g string, v int")
+    out = number_with_previous(df.repartition(3), [F.col("v").asc()], ["g"], ["v"], "n")
+    assert sorted(map(tuple, out.select("g", "v", "n", "prev_v").collect()), key=str) == sorted(
+        [("a", 1, 1, None), ("a", 2, 2, 1), ("a", 9, 3, 2), ("b", 1, 1, None), (None, 1, 1, None), (None, 5, 2, 1)], key=str
     )
+
+
+def test_empty_table(spark):
+    df = spark.createDataFrame([], "g string, v int")
+    assert number_rows(df, [F.col("v").asc()], ["g"], "n").collect() == []

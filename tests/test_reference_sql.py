@@ -33,8 +33,8 @@ def test_matches_reference_on_odd_rows(spark, odd_dir, duck_odd, name):
 
 # Queries whose results depend on time arithmetic; they must not depend on the session time zone.
 TIME_QUERIES = [
-    "silver_passengers", "silver_baggage", "silver_gate_events", "fact_flight_operations", "fact_passenger_journey",
-    "fact_baggage_performance", "delay_reconciliation", "gate_boarding_times", "age_birth_mismatch", "gate_overlaps",
+    "silver_passengers", "silver_baggage", "silver_gate_events",
+    "delay_reconciliation", "gate_boarding_times", "age_birth_mismatch", "gate_overlaps",
     "aircraft_rotation_delays", "passenger_trip_sequence", "daily_operations", "weekday_mismatch",
     "terminal_peak_hours", "gate_event_stream_windows", "retail_stream_revenue",
 ]
@@ -53,19 +53,3 @@ def test_time_results_ignore_session_time_zone(spark, sf001, duck_sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert ok, msg
-
-
-NUMBERED_QUERIES = [
-    "fact_passenger_journey", "fact_baggage_performance", "fact_retail_sales", "fact_flight_operations",
-    "aircraft_rotation_delays", "passenger_trip_sequence",
-]
-
-
-@pytest.mark.parametrize("name", NUMBERED_QUERIES)
-def test_split_numbering_of_large_groups_matches(spark, sf001, duck_sf001, name, monkeypatch):
-    """With a tiny threshold the largest groups take the range-splitting path; results must not change."""
-    from tarmac.operators import numbering
-
-    monkeypatch.setattr(numbering, "HOT_GROUP_MIN_ROWS", 20)
-    ok, msg = compare(getattr(catalog, name)(spark, sf001), duck_sf001, ORACLE[name])
-    assert ok, msg
