@@ -10,6 +10,7 @@ allows, and keeps the best-fit packing unless it finds a smaller one.
 
 from __future__ import annotations
 
+import json
 import zlib
 from bisect import bisect_left, bisect_right, insort
 
@@ -27,6 +28,10 @@ CELL_DOCS = 8192
 #: Fillings that are looked at around one document before the best so far is taken.
 FILLINGS = 2000
 END_ID = 1
+#: A control character that is one token by itself; words that hold it are encoded alone.
+MARK = b"\x01"
+#: Words that the tokenizer library gets in one text.
+WORDS_AT_ONCE = 300
 
 
 def best_fit(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
@@ -95,15 +100,43 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     return bins if len(bins) <= least else complete_bins(lengths, len(bins) - 1, capacity) or bins
 
 
-def _tokenize_batches(content: bytes, capacity: int):
-    def run(batches):
-        tokenizer = Tokenizer.from_str(content.decode())
+class WordEncoder:
+    """Ids of words, as little-endian 32-bit bytes, for a vocabulary in which white space ends every token and is dropped.
+
+    The library takes many words at a time, with a mark after each, since most of its time for single words is overhead.
+    """
 
-        def ids(words):
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    def __init__(self, content: bytes):
+        settings = json.loads(content)
+        steps = settings["normalizer"]["normalizers"]
+        settings["normalizer"]["normalizers"] = [s for s in steps if s["type"] != "Replace"]  # it only unifies white space
+        self._tokenizer = Tokenizer.from_str(json.dumps(settings))
+        (self._mark,) = self._ids([MARK.decode()])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """One entry per word."""
+        alone = {i for i, w in enumerate(words) if MARK in w}
+        together = [w for w in words if MARK not in w] if alone else words
+        texts = [b" ".join([x for w in together[i : i + WORDS_AT_ONCE] for x in (w, MARK)]).decode() for i in range(0, len(together), WORDS_AT_ONCE)]
+        out = []
+        for ids in self._ids(texts):
+            data, start = ids.tobytes(), 0
+            for end in (4 * np.flatnonzero(ids == self._mark)).tolist():
+                out.append(data[start:end])
+                start = end + 4
+        if alone:
+            single = iter(self._ids([words[i].decode() for i in sorted(alone)]))
+            others = iter(out)
+            out = [next(single).tobytes() if i in alone else next(others) for i in range(len(words))]
+        return out
 
-        # White space ends every token of this vocabulary, so words can be encoded one by one.
-        memory, end, step = pretokens.Memory(ids), END_ID.to_bytes(4, "little"), 4 * capacity
+
+def _tokenize_batches(content: bytes, capacity: int):
+    def run(batches):
+        memory, end, step = pretokens.Memory(WordEncoder(content).encode), END_ID.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             texts, names = batch.column("text").to_pylist(), batch.column("doc_id").to_pylist()
             for a, b in pretokens.slices(texts):

@@ -12,7 +12,7 @@ from tarmac.llm import byte_bpe, packing, pretokens, token_counts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 #: Made-up texts with odd white space, scripts, long runs and special strings.
-TEXTS = [None, "", " ", "\n\n  x \t\r\n", "It's 12345 o'clock, isn't it?", "日本語のテスト 🎉🎉 ñandú é", "a" * 3000, "<|endoftext|>x <|endoftext|>", "!!!'s  'S", "  á ΑΣ Σ", "word " * 6000, "0" * 50]
+TEXTS = [None, "", " ", "\n\n  x \t\r\n", "It's 12345 o'clock, isn't it?", "日本語のテスト 🎉🎉 ñandú é", "a" * 3000, "<|endoftext|>x <|endoftext|>", "!!!'s  'S", "  á ΑΣ Σ", "word " * 6000, "0" * 50, "a\x01b \x01 don't \x01c \x01\x01"]
 
 
 @pytest.fixture(scope="module")
