@@ -29,8 +29,13 @@ CLASSES, SHARED, HIDDEN, SIDE = 128, 32, 16, 2
 WORDS = 20_000
 #: Words that are trained on or scored at once.
 STEP = 8192
+#: Words whose class scores are held at once: few enough for the processor's cache, and for numpy not to start threads.
+ROWS = 128
 RATE = 0.15
 
+_PLACES = (np.arange(2 * SIDE) * (CLASSES + 1))[:, None]
+_ONES = np.ones((CLASSES, 1), np.float32)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -95,27 +100,34 @@ class Network:
 
     def _forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hidden layer, and scores with their exponentials."""
-        hidden = np.tanh(sum(self.near[s][near[s]] for s in range(2 * SIDE)))
+        hidden = np.tanh(self.near.reshape(-1, HIDDEN).take(near + _PLACES, axis=0).sum(axis=0))
         scores = hidden @ self.out + self.bias
         scores -= scores.max(axis=1, keepdims=True)
         return hidden, scores, np.exp(scores)
 
     def log_probabilities(self, near: np.ndarray, words: np.ndarray) -> np.ndarray:
-        _, scores, powers = self._forward(near)
-        return scores[np.arange(len(words)), words] - np.log(powers.sum(axis=1))
+        out = np.empty(len(words), np.float32)
+        for at in range(0, len(words), ROWS):
+            rows, own = slice(at, at + ROWS), words[at : at + ROWS]
+            _, scores, powers = self._forward(near[:, rows])
+            out[rows] = scores[np.arange(len(own)), own] - np.log(powers @ _ONES)[:, 0]
+        return out
 
     def train(self, near: np.ndarray, words: np.ndarray, seen: np.ndarray) -> None:
-        """One step down the gradient, scaled by the squares ``seen`` so far."""
-        hidden, _, error = self._forward(near)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(words)), words] -= 1
-        error /= len(words)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
-        inputs = [np.zeros((CLASSES + 1, HIDDEN), np.float32) for _ in range(2 * SIDE)]
-        for s, grad in enumerate(inputs):
-            for h in range(HIDDEN):
-                grad[:, h] = np.bincount(near[s], back[:, h], CLASSES + 1)
-        gradient = np.concatenate([*(g.ravel() for g in inputs), (hidden.T @ error).ravel(), error.sum(axis=0)])
+        """One step down the gradient over all the words, scaled by the squares ``seen`` so far."""
+        back = np.empty((HIDDEN, len(words)))
+        out, bias = np.zeros_like(self.out), np.zeros_like(self.bias)
+        for at in range(0, len(words), ROWS):
+            rows, own = slice(at, at + ROWS), words[at : at + ROWS]
+            hidden, _, error = self._forward(near[:, rows])
+            error /= error @ _ONES
+            error[np.arange(len(own)), own] -= 1
+            back[:, rows] = ((error @ self.out.T) * (1 - hidden * hidden)).T
+            out += hidden.T @ error
+            bias += error.sum(axis=0)
+        inputs = [np.bincount(near[s], line, CLASSES + 1) for s in range(2 * SIDE) for line in back]
+        inputs = np.stack(inputs).reshape(2 * SIDE, HIDDEN, CLASSES + 1).transpose(0, 2, 1)
+        gradient = (np.concatenate([inputs.ravel(), out.ravel(), bias]) / len(words)).astype(np.float32)
         seen += gradient * gradient
         self.weights -= RATE * gradient / (np.sqrt(seen) + 1e-6)
 
