@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tarmac.llm import pretokens
 
@@ -30,6 +31,7 @@ FILLINGS = 2000
 END_ID = 1
 #: A control character that is one token by itself; words that hold it are encoded alone.
 MARK = b"\x01"
+_AFTER = b" " + MARK + b" "
 #: Words that the tokenizer library gets in one text.
 WORDS_AT_ONCE = 300
 
@@ -110,7 +112,9 @@ class WordEncoder:
         settings = json.loads(content)
         steps = settings["normalizer"]["normalizers"]
         settings["normalizer"]["normalizers"] = [s for s in steps if s["type"] != "Replace"]  # it only unifies white space
-        self._tokenizer = Tokenizer.from_str(json.dumps(settings))
+        self._tokenizer, model = Tokenizer.from_str(json.dumps(settings)), settings["model"]
+        # every word comes once, so the library's own cache of words would only cost time
+        self._tokenizer.model = BPE(model["vocab"], [tuple(m) for m in model["merges"]], cache_capacity=0, end_of_word_suffix=model["end_of_word_suffix"])
         (self._mark,) = self._ids([MARK.decode()])[0]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -120,7 +124,7 @@ class WordEncoder:
         """One entry per word."""
         alone = {i for i, w in enumerate(words) if MARK in w}
         together = [w for w in words if MARK not in w] if alone else words
-        texts = [b" ".join([x for w in together[i : i + WORDS_AT_ONCE] for x in (w, MARK)]).decode() for i in range(0, len(together), WORDS_AT_ONCE)]
+        texts = [b" ".join([_AFTER.join(together[i : i + WORDS_AT_ONCE]), MARK]).decode() for i in range(0, len(together), WORDS_AT_ONCE)]
         out = []
         for ids in self._ids(texts):
             data, start = ids.tobytes(), 0
