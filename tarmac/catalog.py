@@ -369,6 +369,16 @@ def delay_reason_decoding(spark: SparkSession, raw_dir: str) -> DataFrame:
     return profiling.delay_reason_decoding(_wh(spark, raw_dir))
 
 
+def flight_repair_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Flights whose booked passengers were capped or whose delay category was replaced, beside the raw text."""
+    return profiling.flight_repair_preview(_wh(spark, raw_dir))
+
+
+def gender_decoding(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each distinct raw gender of keyed bookings with its decoded silver text and row count."""
+    return profiling.gender_decoding(_wh(spark, raw_dir))
+
+
 def international_route_types(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Route types recorded on international flights, with flight counts, to spot domestic labels."""
     return profiling.international_route_types(_wh(spark, raw_dir))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import clean_text, completed_minutes, fold
+from tarmac.functions import clean_text, completed_minutes, fold, parse_int
 from tarmac.operators import profile
 from tarmac.operators.grouping import attach_group_aggregates
 from tarmac.operators.rules import union_all
-from tarmac.plans.silver import DELAY_REASONS, decode
+from tarmac.plans.silver import DELAY_REASONS, clean_flights, clean_passengers, decode
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.feeds import FEEDS
 
@@ -198,6 +198,23 @@ def delay_reason_decoding(wh: Warehouse) -> DataFrame:
     )
 
 
+def flight_repair_preview(wh: Warehouse) -> DataFrame:
+    """Flights booked above their capacity or with another delay category than their delay gives, raw text beside repaired values."""
+    f = clean_flights(wh.raw("ops_flights"), keep_raw=("booked_passengers", "delay_category"))
+    raw_booked, raw_category = c("__raw_booked_passengers"), c("__raw_delay_category")
+    changed = (parse_int("__raw_booked_passengers") > c("seat_capacity")) | ~F.trim(raw_category).eqNullSafe(c("delay_category"))
+    return f.where(changed).select(
+        "flight_id", "seat_capacity", raw_booked.alias("raw_booked_passengers"), "booked_passengers",
+        "departure_delay_minutes", raw_category.alias("raw_delay_category"), "delay_category",
+    )
+
+
+def gender_decoding(wh: Warehouse) -> DataFrame:
+    """Each distinct raw gender of keyed bookings with its decoded silver text and row count."""
+    p = clean_passengers(wh.raw("pax_passengers"), wh.as_of, keep_raw=("gender",))
+    return p.groupBy(c("__raw_gender").alias("raw_gender"), "gender").agg(F.count(F.lit(1)).alias("bookings"))
+
+
 def international_route_types(wh: Warehouse) -> DataFrame:
     """Route types recorded on international flights, with flight counts, to spot domestic labels."""
     return (

@@ -128,3 +128,17 @@ def test_csv_load_keeps_every_text(spark):
     got = {r.column_name: tuple(r)[2:] for r in catalog.load_bronze_csv(spark, raw).where("table_name = 'ops_flights'").collect()}
     assert got["flight_id"] == (3, 2, 0, len(text) + 1)
     assert got["terminal"] == (3, 2, 1, 2) and got["season"] == (3, 0, 0, 0)
+
+
+def test_flight_and_gender_repairs(spark):
+    def flight(name, booked, delay, category):
+        return {"flight_id": name, "seat_capacity": "100", "booked_passengers": booked, "departure_delay_minutes": delay, "delay_category": category}
+
+    raw = write_feeds({
+        "ops_flights": [flight("A-1", "120", "0", "On-Time"), flight("A-2", "100", "0", "On-Time"), flight("A-3", "9", "0", None), flight(None, "120", "0", "Severe")],
+        "pax_passengers": [{"passenger_id": f"P{i}", "gender": g} for i, g in enumerate(["M", "M", " f", "Male", None])],
+    })
+    assert rows(catalog.flight_repair_preview(spark, raw)) == [
+        ("A-1", 100, "120", 100, 0, "On-Time", "On-Time"), ("A-3", 100, "9", 9, 0, None, "On-Time"),
+    ]
+    assert rows(catalog.gender_decoding(spark, raw)) == sorted([("M", "Male", 2), (" f", "Female", 1), ("Male", "n/a", 1), (None, "n/a", 1)], key=str)
