@@ -39,9 +39,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
 )
+#: A private key up to its END line. If that is missing: header fields, long runs of base64, and a shorter run that ends its line.
+#: Line ends may be written as escapes, and lines may be quoted.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"""|(?:(?:\\[nr]|[\s\\"'+,>#*])*+(?:Proc-Type|DEK-Info):\x20*[^\s\\]++)*+"""
+    r"""(?:(?:\\[nr]|[\s\\"'+,>#*])*+[A-Za-z0-9+/]{40,}+=*+)*+"""
+    r"""(?:(?:\\[nr]|[\s\\"'+,>#*])*+[A-Za-z0-9+/]++=*+(?=["',\x20]*(?:[\r\n\\]|\Z)))?)"""
+)
 #: Formats of well-known keys, beyond the base rules.
 KEY_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
