@@ -2,10 +2,11 @@
 
 Documents are dealt into cells by a hash, and each cell is packed in one task
 that holds only lengths. Best-fit decreasing gives a first packing. If it uses
-more sequences than the tokens need at least, bin completion looks for a
-better one: around the largest document left, it enumerates fillings that no
-other filling dominates, drops those that waste more than an improvement
-allows, and keeps the best-fit packing unless it finds a smaller one.
+more sequences than a lower bound, a branch-and-bound search by bin completion
+looks for a better one: around the largest document left, it tries all fillings
+that no other filling dominates and that waste no more than an improvement
+allows, and goes back to earlier sequences when none is left. The search is
+exact unless it runs out of ``STEPS``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import json
 import zlib
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,10 @@ from tarmac.llm import pretokens
 CAPACITY = 4096
 #: Documents per cell, about; a cell wastes part of one sequence.
 CELL_DOCS = 8192
-#: Fillings that are looked at around one document before the best so far is taken.
-FILLINGS = 2000
+#: Steps of the search in one cell; after that, the best packing so far is taken.
+STEPS = 1_000_000
+#: Steps after which the fillings found so far are tried, fullest first.
+SORTED = 500
 END_ID = 1
 #: A control character that is one token by itself; words that hold it are encoded alone.
 MARK = b"\x01"
@@ -51,55 +56,160 @@ def best_fit(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     return bins
 
 
-def _filling(sizes: list[int], count: dict[int, int], free: int, waste: int) -> list[int] | None:
-    """The fullest filling of ``free`` that wastes at most ``waste``; sizes come sorted, with counts left.
+def least_bins(lengths: list[int], capacity: int = CAPACITY) -> int:
+    """A number of bins that no packing can go below.
 
-    A filling is dominated if one larger item could replace some of its items, so larger items are tried first.
+    For any ``k``, items over half a bin need a bin each, and only those up to ``capacity - k`` have room for items of ``k`` and more.
     """
-    best, least, looked = None, waste + 1, 0
-    stack = [(free, len(sizes), ())]
-    while stack and least and looked < FILLINGS:
-        left, upto, chosen = stack.pop()
+    counts = np.bincount(lengths, minlength=capacity + 1)
+    number, total = (np.concatenate([[0], np.cumsum(x)]) for x in (counts, counts * np.arange(capacity + 1)))  # of items below a size
+    half, k = capacity // 2 + 1, np.arange(capacity // 2 + 1)
+    room = (number[capacity - k + 1] - number[half]) * capacity - (total[capacity - k + 1] - total[half])
+    more = -(-(total[half] - total[k] - room) // capacity)
+    return int(number[-1] - number[half] + max(0, more.max()))
+
+
+def _dominated(filling: list[int], free: int, unused: int) -> bool:
+    """Whether one unused item could replace some items of a filling, or none, that together are no larger.
+
+    Another packing with as few bins then has that item here and those items in its place. Sets of sizes are bit masks.
+    """
+    if unused & ((2 << free) - 1):
+        return True
+    single = several = 0
+    for n in filling:
+        several |= (single | several) << n
+        single |= 1 << n
+    if several & unused or not free:
+        return bool(several & unused)
+    larger, width = (1 | single | several) << 1, 1
+    while width < free:
+        step = min(width, free - width)
+        larger |= larger << step
+        width += step
+    return bool(larger & unused)
+
+
+class _Items:
+    """Items that are not in a bin yet, by size."""
+
+    def __init__(self, lengths: list[int]):
+        self.count = Counter(lengths)
+        self.sizes, self.total, self.mask = sorted(self.count), sum(lengths), sum(1 << n for n in self.count)
+
+    def take(self, n: int) -> None:
+        self.count[n] -= 1
+        self.total -= n
+        if not self.count[n]:
+            self.sizes.pop(bisect_left(self.sizes, n))
+            self.mask ^= 1 << n
+
+    def put_back(self, n: int) -> None:
+        if not self.count[n]:
+            insort(self.sizes, n)
+            self.mask ^= 1 << n
+        self.count[n] += 1
+        self.total += n
+
+
+def _fillings(items: _Items, free: int, waste: int, steps: Iterator[int]) -> Iterator[tuple[int, ...]]:
+    """All fillings of ``free`` that waste at most ``waste`` and that no other dominates, the fullest of each ``SORTED`` steps first.
+
+    ``items`` may change between two fillings if it is as before when the next one is asked for.
+    """
+    if items.total <= free:
+        yield tuple(n for n in items.sizes for _ in range(items.count[n]))
+        return
+    if free < items.sizes[0]:
+        if free <= waste:
+            yield ()
+        return
+    chosen, held, stack, found, looked = [], Counter(), [(free, len(items.sizes))], [], 0
+    while stack:
+        left, upto = stack.pop()
+        k = bisect_right(items.sizes, left, 0, upto) - 1
+        if k < 0:
+            if chosen:
+                held[chosen.pop()] -= 1
+            continue
+        stack.append((left, k))
+        n = items.sizes[k]
+        next(steps)
         looked += 1
-        top = bisect_right(sizes, left, 0, upto)
-        if left < least:
-            best, least = chosen, left
-        for k in range(max(0, top - 8), top):  # the last pushed, the largest, is looked at first
-            if chosen.count(sizes[k]) < count[sizes[k]]:
-                stack.append((left - sizes[k], k + 1, (*chosen, sizes[k])))
-    return best
-
-
-def complete_bins(lengths: list[int], most: int, capacity: int = CAPACITY) -> list[list[int]] | None:
-    """A packing into at most ``most`` bins, or None if none is found."""
-    waste = most * capacity - sum(lengths)
-    items: dict[int, list[int]] = {}
-    for i, n in enumerate(lengths):
-        items.setdefault(n, []).append(i)
-    count, sizes, bins = {n: len(x) for n, x in items.items()}, sorted(items), []
-
-    def take(n: int) -> int:
-        count[n] -= 1
-        if not count[n]:
-            sizes.pop(bisect_left(sizes, n))
-        return items[n].pop()
-
-    while sizes:
-        largest = sizes[-1]
-        own = [take(largest)]
-        chosen = _filling(sizes, count, capacity - largest, waste)
-        if chosen is None:
+        if held[n] < items.count[n]:
+            chosen.append(n)
+            held[n] += 1
+            left -= n
+            stack.append((left, k + 1))
+            if left <= waste:
+                for _ in range(len(chosen) // 8):  # what follows takes longer for many items
+                    next(steps)
+                used_up = sum(1 << m for m in set(chosen) if held[m] == items.count[m])
+                if not _dominated(chosen, left, items.mask ^ used_up):
+                    if not left:
+                        yield tuple(chosen)
+                    else:
+                        found.append((left, tuple(chosen)))
+        if looked >= SORTED:
+            yield from (f for _, f in sorted(found))
+            found, looked = [], 0
+    yield from (f for _, f in sorted(found))
+
+
+def complete_bins(lengths: list[int], most: int, steps: Iterator[int], capacity: int = CAPACITY) -> list[list[int]] | None:
+    """A packing into at most ``most`` bins, or None if there is none."""
+    items, bins = _Items(lengths), []
+    levels = []  # of each bin: largest item, its fillings, the one taken, and what may be wasted from here on
+    waste = most * capacity - items.total
+    while items.sizes:
+        largest = items.sizes[-1]
+        items.take(largest)
+        levels.append([largest, _fillings(items, capacity - largest, waste, steps), (), waste])
+        while levels:
+            largest, fillings, taken, waste = levels[-1]
+            for n in taken:
+                items.put_back(n)
+            levels[-1][2] = taken = next(fillings, None)
+            if taken is not None:
+                for n in taken:
+                    items.take(n)
+                waste -= capacity - largest - sum(taken)
+                break
+            items.put_back(largest)
+            levels.pop()
+        else:
             return None
-        own += [take(n) for n in chosen]
-        waste -= capacity - largest - sum(chosen)
-        bins.append(own)
+    places: dict[int, list[int]] = {}
+    for i, n in enumerate(lengths):
+        places.setdefault(n, []).append(i)
+    for largest, _, taken, _ in levels:
+        bins.append([places[n].pop() for n in (largest, *taken)])
     return bins
 
 
+class OutOfSteps(Exception):
+    """The search ended before it was through."""
+
+
+def _steps(most: int) -> Iterator[int]:
+    yield from range(most)
+    raise OutOfSteps
+
+
+def search(lengths: list[int], capacity: int = CAPACITY, steps: int = STEPS) -> tuple[list[list[int]], bool]:
+    """Bins of item numbers, and whether there are surely none fewer; no length may exceed ``capacity``."""
+    bins, least, left = best_fit(lengths, capacity), least_bins(lengths, capacity), _steps(steps)
+    try:
+        while len(bins) > least and (better := complete_bins(lengths, len(bins) - 1, left, capacity)):
+            bins = better
+    except OutOfSteps:
+        return bins, False
+    return bins, True
+
+
 def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     """Bins of item numbers, as few as are found; no length may exceed ``capacity``."""
-    bins, least = best_fit(lengths, capacity), -(-sum(lengths) // capacity)
-    return bins if len(bins) <= least else complete_bins(lengths, len(bins) - 1, capacity) or bins
+    return search(lengths, capacity)[0]
 
 
 class WordEncoder:
@@ -161,7 +271,8 @@ def _pack_cell(capacity: int):
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         lengths, cell = table["length"].to_pylist(), table["cell"][0].as_py()
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        for k, members in enumerate(pack(lengths, capacity)):
+        bins = pack(lengths, capacity)
+        for k, members in enumerate(bins):
             at = 0
             for i in members:
                 sequence[i], offset[i] = (cell << 32) + k, at

@@ -68,6 +68,15 @@ def test_bin_completion_improves_on_best_fit():
         assert len(bins) <= len(packing.best_fit(lengths))
 
 
+def test_search_goes_back_to_earlier_bins():
+    lengths = [2856, 2244, 1632, 1632, 1428, 816, 612, 612, 408]  # the fullest filling around 2856 leaves no packing into 3
+    assert len(packing.best_fit(lengths)) == 4
+    bins, settled = packing.search(lengths)
+    assert len(bins) == 3 and settled and all(sum(lengths[i] for i in b) <= 4096 for b in bins)
+    assert packing.search(lengths, steps=1) == (packing.best_fit(lengths), False)
+    assert packing.least_bins([9, 9, 9, 7, 7], 15) == len(packing.pack([9, 9, 9, 7, 7], 15)) == 4
+
+
 def test_forgetting_keeps_what_the_slice_needs(monkeypatch):
     monkeypatch.setattr(pretokens, "REMEMBERED", 3)
     memory = pretokens.Memory(lambda keys: [k * 2 for k in keys])
