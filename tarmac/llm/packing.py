@@ -6,7 +6,8 @@ more sequences than a lower bound, a branch-and-bound search by bin completion
 looks for a better one: around the largest document left, it tries all fillings
 that no other filling dominates and that waste no more than an improvement
 allows, and goes back to earlier sequences when none is left. The search is
-exact unless it runs out of ``STEPS``.
+exact unless it runs out of ``STEPS``. The least filled sequence of each cell is
+then packed again together with those of other cells.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from tarmac.llm import pretokens
+from tarmac.session import materialize
 
 CAPACITY = 4096
-#: Documents per cell, about; a cell wastes part of one sequence.
+#: Documents per cell, about.
 CELL_DOCS = 8192
+#: Cells whose least filled sequences are packed again together.
+JOINT_CELLS = 64
 #: Steps of the search in one cell; after that, the best packing so far is taken.
 STEPS = 1_000_000
 #: Steps after which the fillings found so far are tried, fullest first.
@@ -272,12 +276,14 @@ def _pack_cell(capacity: int):
         lengths, cell = table["length"].to_pylist(), table["cell"][0].as_py()
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         bins = pack(lengths, capacity)
+        last = min(range(len(bins)), key=lambda k: sum(lengths[i] for i in bins[k]))
         for k, members in enumerate(bins):
             at = 0
             for i in members:
                 sequence[i], offset[i] = (cell << 32) + k, at
                 at += lengths[i]
-        return table.drop_columns(["cell"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        out = table.drop_columns(["cell"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return out.append_column("least_filled", pa.array(sequence == (cell << 32) + last))
 
     return run
 
@@ -291,7 +297,14 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY,
     cells = -(-docs.count() // cell_docs) or 1
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokenize_batches(vocabulary, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long")
     dealt = pieces.withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(cells)))
-    return dealt.groupBy("cell").applyInArrow(_pack_cell(capacity), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    fields = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, least_filled boolean"
+    packed = dealt.groupBy("cell").applyInArrow(_pack_cell(capacity), fields)
+    if cells == 1:
+        return packed.drop("least_filled")
+    packed = materialize(packed, "packed")
+    joint = F.lit(cells) + F.floor(F.shiftright("sequence_id", 32) / JOINT_CELLS)  # numbers that no cell has yet
+    again = packed.where("least_filled").withColumn("cell", joint).drop("sequence_id", "offset", "least_filled")
+    return packed.where("not least_filled").unionByName(again.groupBy("cell").applyInArrow(_pack_cell(capacity), fields)).drop("least_filled")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

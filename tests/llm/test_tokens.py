@@ -77,6 +77,13 @@ def test_search_goes_back_to_earlier_bins():
     assert packing.least_bins([9, 9, 9, 7, 7], 15) == len(packing.pack([9, 9, 9, 7, 7], 15)) == 4
 
 
+def test_least_filled_sequences_are_packed_together(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "'' AS text")
+    rows = packing.pack_documents(docs, pretokens.vocabulary_bytes("word_bpe_49k.json"), cell_docs=10).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(300)) and sorted(r.offset for r in rows) == list(range(300))
+    assert len({r.sequence_id for r in rows}) == 1
+
+
 def test_forgetting_keeps_what_the_slice_needs(monkeypatch):
     monkeypatch.setattr(pretokens, "REMEMBERED", 3)
     memory = pretokens.Memory(lambda keys: [k * 2 for k in keys])
