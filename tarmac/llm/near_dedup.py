@@ -2,10 +2,10 @@
 
 Each distinct set of word shingles gets a signature of ``COORDINATES`` values.
 Documents are posted under their (coordinate, value) pairs, and two that agree
-on at least ``MATCHES`` of them are compared on their full sets.
+on enough of them (``least_matches``) are compared on their full sets.
 
 Prefix and skip merging keep the posting lists short: two documents with
-enough matches must share one of their ``COORDINATES - MATCHES + 1`` rarest
+enough matches must share one of their ``COORDINATES - least_matches + 1`` rarest
 pairs, so the common pairs of each document are skipped when lists are merged
 and only count when two signatures are held against each other.
 
@@ -20,6 +20,8 @@ instead of once for each pair.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,8 @@ WORDS = 5
 #: Percent of the union that two sets must share.
 SIMILARITY = 85
 COORDINATES = 32
-#: Two sets at the least similarity agree on fewer coordinates with a chance of about 1 in 100,000.
-MATCHES = 17
+#: Greatest chance that two sets at the least similarity agree on too few coordinates to be compared.
+MISSED = 1e-5
 #: Documents that others are held against at once.
 BLOCK_DOCS = 256
 #: Members that go to one task with a copy of a block.
@@ -79,11 +81,24 @@ def signature(own: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0).astype(np.int32)
 
 
+@lru_cache
+def least_matches(similarity: int) -> int:
+    """Coordinates that two signatures must agree on: as many as miss a pair of exactly this similarity with a chance of at most ``MISSED``."""
+    share, missed = similarity / 100, 0.0
+    for k in range(COORDINATES + 1):
+        missed += comb(COORDINATES, k) * share**k * (1 - share) ** (COORDINATES - k)
+        if missed > MISSED:
+            break
+    if k == 0:
+        raise ValueError(f"{COORDINATES} coordinates are too few to find sets that share {similarity} %")
+    return k
+
+
 class Block:
     """Documents of one cluster, indexed by shingle and by signature, and how they are connected."""
 
     def __init__(self, ids: list[int], sets: list[np.ndarray], signatures: np.ndarray, similarity: int):
-        self.ids, self._signatures, self._similarity = ids, signatures, similarity
+        self.ids, self._signatures, self._similarity, self._matches = ids, signatures, similarity, least_matches(similarity)
         self._sizes = np.array([len(s) for s in sets])
         every = np.concatenate(sets)
         order = np.argsort(every, kind="stable")
@@ -97,7 +112,7 @@ class Block:
 
     def links(self, doc: int, own: np.ndarray, signature: np.ndarray) -> list[tuple[int, int]]:
         """Links that connect ``doc`` with all documents of the block that are alike, as few as suffice."""
-        if not (close := (self._signatures == signature).sum(axis=1) >= MATCHES).any():
+        if not (close := (self._signatures == signature).sum(axis=1) >= self._matches).any():
             return []
         low, high = np.searchsorted(self._sorted, own), np.searchsorted(self._sorted, own, side="right")
         sizes = high - low
@@ -191,7 +206,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: int = SIMILAR
     common = posted.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("doc")
     ranked = posted.join(common, "pair").withColumns({"rank": F.row_number().over(own.orderBy("n", "pair")), "shared": F.count("*").over(own)})
-    postings = scratch.store(ranked.where(F.col("rank") <= F.col("shared") - MATCHES + 1).select("pair", "doc"), "postings")
+    postings = scratch.store(ranked.where(F.col("rank") <= F.col("shared") - least_matches(similarity) + 1).select("pair", "doc"), "postings")
     heads = postings.groupBy("pair").agg(F.min("doc").alias("b"))
     clusters = linked_components(postings.join(heads, "pair").select(F.col("doc").alias("a"), "b"), scratch).select(F.col("id").alias("doc"), F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tarmac.llm import near_dedup
@@ -78,3 +79,13 @@ def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(3, text), (3, text), (None, text), (None, "other words here"), (7, text + " end")], "doc_id long, text string")
     rows = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs, Scratch(spark)).collect()), key=str)
     assert rows == [(3, 3, True), (3, 3, True), (7, 3, False), (None, 3, False), (None, None, True)]
+
+
+def test_matches_follow_the_similarity():
+    assert [near_dedup.least_matches(s) for s in (85, 80, 50)] == [17, 15, 5]
+    with pytest.raises(ValueError):
+        near_dedup.least_matches(20)
+    first, second = np.arange(32, dtype=np.int32), np.arange(32, dtype=np.int32)
+    second[15:] += 100  # 15 coordinates agree
+    own = np.arange(90, dtype=np.uint64)
+    assert near_dedup.Block([1], [own], first[None], 80).links(2, own[:72], second) == [(2, 1)]
