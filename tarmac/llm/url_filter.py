@@ -3,7 +3,7 @@
 Rules name a host and a path prefix; the longest rule that fits decides. Other
 pages are judged by their host's reputation: the good and bad outcomes of
 labelled pages are shrunk through beta-binomial priors, from the whole corpus
-to the suffix (``com``), to the registered domain, to the host. A page passes
+to the suffix (``com``, ``co.uk``), to the registered domain, to the host. A page passes
 if the lower bound of its host's expected share of good pages is high enough.
 """
 
@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 
 #: (host and path prefix, verdict)
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+#: Suffixes of several labels under which names are registered; for other hosts, the last label is the suffix.
+SUFFIXES = tuple(
+    f"{name}.{country}"
+    for country, names in {
+        "ar": "com", "au": "com net org edu gov", "br": "com net org gov", "cn": "com net org edu gov", "hk": "com org", "il": "co org ac", "in": "co net org ac gov",
+        "jp": "co or ne ac go", "kr": "co or ac go", "mx": "com org gob", "nz": "co net org ac govt", "sg": "com edu gov", "tr": "com org edu gov", "tw": "com org edu gov",
+        "ua": "com org gov", "uk": "co org ac gov me net ltd plc sch nhs", "za": "co org ac gov",
+    }.items()
+    for name in names.split()
+)
 #: Labelled pages that a parent's mean counts for in its children.
 PRIOR_PAGES = 10.0
 #: Standard deviations below the mean at which the lower bound lies.
@@ -45,12 +55,20 @@ def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*(F.when(fits(rule), F.lit(rule)) for rule, _ in sorted(rules, key=lambda r: -len(r[0]))))
 
 
-def reputations(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES, deviations: float = DEVIATIONS) -> DataFrame:
+def _last_labels(host: str, suffixes, more: int = 0) -> Column:
+    """A host's suffix, with ``more`` labels before it."""
+    out = F.substring_index(host, ".", -1 - more)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        out = F.when(F.substring_index(host, ".", -n).isin([s for s in suffixes if s.count(".") + 1 == n]), F.substring_index(host, ".", -n - more)).otherwise(out)
+    return out
+
+
+def reputations(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES, deviations: float = DEVIATIONS, suffixes=SUFFIXES) -> DataFrame:
     """Per ``host``: ``share``, the expected share of good pages, and ``bound``, its lower bound.
 
     ``outcomes`` has ``host`` and ``good`` (boolean; NULL: not labelled). Hosts without labelled pages get their parent's mean.
     """
-    levels = {"all": F.lit(""), "suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)}
+    levels = {"all": F.lit(""), "suffix": _last_labels("host", suffixes), "domain": _last_labels("host", suffixes, 1)}
     hosts = outcomes.groupBy("host").agg(F.count_if("good").alias("good"), F.count("good").alias("n")).withColumns(levels)
     known, mean = hosts, F.lit(0.5)
     for level in levels:

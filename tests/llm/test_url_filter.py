@@ -26,3 +26,10 @@ def test_shrinkage(spark):
     assert rows["new.b.com"].share < 0.3 < 0.7 < rows["new.a.com"].share
     assert abs(rows["new.b.com"].share - (0 + 10 * 0.5) / 60) < 1e-9
     assert rows["new.a.com"].bound < rows["good.a.com"].bound
+
+
+def test_sites_under_a_suffix_of_two_labels_are_apart(spark):
+    seen = [("www.good.co.uk", True)] * 50 + [("www.bad.co.uk", False)] * 50 + [("new.good.co.uk", None), ("new.bad.co.uk", None), ("co.uk", None)]
+    outcomes = spark.createDataFrame(seen, "host string, good boolean")
+    rows = {r.host: r.share for r in reputations(outcomes).collect()}
+    assert rows["new.bad.co.uk"] < 0.3 < 0.7 < rows["new.good.co.uk"] and abs(rows["co.uk"] - 0.5) < 1e-9
