@@ -341,11 +341,16 @@ def known_sales(raw: DataFrame, passengers: DataFrame, flights: DataFrame) -> Da
 def clean_retail(
     raw: DataFrame, passengers: DataFrame, flights: DataFrame, keep_raw: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Typed sales of known passports and flights, without ids; amounts and bands from the total."""
+    """Typed sales of known passports and flights, without ids."""
+    return clean_sales(known_sales(raw, passengers, flights), keep_raw)
+
+
+def clean_sales(sales: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+    """Typed sales without ids; amounts and bands from the total."""
     t = clean_text
     amounts = retail_amounts("unit_price", "total_amount")
     bands = retail_bands(amounts["total_amount"])
-    return known_sales(raw, passengers, flights).select(*carry_raw([
+    return sales.select(*carry_raw([
         t("transaction_id").alias("transaction_id"),
         t("staff_id").alias("staff_id"),
         t("store_name").alias("store_name"),
