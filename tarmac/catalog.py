@@ -4,9 +4,9 @@
 (``ops_flights.parquet`` and so on). Silver tables are built once per
 session and folder and shared by all queries, until a feed changes. Silver
 tables, gold views and the quality report are also named in the session's
-catalog, so SQL can read them after the query has run. Jobs that store tables write
-them to a new folder under the cluster's shared scratch folder
-(``spark.checkpoint.dir``).
+catalog, so SQL can read them after the query has run. Jobs that store tables
+replace them in a fixed folder for each raw folder (see
+:mod:`tarmac.sources.tables`), where later sessions find them.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from tarmac import DEFAULT_AS_OF
 from tarmac.plans import analyses, checks, estimates, gold, identity, inspections, profiling, refresh, reports
 from tarmac.plans.tracing import delay_root_causes, gate_waiting_peaks, sale_gate_context
 from tarmac.plans.warehouse import Warehouse
-from tarmac.session import materialize, scratch_dir
+from tarmac.session import scratch_dir
 from tarmac.sources.bronze import control_totals
 from tarmac.sources.bronze import load_bronze as _load_bronze
-from tarmac.sources.feeds import FEEDS
-from tarmac.sources.readers import read_delivered, feed_path, write_csv
+from tarmac.sources.tables import replace_table, tables_dir
 from tarmac.streaming import gate_events as _gate_streams
 from tarmac.streaming import ingest as _ingest
 from tarmac.streaming import retail as _retail_stream
@@ -39,29 +38,42 @@ def _published(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _stored(spark: SparkSession, raw_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Store a result in place of the one before it, and name it in the session's catalog."""
+    return _published(replace_table(df, os.path.join(tables_dir(spark, raw_dir), f"{name}.parquet")), name)
+
+
+def _silver(spark: SparkSession, raw_dir: str, feed: str, name: str) -> DataFrame:
+    """A silver table, stored once for each state of the feeds."""
+    wh = _wh(spark, raw_dir)
+    if name not in wh.stored:
+        wh.stored[name] = _stored(spark, raw_dir, wh.silver(feed), name)
+    return _published(wh.stored[name], name)
+
+
 def silver_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver flights: typed legs with decoded codes, capped counts, delay band and id."""
-    return _published(_wh(spark, raw_dir).silver("ops_flights"), "silver_flights")
+    return _silver(spark, raw_dir, "ops_flights", "silver_flights")
 
 
 def silver_passengers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver passengers: typed bookings with decoded gender, repaired age, age group, cleaned channel."""
-    return _published(_wh(spark, raw_dir).silver("pax_passengers"), "silver_passengers")
+    return _silver(spark, raw_dir, "pax_passengers", "silver_passengers")
 
 
 def silver_baggage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver baggage: typed bags with month-first check-in and rebuilt scan and load times."""
-    return _published(_wh(spark, raw_dir).silver("ops_baggage"), "silver_baggage")
+    return _silver(spark, raw_dir, "ops_baggage", "silver_baggage")
 
 
 def silver_gate_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver gate events: typed events with normalised type and fixed gate time offsets."""
-    return _published(_wh(spark, raw_dir).silver("ops_gate_events"), "silver_gate_events")
+    return _silver(spark, raw_dir, "ops_gate_events", "silver_gate_events")
 
 
 def silver_retail(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver retail: sales of known passports and flights with amounts, bands and points."""
-    return _published(_wh(spark, raw_dir).silver("ret_retail_transactions"), "silver_retail")
+    return _silver(spark, raw_dir, "ret_retail_transactions", "silver_retail")
 
 
 def dim_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -157,7 +169,7 @@ def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def silver_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Violation count of each of the 40 checks, 0 when none."""
-    return _published(materialize(checks.silver_quality_report(_wh(spark, raw_dir)), "quality"), "silver_quality_report")
+    return _stored(spark, raw_dir, checks.silver_quality_report(_wh(spark, raw_dir)), "silver_quality_report")
 
 
 def airline_delay_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -402,69 +414,69 @@ def delay_percentiles_by_airline(spark: SparkSession, raw_dir: str) -> DataFrame
 
 def traveler_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cluster id (smallest booking id) and cluster size for every booking."""
-    clusters = materialize(identity.traveler_identity_clusters(_wh(spark, raw_dir)), "travellers")
-    return _published(clusters, "traveler_identity_clusters")
+    return _stored(spark, raw_dir, identity.traveler_identity_clusters(_wh(spark, raw_dir)), "traveler_identity_clusters")
 
 
 def silver_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw rows dropped by the silver builds, counted per table and reason; the rows are kept in a quarantine table."""
-    return refresh.silver_rejects(_wh(spark, raw_dir), quarantine=scratch_dir(spark, "quarantine"))
+    return refresh.silver_rejects(_wh(spark, raw_dir), quarantine=os.path.join(tables_dir(spark, raw_dir), "silver_rejects.parquet"))
 
 
 def load_bronze(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Load the five feeds into bronze tables (in a new scratch folder) and count each table's rows."""
-    return _load_bronze(spark, raw_dir, scratch_dir(spark, "bronze"), as_of)
+    """Load the five feeds into bronze tables, replacing their contents, and count each table's rows."""
+    return _load_bronze(spark, raw_dir, os.path.join(tables_dir(spark, raw_dir), "bronze"), as_of)
 
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Run bronze, silver, gold and the quality report into a new scratch folder; row counts per layer."""
-    return refresh.warehouse_refresh(spark, raw_dir, scratch_dir(spark, "refresh"), as_of)
+    """Replace the stored bronze, silver and quality tables and the gold views; row counts per layer."""
+    return refresh.warehouse_refresh(spark, raw_dir, os.path.join(tables_dir(spark, raw_dir), "warehouse"), as_of)
+
 
+def feed_stream_ingest(spark: SparkSession, raw_dir: str, work_dir: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stream every feed's files into bronze tables with exactly-once appends; rows per table.
 
-def feed_stream_ingest(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Stream every feed's files into bronze tables with exactly-once appends; rows per table."""
-    work = scratch_dir(spark, "stream-ingest")
+    Like the other streams, it goes on where it stopped if ``work_dir`` names the folder of an earlier run.
+    """
+    work = work_dir or scratch_dir(spark, "stream-ingest")
     return _ingest.feed_stream_ingest(
         spark, raw_dir, os.path.join(work, "bronze"), os.path.join(work, "checkpoints"), as_of
     )
 
 
-def gate_event_stream_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+def gate_event_stream_dedup(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream gate events and keep the first arrival of each event id."""
-    work = scratch_dir(spark, "gate-dedup")
+    work = work_dir or scratch_dir(spark, "gate-dedup")
     return _gate_streams.gate_event_stream_dedup(
         spark, raw_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint")
     )
 
 
-def gate_event_stream_windows(spark: SparkSession, raw_dir: str) -> DataFrame:
+def gate_event_stream_windows(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream gate events into 15-minute per-gate event and passenger counts, late events included."""
-    work = scratch_dir(spark, "gate-windows")
+    work = work_dir or scratch_dir(spark, "gate-windows")
     return _gate_streams.gate_event_stream_windows(
         spark, raw_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint")
     )
 
 
-def retail_stream_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+def retail_stream_revenue(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream sales into hourly revenue per terminal and currency, late sales included."""
-    work = scratch_dir(spark, "retail-revenue")
+    work = work_dir or scratch_dir(spark, "retail-revenue")
     return _retail_stream.retail_stream_revenue(
         spark, raw_dir, os.path.join(work, "out"), os.path.join(work, "checkpoint")
     )
 
 
-def load_bronze_csv(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Export the feeds as CSV, load those files into bronze tables, and report control totals per column."""
-    exports, bronze = scratch_dir(spark, "csv"), scratch_dir(spark, "bronze-csv")
-    for f in FEEDS.values():
-        write_csv(read_delivered(spark, feed_path(raw_dir, f), f), feed_path(exports, f, "csv"))
-    _load_bronze(spark, exports, bronze, as_of, "csv")
+def load_bronze_csv(spark: SparkSession, csv_dir: str, as_of: str = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Load the feeds' CSV files into bronze tables, replacing their contents, and report control totals per column."""
+    bronze = target or os.path.join(tables_dir(spark, csv_dir), "bronze")
+    _load_bronze(spark, csv_dir, bronze, as_of, "csv")
     return control_totals(spark, bronze)
 
 
 def raw_feed_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Repeated keys and impossible dates, times and counts in the raw feeds, with row counts."""
-    return inspections.raw_feed_violations(_wh(spark, raw_dir))
+    return _stored(spark, raw_dir, inspections.raw_feed_violations(_wh(spark, raw_dir)), "raw_feed_violations")
 
 
 def quarantine_rows(spark: SparkSession, raw_dir: str) -> DataFrame:

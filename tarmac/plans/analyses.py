@@ -68,7 +68,7 @@ def passenger_summary(wh: Warehouse) -> DataFrame:
     base = pax.groupBy("__pid").agg(
         F.min("passenger_id").alias("passenger_id"),
         F.count(F.lit(1)).alias("bookings"),
-        F.countDistinct("flight_number").alias("distinct_flights"),
+        F.countDistinct(fold(c("flight_number"))).alias("distinct_flights"),
     )
     bags = (
         wh.baggage.where(c("passenger_id").isNotNull())

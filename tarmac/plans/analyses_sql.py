@@ -36,7 +36,7 @@ FROM card c LEFT JOIN bag_stats s ON c.a IS NOT DISTINCT FROM s.a
 PASSENGER_SUMMARY = """
 WITH base AS (
   SELECT upper(passenger_id) AS k, min(passenger_id) AS passenger_id, CAST(count(*) AS BIGINT) AS bookings,
-    CAST(count(DISTINCT flight_number) AS BIGINT) AS distinct_flights
+    CAST(count(DISTINCT upper(flight_number)) AS BIGINT) AS distinct_flights
   FROM silver_passengers GROUP BY upper(passenger_id)
 ), bags AS (
   SELECT upper(passenger_id) AS k, count(*) AS bags, count(*) FILTER (WHERE upper(baggage_status) = 'LOST') AS lost

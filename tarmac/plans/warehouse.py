@@ -45,6 +45,8 @@ class Warehouse:
         self.as_of = as_of
         self.seed = seed
         self.fmt = fmt
+        #: Lasting copies written from this warehouse, by table name.
+        self.stored: dict[str, DataFrame] = {}
         self._silver: dict[str, DataFrame] = {}
         self._silver_public: dict[str, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}

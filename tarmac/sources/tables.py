@@ -14,7 +14,7 @@ TABLES_SETTING = "spark.tarmac.tables"
 def tables_dir(spark: SparkSession, raw_dir: str) -> str:
     """The folder of the tables built from the feeds in ``raw_dir``; the same one in every session."""
     root = spark.conf.get(TABLES_SETTING, None) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tarmac")
-    source = os.path.abspath(raw_dir)
+    source = raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
     return os.path.join(root, f"{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:8]}")
 
 

@@ -8,10 +8,12 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     from tarmac.session import local_session
+    from tarmac.sources.tables import TABLES_SETTING
 
     session = local_session(cores=8, shuffle_partitions=8)
+    session.conf.set(TABLES_SETTING, str(tmp_path_factory.mktemp("tables")))
     yield session
 
 

@@ -4,6 +4,8 @@ import json
 
 from rawdata import write_feeds
 from tarmac import catalog
+from tarmac.sources.feeds import FEEDS
+from tarmac.sources.readers import feed_path, read_delivered, write_csv
 
 T = "2025-01-01 {}:00"
 
@@ -122,10 +124,12 @@ def test_two_spellings_share_a_ranking(spark):
     assert spark.table("fact_flight_operations").count() == 2
 
 
-def test_csv_load_keeps_every_text(spark):
+def test_csv_load_keeps_every_text(spark, tmp_path):
     text = ' a,"b"\\ é\r\nc '
     raw = write_feeds({"ops_flights": [{"flight_id": text, "terminal": ""}, {"flight_id": "\\N", "terminal": "T1"}, {"flight_id": '"'}]})
-    got = {r.column_name: tuple(r)[2:] for r in catalog.load_bronze_csv(spark, raw).where("table_name = 'ops_flights'").collect()}
+    for f in FEEDS.values():
+        write_csv(read_delivered(spark, feed_path(raw, f), f), feed_path(str(tmp_path), f, "csv"))
+    got = {r.column_name: tuple(r)[2:] for r in catalog.load_bronze_csv(spark, str(tmp_path)).where("table_name = 'ops_flights'").collect()}
     assert got["flight_id"] == (3, 2, 0, len(text) + 1)
     assert got["terminal"] == (3, 2, 1, 2) and got["season"] == (3, 0, 0, 0)
 
@@ -142,3 +146,8 @@ def test_flight_and_gender_repairs(spark):
         ("A-1", 100, "120", 100, 0, "On-Time", "On-Time"), ("A-3", 100, "9", 9, 0, None, "On-Time"),
     ]
     assert rows(catalog.gender_decoding(spark, raw)) == sorted([("M", "Male", 2), (" f", "Female", 1), ("Male", "n/a", 1), (None, "n/a", 1)], key=str)
+
+
+def test_two_spellings_of_a_flight_count_once(spark):
+    raw = write_feeds({"pax_passengers": [{"passenger_id": p, "flight_number": f} for p, f in (("P1", "AI-1"), ("p1", "ai-1"), ("P1", "AI-2"), ("P1", None))]})
+    assert rows(catalog.passenger_summary(spark, raw).select("passenger_id", "bookings", "distinct_flights")) == [("P1", 4, 2)]

@@ -3,9 +3,9 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rawdata import write_feeds
+from tarmac import catalog
 from tarmac.plans import silver as S
 from tarmac.plans.repeats import deduplicate_feeds, without_repeats
 from tarmac.plans.upkeep import SilverUpkeep, describe_upkeep
@@ -13,6 +13,7 @@ from tarmac.plans.versions import warehouse_versions
 from tarmac.plans.warehouse import SILVER_TABLES, Warehouse
 from tarmac.sources.feeds import FEEDS
 from tarmac.sources.readers import read_raw
+from tarmac.sources.tables import tables_dir
 from tarmac.sources.versions import Versions
 
 
@@ -109,3 +110,18 @@ def test_both_warehouse_versions(spark, odd_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "store" / "distinct-feeds"))
     assert count[1, "ops_flights"] == Warehouse.open(spark, odd_dir).flights.count() and count[2, "ops_flights"] == wh.flights.count() < count[1, "ops_flights"]
     assert len(without_repeats(spark, odd_dir, str(tmp_path / "feeds"))) == 5
+
+
+def test_another_session_reads_what_a_second_run_replaced(spark, odd_dir):
+    for _ in range(2):
+        catalog.load_bronze(spark, odd_dir)
+        silver, report = catalog.silver_flights(spark, odd_dir), catalog.silver_quality_report(spark, odd_dir)
+    folder, other = tables_dir(spark, odd_dir), spark.newSession()
+    assert other.read.parquet(f"{folder}/silver_flights.parquet").count() == silver.count() == Warehouse.open(spark, odd_dir).flights.count()
+    assert other.read.parquet(f"{folder}/silver_quality_report.parquet").count() == report.count() == 40
+    assert other.read.parquet(f"{folder}/bronze/ops_flights.parquet").count() == read_raw(spark, odd_dir, "ops_flights").count()
+
+
+def test_a_stream_goes_on_in_its_work_folder(spark, odd_dir, tmp_path):
+    first = sorted(map(tuple, catalog.feed_stream_ingest(spark, odd_dir, str(tmp_path)).collect()))
+    assert sorted(map(tuple, catalog.feed_stream_ingest(spark, odd_dir, str(tmp_path)).collect())) == first
