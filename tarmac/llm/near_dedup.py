@@ -11,10 +11,13 @@ and only count when two signatures are held against each other.
 
 Documents whose lists meet form a cluster. Only components are wanted, so the
 first step holds every member of a cluster against up to ``BLOCK_DOCS`` of its
-documents, which settles small clusters. In larger ones, documents that are
-still apart from the main component are then held, in blocks, against all
-members. That leaves out no link, and a document is read once for each block
-instead of once for each pair.
+documents, which settles small clusters and large groups of copies.
+
+Documents that are still apart from a cluster's main component may have copies
+that the first step didn't see, or just share a long passage with the others.
+Longer, coarser signatures (*sketches*) tell the two apart without the texts:
+a text is read again only for the blocks in which its sketch finds a likely copy of
+another component. Blocks hold documents that are alike, so there are few of them.
 """
 
 from __future__ import annotations
@@ -38,8 +41,12 @@ SIMILARITY = 85
 COORDINATES = 32
 #: Greatest chance that two sets at the least similarity agree on too few coordinates to be compared.
 MISSED = 1e-5
+#: Bytes of a sketch, one for each of its coordinates.
+SKETCH = 128
 #: Documents that others are held against at once.
 BLOCK_DOCS = 256
+#: Blocks whose sketches are held against others at once.
+SKETCH_BLOCKS = 16
 #: Members that go to one task with a copy of a block.
 PART_DOCS = 512
 
@@ -48,6 +55,7 @@ _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, (COORDINATES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SKETCH_FACTORS = np.random.default_rng(12).integers(1, 2**63, (SKETCH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(data: np.ndarray, words: int = WORDS) -> np.ndarray:
@@ -81,16 +89,22 @@ def signature(own: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0).astype(np.int32)
 
 
+def sketch(own: np.ndarray) -> bytes:
+    """The last byte of the least value of each of many hash functions over a set."""
+    parts = [(own[i : i + 2048] * _SKETCH_FACTORS).min(axis=1) for i in range(0, len(own), 2048)]
+    return mix(np.min(parts, axis=0)).astype(np.uint8).tobytes()
+
+
 @lru_cache
-def least_matches(similarity: int) -> int:
+def least_matches(similarity: int, coordinates: int = COORDINATES) -> int:
     """Coordinates that two signatures must agree on: as many as miss a pair of exactly this similarity with a chance of at most ``MISSED``."""
     share, missed = similarity / 100, 0.0
-    for k in range(COORDINATES + 1):
-        missed += comb(COORDINATES, k) * share**k * (1 - share) ** (COORDINATES - k)
+    for k in range(coordinates + 1):
+        missed += comb(coordinates, k) * share**k * (1 - share) ** (coordinates - k)
         if missed > MISSED:
             break
     if k == 0:
-        raise ValueError(f"{COORDINATES} coordinates are too few to find sets that share {similarity} %")
+        raise ValueError(f"{coordinates} coordinates are too few to find sets that share {similarity} %")
     return k
 
 
@@ -131,16 +145,17 @@ class Block:
 def _describe(batches):
     """Size, fingerprints and signature of each text's set."""
     for batch in batches:
-        sizes, first, second, signatures = [], [], [], []
+        sizes, first, second, signatures, sketches = [], [], [], [], []
         for data in byte_arrays(batch.column("text")):
             own = shingles(data)
             sizes.append(len(own))
             first.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
             second.append(int(mix(own ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).view(np.int64)))
             signatures.append(signature(own) if len(own) else None)
+            sketches.append(sketch(own) if len(own) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(signatures, pa.list_(pa.int32()))],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "signature"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(signatures, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "sketch"],
         )
 
 
@@ -185,6 +200,49 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def _likely(similarity: int):
+    """Which documents of a group have a likely copy of another component in which block, among those ``inside``."""
+    least = least_matches(similarity, SKETCH)
+
+    def run(group: pa.Table) -> pa.Table:
+        inside = group.column("inside").to_numpy()
+        doc, block, component = (group.column(c).to_numpy() for c in ("doc", "block", "component"))
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        own, own_doc, own_block, own_component = sketches[inside], doc[inside], block[inside], component[inside]
+        found, taken = [], np.zeros(len(own), bool)
+        for i in np.flatnonzero(~inside):
+            alike = np.flatnonzero((np.count_nonzero(own == sketches[i], axis=1) >= least) & (own_component != component[i]))
+            if len(alike):
+                taken[alike] = True
+                found += [(doc[i], b, False) for b in np.unique(own_block[alike])]
+        found += list(zip(own_doc[taken], own_block[taken], [True] * int(taken.sum())))
+        docs, blocks, sides = zip(*found) if found else ((), (), ())
+        return pa.table({"doc": pa.array(docs, pa.int64()), "block": pa.array(blocks, pa.int32()), "inside": pa.array(sides, pa.bool_())})
+
+    return run
+
+
+def _likely_blocks(members: DataFrame, similarity: int) -> DataFrame:
+    """``doc``, ``block`` and ``inside`` of the documents to compare, from members of large clusters, their ``component`` and the ``main`` one.
+
+    Documents outside the main component are dealt into blocks of about ``BLOCK_DOCS`` by a coordinate that copies
+    mostly share; a value that many of them share is spread over several blocks.
+    """
+    size = BLOCK_DOCS * SKETCH_BLOCKS
+    members = members.select("cluster", "doc", "component", "sketch", F.col("signature")[0].alias("value"), (F.col("component") != F.col("main")).alias("apart"), F.ceil(F.col("n") / size).cast("int").alias("parts"))
+    apart = members.where("apart")
+    counts = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    spread = apart.groupBy("cluster", "value").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("spread"))
+    inside = apart.join(counts, "cluster").join(spread, ["cluster", "value"]).withColumn("inside", F.lit(True))
+    inside = inside.withColumn("block", F.pmod(F.xxhash64("value", F.pmod(F.xxhash64("doc"), "spread")), "blocks").cast("int"))
+    inside = inside.withColumn("broad", F.floor(F.col("block") / SKETCH_BLOCKS).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    others = members.join(counts, "cluster").withColumns({"inside": F.lit(False), "block": F.lit(0), "part": F.pmod(F.xxhash64("doc"), "parts").cast("int")})
+    others = others.withColumn("broad", F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / SKETCH_BLOCKS).cast("int"))))
+    columns = ["cluster", "broad", "part", "inside", "doc", "block", "component", "sketch"]
+    groups = inside.select(columns).unionByName(others.select(columns)).groupBy("cluster", "broad", "part")
+    return groups.applyInArrow(_likely(similarity), "doc long, block int, inside boolean").distinct()
+
+
 def _links(placed: DataFrame, similarity: int, scratch: Scratch) -> DataFrame:
     """Links that connect all documents that are alike in each cluster and block."""
     keys = ["cluster", "block", "part"]
@@ -198,9 +256,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: int = SIMILAR
     Texts without words, NULL and empty ones are linked with nothing. Repeated rows get the same result each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = scratch.store(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"), "sets")
+    sets = scratch.store(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>, sketch binary"), "sets")
     classes = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc"))
-    signed = classes.select("doc").join(sets.select(F.col("doc_id").alias("doc"), "signature"), "doc")
+    signed = classes.select("doc").join(sets.select(F.col("doc_id").alias("doc"), "signature", "sketch"), "doc")
 
     posted = signed.select("doc", F.posexplode("signature").alias("coordinate", "value")).select("doc", F.xxhash64("coordinate", "value").alias("pair"))
     common = posted.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
@@ -210,7 +268,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: int = SIMILAR
     heads = postings.groupBy("pair").agg(F.min("doc").alias("b"))
     clusters = linked_components(postings.join(heads, "pair").select(F.col("doc").alias("a"), "b"), scratch).select(F.col("id").alias("doc"), F.col("component").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
-    texts = docs.withColumnRenamed("doc_id", "doc").join(clusters.join(sizes, "cluster"), "doc").join(signed, "doc").dropDuplicates(["doc"])
+    clustered = scratch.store(clusters.select("doc"), "clustered")  # short enough, as a rule, to leave other documents' texts where they are
+    texts = docs.withColumnRenamed("doc_id", "doc").join(clustered, "doc", "left_semi").dropDuplicates(["doc"])
+    texts = texts.join(clusters.join(sizes, "cluster"), "doc").join(signed, "doc")
     texts = scratch.store(texts.withColumns({"draw": F.xxhash64("doc"), "parts": F.ceil(F.col("n") / PART_DOCS).cast("int")}), "texts")
     every_part, own_part = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("draw"), "parts").cast("int"))
 
@@ -220,14 +280,13 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: int = SIMILAR
     labels = linked_components(links, scratch)
 
     large = texts.where(F.col("n") > BLOCK_DOCS)
-    members = large.select("doc", "cluster").join(labels.withColumnRenamed("id", "doc"), "doc", "left").select("doc", "cluster", F.coalesce("component", "doc").alias("component"))
-    main = members.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    apart = scratch.store(members.join(main, "cluster").where("component <> main").select("doc", "cluster"), "apart")
-    if not apart.isEmpty():
-        blocks = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-        again = large.join(blocks, "cluster")
-        inside = again.join(apart.select("doc"), "doc", "left_semi").withColumn("block", F.pmod("draw", "blocks").cast("int")).withColumns({"inside": F.lit(True), "part": F.explode(every_part)})
-        others = again.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({"inside": F.lit(False), "part": F.explode(own_part)})
+    members = large.drop("text").join(labels.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    main = members.groupBy("cluster", "component").agg(F.count("*").alias("size")).groupBy("cluster").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
+    again = scratch.store(_likely_blocks(members.join(main, "cluster"), similarity), "again")
+    if not again.isEmpty():
+        rows = large.drop("inside", "block").join(again, "doc")
+        others = rows.where("NOT inside").withColumn("part", F.explode(own_part))
+        inside = rows.where("inside").withColumn("part", F.explode(every_part))
         labels = linked_components(links.unionByName(_links(inside.unionByName(others), similarity, scratch)), scratch)
     scratch.drop(texts)
 

@@ -121,12 +121,23 @@ def _cut_batches(length: int):
 
 
 def _fetch_batches(batches):
-    """Texts of the wanted pieces."""
+    """Texts of the wanted pieces. Pieces overlap, so together they are longer than the texts; they are handed on in small batches."""
+    rows, held = [], 0
     for batch in batches:
-        rows = [(w["key"], w["piece"], data[w["start"] : w["end"]].tobytes()) for wanted, data in zip(batch.column("wanted").to_pylist(), byte_arrays(batch.column("text"))) for w in wanted or ()]
-        if rows:
-            key, piece, text = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(piece, pa.int64()), pa.array(text, pa.binary())], names=["key", "piece", "text"])
+        for wanted, data in zip(batch.column("wanted"), byte_arrays(batch.column("text"))):
+            for w in wanted.as_py() or ():
+                rows.append((w["key"], w["piece"], data[w["start"] : w["end"]].tobytes()))
+                held += w["end"] - w["start"]
+                if held > SORTED_BYTES:
+                    yield _fetched(rows)
+                    rows, held = [], 0
+    if rows:
+        yield _fetched(rows)
+
+
+def _fetched(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    key, piece, text = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(piece, pa.int64()), pa.array(text, pa.binary())], names=["key", "piece", "text"])
 
 
 def _repeats(keys: list[int], pieces: list[int], texts: list[np.ndarray], length: int) -> pa.RecordBatch:

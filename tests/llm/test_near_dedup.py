@@ -89,3 +89,30 @@ def test_matches_follow_the_similarity():
     second[15:] += 100  # 15 coordinates agree
     own = np.arange(90, dtype=np.uint64)
     assert near_dedup.Block([1], [own], first[None], 80).links(2, own[:72], second) == [(2, 1)]
+
+
+def test_a_shared_passage_costs_no_comparison_of_all(spark, monkeypatch):
+    """Documents that share a long made-up licence, but aren't copies: the texts read twice don't grow with the square of their number."""
+    rng, links, compared = random.Random(9), near_dedup._links, []
+    licence = " ".join(f"term{i}" for i in range(150))
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(110)) + " " + licence for _ in range(1600)]
+    texts += [texts[5] + " more", texts[900].replace("term7 ", "")]
+
+    def counted(placed, *args):
+        compared.append(placed.count())
+        return links(placed, *args)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), Scratch(spark)).where("NOT kept").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1600, 5), (1601, 900)}
+    assert sum(compared) < 3 * len(texts)
+
+
+def test_recall_at_the_asked_similarity(spark):
+    """Made-up pairs that share 85 to 87 of 100 shingles: all are found."""
+    rng, rows = random.Random(10), []
+    for i in range(1500):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(104)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[: 104 - rng.choice([13, 14, 15])]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark))
+    assert found.where("NOT kept AND component_id = doc_id - 1").count() == 1500
