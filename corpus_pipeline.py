@@ -7,6 +7,8 @@ and read again in between. All but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,40 +17,43 @@ from tarmac.session import Scratch
 
 #: Percent of their word shingles that two documents share to count as copies.
 COPY_SIMILARITY = 80
+#: Bytes of a passage that may stand only once; about 50 short words.
+PASSAGE_BYTES = 200
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with ``n_chars`` brought up to date after a change of ``text``."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.select(columns)
+def _change(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``stage`` to ids and texts. All other columns pass by it unchanged, whatever their names, but ``n_chars`` follows the text."""
+    fresh = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text")}
+    others = F.struct("doc_id", *[c for c in docs.columns if c not in fresh]).alias("document")
+    after = stage(docs.select("doc_id", "text", others))
+    return after.select(*[(fresh[f.name] if f.name in fresh else F.col("document")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return _change(docs, lambda d: quality_rules.judge(d).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document of smallest id from each group of near copies; a row without an id stays if it has no copy."""
     kept = near_dedup.near_duplicates(docs, Scratch(spark), COPY_SIMILARITY).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long passages that also stand elsewhere."""
-    kept = suffix_dedup.remove_repeats(docs, Scratch(spark), whole_characters=True)
-    return _with_text(kept.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))), docs.columns)
+    rest = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
+    return _change(docs, lambda d: suffix_dedup.remove_repeats(d, Scratch(spark), PASSAGE_BYTES, whole_characters=True).withColumn("text", rest))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a mark in place of every secret."""
-    return _with_text(secret_scan.redact(secret_scan.find_secrets(docs)), docs.columns)
+    return _change(docs, lambda d: secret_scan.redact(secret_scan.find_secrets(d)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return packing.pack_documents(docs, pretokens.vocabulary_bytes("word_bpe_49k.json"))
+    return packing.pack_documents(docs.select("doc_id", "text"), pretokens.vocabulary_bytes("word_bpe_49k.json"))
 
 
 STAGES = [
