@@ -24,3 +24,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in last.values())
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in packed) == [1, 5, 6, 7] and len({r.sequence_id for r in packed}) == 1
+
+
+def test_columns_of_any_name_come_through(spark):
+    """Made-up documents that share a passage of 55 short words."""
+    passage = " ".join(a + b + "e" for a in "bdfgklmnprs" for b in "aeiou")
+    names = ["kept", "starts", "secrets", "kept_id", "text_bytes", "document", "n_removed"]
+    texts = [" ".join(f"{w}{i}" for i in range(40)) + " " + passage + " end " + w for w in ("alpha", "beta")]
+    docs = spark.createDataFrame([(i, t, len(t), *[f"{n} {i}" for n in names]) for i, t in enumerate(texts)], ", ".join(["doc_id long, text string, n_chars long", *(f"{n} string" for n in names)]))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        schema, docs = docs.schema, stage(spark, docs, "")
+        assert docs.schema.names == schema.names and [f.dataType for f in docs.schema] == [f.dataType for f in schema]
+    rows = docs.collect()
+    assert [tuple(r)[3:] for r in sorted(rows)] == [tuple(f"{n} {i}" for n in names) for i in range(2)]
+    assert all(passage[20:-20] not in r.text and "a38" in r.text and r.n_chars == len(r.text) for r in rows)
