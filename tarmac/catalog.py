@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import DEFAULT_AS_OF
 from tarmac.plans import analyses, checks, estimates, gold, identity, inspections, profiling, refresh, reports
+from tarmac.plans.keys import frequent_values, misspelled_references
 from tarmac.plans.tracing import delay_root_causes, gate_waiting_peaks, sale_gate_context
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import scratch_dir

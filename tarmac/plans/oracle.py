@@ -23,7 +23,7 @@ RELATIONS: dict[str, str] = {
 
 def _register_more() -> dict[str, str]:
     """Reference SQL per query name (modules are imported lazily to keep import order simple)."""
-    from tarmac.plans import analyses_sql, checks_sql, gold_sql, profiling_sql, reports_sql, tracing_sql
+    from tarmac.plans import analyses_sql, checks_sql, gold_sql, keys_sql, profiling_sql, reports_sql, tracing_sql
 
     RELATIONS.update(gold_sql.RELATIONS)
     out: dict[str, str] = {
@@ -33,7 +33,7 @@ def _register_more() -> dict[str, str]:
         "silver_gate_events": "SELECT * FROM silver_gate_events",
         "silver_retail": "SELECT * FROM silver_retail",
     }
-    for module in (gold_sql, checks_sql, reports_sql, analyses_sql, profiling_sql, tracing_sql):
+    for module in (gold_sql, checks_sql, reports_sql, analyses_sql, profiling_sql, tracing_sql, keys_sql):
         out.update(module.QUERIES)
     return out
 

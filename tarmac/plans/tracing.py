@@ -5,11 +5,12 @@ None of them sorts one aircraft, gate or flight in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import completed_minutes, fold, is_blank
-from tarmac.operators.numbering import number_rows
+from tarmac.functions import as_of_literal, completed_minutes, fold, is_blank
+from tarmac.operators.numbering import number_rows, number_with_previous
+from tarmac.operators.rules import union_all
 from tarmac.operators.running import carry_forward
 from tarmac.plans.warehouse import Warehouse
 
@@ -85,3 +86,36 @@ def sale_gate_context(spark: SparkSession, raw_dir: str) -> DataFrame:
         "sale.*", "event.gate_event_id", "event.event_type", "event.gate_number", "event.event_timestamp",
         completed_minutes(c("event.event_timestamp"), c("at")).alias("minutes_since_event"),
     )
+
+
+#: Event types of a booking's history, in the order that they take at the same moment.
+STEPS = ("Check-in", "Bag Check-in", "Purchase", "Boarding", "Departure")
+
+
+def booking_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The history of every booking: check-in, bags, purchases, boarding and departure, each with the minutes since the step before.
+
+    Events without a time are left out, as are bags whose check-in time is only the run time that silver puts in for a missing one.
+    """
+    wh = Warehouse.open(spark, raw_dir)
+    booking = wh.passengers.select(c("id").alias("booking_id"), "passenger_id", "flight_number", "checkin_time", "boarding_time", "passenger_passport_number")
+    flight = fold(booking["flight_number"])
+
+    def events(rows: DataFrame, kind: str, at: Column, source: Column) -> DataFrame:
+        return rows.where(at.isNotNull()).select("booking_id", "passenger_id", "flight_number", F.lit(STEPS.index(kind)).alias("kind"), at.alias("event_time"), source.alias("source_id"))
+
+    bags = wh.baggage.where(c("checkin_time") != as_of_literal(wh.as_of)).select(c("id").alias("source"), c("checkin_time").alias("at"), fold("passenger_id").alias("k"), fold("flight_id").alias("f"))
+    sales = wh.retail.select(c("id").alias("source"), c("transaction_timestamp").alias("at"), fold("passenger_passport_number").alias("k"), fold("flight_number").alias("f"))
+    flights = wh.flights.select(c("id").alias("source"), c("actual_departure_time").alias("at"), fold("flight_id").alias("f"))
+    every = union_all([
+        events(booking, "Check-in", c("checkin_time"), c("booking_id")),
+        events(booking.join(bags, (fold(booking["passenger_id"]) == bags["k"]) & (flight == bags["f"])), "Bag Check-in", c("at"), c("source")),
+        events(booking.join(sales, (fold(booking["passenger_passport_number"]) == sales["k"]) & (flight == sales["f"])), "Purchase", c("at"), c("source")),
+        events(booking, "Boarding", c("boarding_time"), c("booking_id")),
+        events(booking.join(flights, flight == flights["f"]), "Departure", c("at"), c("source")),
+    ])
+    steps = number_with_previous(every, [c("event_time").asc(), c("kind").asc(), c("source_id").asc()], ["booking_id"], ["event_time"], "step", "timeline")
+    return steps.select(
+        "booking_id", "step", "passenger_id", "flight_number", F.element_at(F.array(*map(F.lit, STEPS)), c("kind") + 1).alias("event_type"), "event_time", "source_id",
+        completed_minutes(c("prev_event_time"), c("event_time")).alias("minutes_since_previous"),
+    )
