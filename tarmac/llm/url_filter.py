@@ -40,6 +40,12 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
+def site_of(url: Column) -> Column:
+    """The host in lower case, without user name and port; NULL if there is none."""
+    site = F.regexp_extract(url, r"(?s)^.*?://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)", 1)
+    return F.lower(F.when(site != "", site))
+
+
 def path_of(url: Column) -> Column:
     """What follows the host up to a question mark, hash or the end; else empty."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
@@ -80,21 +86,32 @@ def reputations(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES, deviation
     return known.select("host", share.alias("share"), (share - deviations * spread).alias("bound"))
 
 
-def judge_urls(pages: DataFrame, rules=RULES, least_good: float = LEAST_GOOD) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, least_good: float = LEAST_GOOD) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every page.
 
-    Pages that a rule decides are the labelled outcomes from which hosts get their reputation. NULL urls and those
-    without ``://`` have an empty host, which is judged like any other.
+    ``outcomes`` has the ``url`` of labelled pages and whether they were ``good`` (1 or 0; others don't count). Hosts get
+    their reputation from them, in any case and on any port. NULL urls and those without ``://`` have an empty host,
+    which is judged by the mean of all.
     """
-    parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
-    by_rule = reduce(lambda other, r: F.when(F.col("rule") == r[0], F.lit(r[1])).otherwise(other), rules, F.lit(None).cast("string"))
-    decided = parts.withColumn("decided", by_rule)
-    known = reputations(decided.select("host", (F.col("decided") == "allow").alias("good")))
-    return decided.join(known, "host", "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("decided", F.when(F.col("bound") >= least_good, "allow").otherwise("block")).alias("verdict"), "share", "bound"
+    parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.coalesce(site_of(F.col("url")), F.lit("")).alias("site"))
+    parts = parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+    decided = reduce(lambda other, r: F.when(F.col("rule") == r[0], F.lit(r[1])).otherwise(other), rules, F.lit(None).cast("string"))
+    labelled = outcomes.where("good IN (0, 1)").select(site_of(F.col("url")).alias("host"), (F.col("good") == 1).alias("good")).where("host IS NOT NULL")
+    known = reputations(labelled.unionByName(parts.select(F.col("site").alias("host"), F.lit(None).cast("boolean").alias("good")))).withColumnRenamed("host", "site")
+    return parts.join(known, "site", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce(decided, F.when(F.col("bound") >= least_good, "allow").otherwise("block")).alias("verdict"), "share", "bound"
     )
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict for every page of the ``pages`` table."""
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+    """Verdict for every page of the ``pages`` table, with what ``page_outcomes`` says of its host."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), spark.read.parquet(f"{folder}/page_outcomes.parquet"))
+
+
+def page_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row of ``pages``: its host, and the labelled pages of that host that were good and bad."""
+    labelled = spark.read.parquet(f"{folder}/page_outcomes.parquet").groupBy(site_of(F.col("url")).alias("host")).agg(
+        F.count_if(F.col("good") == 1).alias("good_pages"), F.count_if(F.col("good") == 0).alias("bad_pages")
+    )
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", site_of(F.col("url")).alias("host"))
+    return pages.join(labelled, "host", "left").select("page_id", "host", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("good_pages", "bad_pages")])
