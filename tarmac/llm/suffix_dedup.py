@@ -67,26 +67,23 @@ def repeated_windows(data: np.ndarray, valid: np.ndarray, length: int = LENGTH)
     ordered by their first ``depth`` bytes. Suffixes alone in a bucket are in their final place.
     """
     n, depth = len(data), 8
-    padded = np.concatenate([data, np.zeros(depth, np.uint8)])
-    grams = np.zeros(n, np.uint64)
+    padded, sort_by = np.concatenate([data, np.zeros(depth, np.uint8)]), np.zeros(n, np.uint64)
     for j in range(depth):
-        grams = (grams << np.uint64(8)) | padded[j : j + n]
-    active, sort_by = np.arange(n), grams
-    pointer = np.zeros(n + length, np.int64)
-    while True:
-        order = np.argsort(sort_by, kind="stable")
-        ordered = sort_by[order]
-        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(order) else order
-        sizes = np.diff(np.append(first, len(order)))
-        if depth == 8:
-            pointer[order] = np.repeat(first, sizes)
-        else:  # a bucket keeps its place; its parts get the places of their first members
-            base = pointer[active[order]]
-            new_bucket = np.flatnonzero(np.concatenate([[True], base[1:] != base[:-1]])) if len(order) else order
-            begin = np.repeat(new_bucket, np.diff(np.append(new_bucket, len(order))))
-            pointer[active[order]] = base + np.repeat(first, sizes) - begin
-        active = active[order[np.repeat(sizes > 1, sizes)]]
-        if depth == length or not len(active):
+        sort_by <<= np.uint64(8)
+        sort_by |= padded[j : j + n]
+    active, pointer = np.arange(n, dtype=np.int32), np.zeros(n + length, np.int32)
+    while len(active):
+        order = np.argsort(sort_by)
+        sort_by = sort_by[order]
+        active = active[order]
+        del order  # memory counts here: many suffixes are sorted at once
+        opens = np.append(True, sort_by[1:] != sort_by[:-1])
+        del sort_by
+        # a bucket keeps its place; its parts get the places of their first members
+        before = pointer[active]
+        pointer[active] = before + _latest(opens) - _latest(np.append(True, before[1:] != before[:-1]))
+        active = active[~(opens & np.append(opens[1:], True))]
+        if depth == length:
             break
         step = min(depth, length - depth)
         sort_by = pointer[active] * np.int64(n + 1) + pointer[active + step]
@@ -99,6 +96,11 @@ def repeated_windows(data: np.ndarray, valid: np.ndarray, length: int = LENGTH)
     return out
 
 
+def _latest(opens: np.ndarray) -> np.ndarray:
+    """For every place, the last one up to it that is set."""
+    return np.maximum.accumulate(np.where(opens, np.arange(len(opens), dtype=np.int32), np.int32(0)))
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
     return edges[::2], edges[1::2]
