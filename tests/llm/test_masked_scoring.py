@@ -1,19 +1,40 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tarmac.llm.masked_scoring import Network, build_vocabulary, document_scores, score, train
+from tarmac.llm.masked_scoring import LEAVES, UNSEEN, Network, _neighbours, build_vocabulary, document_scores, score, train
 from tarmac.session import Scratch
 
 
 def test_held_out_text_is_predicted_better_than_by_frequency(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "text").where("lang = 'en'").repartition(4, "doc_id")
-    seen, unseen = docs.where("doc_id % 5 > 0"), docs.where("doc_id % 5 = 0")
-    vocabulary = build_vocabulary(seen, Scratch(spark))
-    plain = np.concatenate([np.zeros(len(Network.start(vocabulary.classes)) - len(vocabulary.classes)), vocabulary.classes])
-    total = [score(unseen, vocabulary, w).agg(F.sum("log_likelihood") / F.sum("n_words")).first()[0] for w in (plain, train(seen, vocabulary))]
+    seen, unseen, scratch = docs.where("doc_id % 5 > 0"), docs.where("doc_id % 5 = 0"), Scratch(spark)
+    vocabulary = build_vocabulary(seen, scratch)
+    weights = Network.start(vocabulary.reader.leaf_logs), train(seen, vocabulary)
+    total = [score(unseen, vocabulary, w, scratch).agg(F.sum("log_likelihood") / F.sum("n_words")).first()[0] for w in weights]
     assert total[1] > total[0] + 0.05, total
 
 
+def test_untrained_scores_are_word_frequencies(spark):
+    texts = ["a b a c", "b a " * 50 + "zebra", None, "a zebra unheard"]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, rare_words string")
+    scratch = Scratch(spark)
+    vocabulary = build_vocabulary(docs.where("doc_id < 3"), scratch)
+    counts = {r.word: r.n for r in vocabulary.counts.collect()}
+    assert counts == {"a": 52, "b": 51, "c": 1, "zebra": 1}
+    out = {r.doc_id: r.log_likelihood for r in score(docs, vocabulary, Network.start(vocabulary.reader.leaf_logs), scratch).collect()}
+    total = 105 + UNSEEN * LEAVES
+    for i, text in enumerate(texts):
+        assert np.isclose(out[i], sum(np.log(counts.get(w, UNSEEN) / total) for w in (text or "").split()), rtol=1e-5), i
+
+
+def test_probabilities_of_all_leaves_add_up_to_one():
+    rng = np.random.default_rng(3)
+    network = Network(Network.start(np.log(rng.integers(1, 50, LEAVES))))
+    network.tree[:] += rng.normal(0, 0.5, network.tree.shape)
+    near = _neighbours(np.array([5, 9, 2, 7, 1]))[:, 2:3]
+    assert np.isclose(np.exp(network.log_probabilities(near.repeat(LEAVES, axis=1), np.arange(LEAVES))).sum(), 1, atol=1e-4)
+
+
 def test_order_matters_and_odd_rows(spark, tmp_path):
     sentence = "the cat sat on the mat and the dog lay by the door "
     rows = [(i, sentence * 40) for i in range(60)] + [(100, " ".join(sorted((sentence * 40).split()))), (101, None), (102, " \n"), (103, "unseen"), (None, "the")]
