@@ -10,8 +10,9 @@ of going left or right at each node on a word's path, so that the
 probabilities of all words add up to one without visiting them all. Every word
 that makes up at least one in ``LEAVES`` of the corpus has a leaf of its own;
 there can't be more of them than leaves. The others share leaves by hash, and
-each counts within its leaf by its frequency in the whole corpus. Those
-frequencies stay in Spark, so the vocabulary grows with the corpus.
+each counts within its leaf by its frequency in the whole corpus. Spark keeps
+these frequencies, so the vocabulary grows with the corpus; tasks get those of
+words that make up at least one in ``KNOWN``, the rest are joined.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from tarmac.session import Scratch
 
 DEPTH, INPUTS, HIDDEN, SIDE = 13, 2048, 8, 2
 LEAVES = 1 << DEPTH
+#: Bounds the words whose frequency every task gets; a higher bound leaves fewer words to join.
+KNOWN = 1 << 18
 #: Words between two updates of the network, and words that are scored at once.
 STEP = 8192
 #: Words that go through the network at once: few enough for the processor's cache, and for numpy not to start threads.
@@ -51,24 +54,23 @@ _ROWS = np.arange(ROWS)[:, None] << UPPER
 
 @dataclass(frozen=True)
 class Reader:
-    """Frequent words with their leaves, log-counts of frequent words and of leaves; no larger for a larger corpus."""
+    """Frequent words, each one's leaf and log-count, and the log-counts of leaves; bounded for any corpus."""
 
     words: dict[bytes, int]
+    leaves: np.ndarray
     logs: np.ndarray
     leaf_logs: np.ndarray
 
-    def read(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """A text's words as leaves, which of them are frequent, and the other words."""
+    def read(self, data: np.ndarray) -> tuple[np.ndarray, float, list[bytes]]:
+        """A text's words as leaves, the log-counts of the frequent ones summed, and the other words."""
         words = data.tobytes().split()
-        leaves = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        frequent = leaves >= 0
+        numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        frequent = numbers >= 0
         rare = list(compress(words, (~frequent).tolist()))
+        leaves = np.empty(len(words), np.int64)
+        leaves[frequent] = self.leaves[numbers[frequent]]
         leaves[~frequent] = np.fromiter(map(zlib.crc32, rare), np.int64, len(rare)) % LEAVES
-        return leaves, frequent, rare
-
-    def within(self, leaves: np.ndarray, frequent: np.ndarray) -> float:
-        """Log-probabilities of the words within their leaves, summed; for words that aren't frequent, without their own log-counts."""
-        return float(self.logs[leaves[frequent]].sum() - self.leaf_logs[leaves].sum())
+        return leaves, float(self.logs[numbers[frequent]].sum()), rare
 
 
 @dataclass(frozen=True)
@@ -84,13 +86,14 @@ def build_vocabulary(docs: DataFrame, scratch: Scratch) -> Vocabulary:
     word = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
     counts = scratch.store(docs.select(word).where("word <> ''").groupBy("word").agg(F.count("*").alias("n")), "words")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") * LEAVES >= total
+    frequent = F.col("n") * KNOWN >= total
     top = counts.where(frequent).orderBy(F.desc("n"), "word").collect()
-    leaves = np.zeros(LEAVES)
+    words, n = [r.word.encode() for r in top], np.array([r.n for r in top], np.float64)
+    own = np.array([i if r.n * LEAVES >= total else zlib.crc32(w) % LEAVES for i, (w, r) in enumerate(zip(words, top))], np.int64)
+    leaves = np.bincount(own, n, LEAVES)
     for r in counts.where(~frequent).groupBy((F.crc32("word") % LEAVES).cast("int").alias("leaf")).agg(F.sum("n").alias("n")).collect():
-        leaves[r.leaf] = r.n
-    leaves[: len(top)] += [r.n for r in top]
-    return Vocabulary(counts, Reader({r.word.encode(): i for i, r in enumerate(top)}, np.log([float(r.n) for r in top]), np.log(leaves + UNSEEN)))
+        leaves[r.leaf] += r.n
+    return Vocabulary(counts, Reader({w: i for i, w in enumerate(words)}, own, np.log(n), np.log(leaves + UNSEEN)))
 
 
 class Network:
@@ -221,8 +224,8 @@ def _score_texts(network: Network, reader: Reader, texts: list[np.ndarray]) -> t
     counts, sums, rare = [], [], []
     near, words, held = [], [], 0
     for i, data in enumerate(texts):
-        leaves, frequent, others = reader.read(data)
-        counts.append(len(leaves)), sums.append(reader.within(leaves, frequent)), rare.append(others)
+        leaves, known, others = reader.read(data)
+        counts.append(len(leaves)), sums.append(known - float(reader.leaf_logs[leaves].sum())), rare.append(others)
         near.append(_neighbours(leaves)), words.append(leaves)
         held += len(leaves)
         if held >= STEP or i == len(texts) - 1:
@@ -256,7 +259,7 @@ def score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, scratch:
     scored = docs.mapInArrow(_score_batches(vocabulary.reader, weights), f"{fields}n_words long, log_likelihood double, rare_words array<string>")
     # stored, so that row numbers stay the same when an executor is lost
     scored = scratch.store(scored.withColumn("row_number", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row_number", F.explode("rare_words").alias("word")).join(vocabulary.counts, "word", "left")
+    rare = scored.select("row_number", F.explode("rare_words").alias("word")).join(vocabulary.counts, "word", "left")  # no hot keys: none of them is frequent
     sums = rare.groupBy("row_number").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN)))).alias("rare_sum"))
     whole = F.col("log_likelihood") + F.coalesce("rare_sum", F.lit(0.0))
     return scored.drop("rare_words").join(sums, "row_number", "left").withColumn("log_likelihood", whole).drop("row_number", "rare_sum")

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tarmac.llm import masked_scoring
 from tarmac.llm.masked_scoring import LEAVES, UNSEEN, Network, _neighbours, build_vocabulary, document_scores, score, train
 from tarmac.session import Scratch
 
@@ -14,7 +15,8 @@ def test_held_out_text_is_predicted_better_than_by_frequency(spark, data_dir):
     assert total[1] > total[0] + 0.05, total
 
 
-def test_untrained_scores_are_word_frequencies(spark):
+def test_untrained_scores_are_word_frequencies(spark, monkeypatch):
+    monkeypatch.setattr(masked_scoring, "KNOWN", 50)  # leaves "c" and "zebra" to the join
     texts = ["a b a c", "b a " * 50 + "zebra", None, "a zebra unheard"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, rare_words string")
     scratch = Scratch(spark)
