@@ -3,12 +3,14 @@
 Distinct pre-tokens of a slice of texts are merged together: those of similar
 length form one padded matrix with a row each, and every round merges the
 leftmost pair of least rank in each row. Pair ranks come from a hash table,
-and finished rows leave the matrix.
+and finished rows leave the matrix. A very long pre-token is a matrix of its
+own: its pairs lie in square form, so that a round touches few rows of it.
 """
 
 from __future__ import annotations
 
 import base64
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from tarmac.llm import pretokens
 
 _NONE = np.int32(2**31 - 1)
+#: Bytes from which on a pre-token is merged by itself.
+LONG = 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,6 +66,19 @@ class PairRanks:
         return np.where((a < 0) | (b < 0), _NONE, out)
 
 
+    def one(self, a: int, b: int) -> int:
+        """The same for a single pair."""
+        if a < 0 or b < 0:
+            return int(_NONE)
+        key = a << 32 | b
+        slot = (key * int(_MULTIPLIER) & 2**64 - 1) >> (64 - self._bits)
+        while (found := self._keys.item(slot)) != key:
+            if found == -1:
+                return int(_NONE)
+            slot = (slot + 1) & ((1 << self._bits) - 1)
+        return self._ranks.item(slot)
+
+
 class Encoder:
     """Ids of pre-tokens, as little-endian 32-bit bytes."""
 
@@ -78,6 +95,8 @@ class Encoder:
         for i, t in enumerate(data):
             if (rank := self._whole.get(t)) is not None:
                 out[i] = rank.to_bytes(4, "little")
+            elif len(t) >= LONG:
+                out[i] = self._merge_long(t).tobytes()
             else:
                 buckets.setdefault((len(t) - 1).bit_length(), []).append(i)
         for rows in buckets.values():
@@ -123,6 +142,33 @@ class Encoder:
         return out
 
 
+    def _merge_long(self, token: bytes) -> np.ndarray:
+        """Ids of one long pre-token; gaps stay open until the end, and each row of pairs remembers its least rank."""
+        start = self._single[np.frombuffer(token, np.uint8)]
+        width = isqrt(len(start)) + 1
+        ranks = np.full((width, width), _NONE)
+        flat = ranks.reshape(-1)
+        flat[: len(start) - 1] = self._pairs(start[:-1], start[1:])
+        least = ranks.min(axis=1)
+        ids = [*start.tolist(), -1]  # the last entry stands for both ends
+        after, before = [*range(1, len(ids)), 0], [len(start), *range(len(start))]
+        while (best := least.item(row := int(least.argmin()))) != _NONE:
+            at = row * width + int(ranks[row].argmin())
+            gone, left = after[at], before[at]
+            right = after[gone]
+            ids[at], ids[gone] = best, -1
+            after[at], before[right] = right, at
+            flat[gone], flat[at] = _NONE, self._pairs.one(best, ids[right])
+            touched = {row, gone // width}
+            if ids[left] >= 0:
+                flat[left] = self._pairs.one(ids[left], best)
+                touched.add(left // width)
+            for i in touched:
+                least[i] = ranks[i].min()
+        ids = np.array(ids, np.int32)
+        return ids[ids >= 0]
+
+
 def _encode_batches(content: bytes):
     def run(batches):
         memory = pretokens.Memory(Encoder(content).encode)

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -31,6 +32,16 @@ def test_byte_pairs_match_library_and_decode(docs):
     assert byte_bpe.encode(docs.limit(0), content).count() == 0
 
 
+def test_long_words_match_library():
+    content = pretokens.vocabulary_bytes("byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=pretokens.PATTERN, mergeable_ranks=byte_bpe.read_ranks(content), special_tokens={})
+    encoder, rng = byte_bpe.Encoder(content), random.Random(4)
+    words = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "etaoinshrdlu", "\u00e9\u65e5x") for n in (1023, 1024, 1025, 5000)]
+    words += ["a" * 100_000, "".join(rng.choices("etaoinshrdlucmfwyp", k=200_000))]
+    for word, ids in zip(words, encoder.encode(words)):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode_ordinary(word), (word[:20], len(word))
+
+
 def test_counts_match_library(docs):
     library = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
     for r in token_counts.count_tokens(docs, pretokens.vocabulary_bytes("byte_bpe_50k.json")).collect():
