@@ -42,6 +42,11 @@ def test_frequent_values_miss_none(spark):
     assert rows == {("terminal", None): 600, ("terminal", "T1 "): 400, ("gate_number", ""): 200, ("gate_number", "-"): 1800}
 
 
+def test_misspelled_keys_are_never_broadcast(spark, sf001):
+    plan = misspelled_references(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelled_keys(spark):
     flights = [{"flight_id": x} for x in ("AB-100", "AB-101", "ab-100 ", "AAB")]
     bookings = [{"passenger_id": "P", "flight_number": x} for x in ("ab-10", "AB-1000", "AB-109", "BA-100", "AB-100", "\\N", " ", "AB", "AB-109")]
