@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType, ByteType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
+    ByteType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 from tarmac.functions import fold
 from tarmac.functions.timecalc import instant_to_wall_clock, wall_clock_to_instant
 from tarmac.plans.silver import clean_gate_events
-from tarmac.streaming.sinks import BatchSums
+from tarmac.streaming.sinks import BatchRows, BatchSums
 from tarmac.streaming.sources import stream_feed
 
 GATE_EVENT_COLUMNS = (
@@ -35,26 +34,6 @@ GATE_EVENT_SCHEMA = StructType([
     StructField("previous_event_timestamp", TimestampNTZType()), StructField("gate_open_time", TimestampNTZType()),
     StructField("gate_close_time", TimestampNTZType()), StructField("boarding_completion_time", TimestampNTZType()),
 ])
-SEEN_STATE = StructType([StructField("seen", BooleanType())])
-ARRIVAL_ORDER = ["__file_time", "__file_path", "__row_position"]
-
-
-def keep_first_arrival(key, frames, state):
-    """Per event id: emit the earliest-arriving row the first time the id is seen, then remember it."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(ARRIVAL_ORDER, kind="mergesort").iloc[:1]
-        if best is None or tuple(top[ARRIVAL_ORDER].iloc[0]) < tuple(best[ARRIVAL_ORDER].iloc[0]):
-            best = top
-    if best is not None:
-        state.update((True,))
-        yield best[list(GATE_EVENT_COLUMNS)]
 
 
 def run_gate_event_dedup(
@@ -63,28 +42,23 @@ def run_gate_event_dedup(
 ):
     """Start the stream that appends each gate event id once, keeping its first arrival.
 
-    Rows are cleaned as in silver and keyed by the folded id. A keyed state
-    store remembers which ids were emitted (one flag per id, partitioned by
-    key), and within a micro-batch the earliest arrival (file time, file,
-    row position) of a new id wins. The file sink and checkpoint make the
-    append exactly once across restarts.
+    Rows are cleaned as in silver and keyed by the folded id. Within a
+    micro-batch the earliest arrival (file time, file, row position) of an id
+    wins; ids that earlier batches delivered are left out. Each batch has its
+    own part of the table, which a batch that runs again after a stop replaces.
     """
     stream = stream_feed(spark, raw_dir, "ops_gate_events", fmt, files_per_batch, with_arrival=True)
-    cleaned = clean_gate_events(stream, carry=("__arrival",)).select(
-        *GATE_EVENT_COLUMNS,
-        F.col("__arrival.file_time").alias("__file_time"),
-        F.col("__arrival.file_path").alias("__file_path"),
-        F.col("__arrival.row_position").alias("__row_position"),
-        fold(F.col("gate_event_id")).alias("__key"),
-    )
-    unique = cleaned.groupBy("__key").applyInPandasWithState(
-        keep_first_arrival, GATE_EVENT_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    cleaned = clean_gate_events(stream, carry=("__arrival",))
+    table = BatchRows(out_dir)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy(fold("gate_event_id").alias("__key")).agg(F.min_by(F.struct(*GATE_EVENT_COLUMNS), "__arrival").alias("event"))
+        delivered = table.before(batch.sparkSession, GATE_EVENT_SCHEMA, batch_id).select(fold("gate_event_id").alias("__key"))
+        table.write(first.join(delivered, "__key", "left_anti").select("event.*"), batch_id)
+
     return (
-        unique.writeStream.format("parquet")
-        .option("path", out_dir)
+        cleaned.writeStream.foreachBatch(emit)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -95,7 +69,7 @@ def gate_event_stream_dedup(
 ) -> DataFrame:
     """Run the dedup stream over the files available now and return the unique events."""
     run_gate_event_dedup(spark, raw_dir, out_dir, checkpoint_dir, fmt).awaitTermination()
-    return spark.read.parquet(out_dir).select(*GATE_EVENT_COLUMNS)
+    return spark.read.schema(GATE_EVENT_SCHEMA).parquet(out_dir).select(*GATE_EVENT_COLUMNS)
 
 
 # Event-time window width.

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rawdata import write_feeds
 from tarmac.plans.silver import clean_gate_events
 from tarmac.sources.readers import read_feed
 from tarmac.sources.bronze import bronze_path
@@ -68,6 +69,22 @@ def test_dedup_keeps_first_arrival(spark, sf001):
         assert row.flight_id == (None if src["flight_id"] in (None, "\\N") else src["flight_id"].strip(" "))
 
 
+def test_dedup_keeps_no_state_per_id_and_replays_a_stopped_batch(spark, tmp_path):
+    events = [{"gate_event_id": x, "staff_id": s} for x, s in (("a", "1"), ("B", "2"), (" A", "3"))]
+    folder, out, ckpt = write_feeds({"ops_gate_events": events}), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    want = [("B", "2"), ("a", "1")]
+    query = gate_events.run_gate_event_dedup(spark, folder, out, ckpt)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    os.remove(os.path.join(ckpt, "commits", "0"))  # as if the stop came before the batch was noted as done
+    crc = os.path.join(ckpt, "commits", ".0.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    rows = gate_events.gate_event_stream_dedup(spark, folder, out, ckpt)
+    assert rows.columns == list(gate_events.GATE_EVENT_COLUMNS)
+    assert sorted((r.gate_event_id, r.staff_id) for r in rows.collect()) == want
+
+
 def _raw_parts(spark, folder, name):
     return read_feed(spark, os.path.join(folder, f"{name}_part*.parquet"), name)
 
