@@ -217,7 +217,7 @@ def fact_passenger_journey(passengers: DataFrame, flights: DataFrame, gate_event
     rows = materialize(rows, "journey-fact")
     rows = number_rows(
         rows, [F.col("boarding_time").desc_nulls_last(), *_ties(rows, JOURNEY_TIE_COLUMNS)], ["__pid_fold"],
-        "passenger_trip_number", "trip-number",
+        "passenger_trip_number", "trip-number", size=rows.count(),
     )
     rows = attach_group_aggregates(rows, ["__pid_fold"], [F.count(F.lit(1)).alias("total_flights_taken")])
     rows = attach_group_aggregates(
@@ -269,7 +269,7 @@ def fact_baggage_performance(baggage: DataFrame, flights: DataFrame, passengers:
     rows = materialize(rows, "bag-fact")
     rows = number_rows(
         rows, [F.col("baggage_weight_kg").desc_nulls_last(), *_ties(rows, BAG_TIE_COLUMNS)], ["__flight_fold"],
-        "baggage_weight_rank_in_flight", "weight-rank",
+        "baggage_weight_rank_in_flight", "weight-rank", size=rows.count(),
     )
     rows = attach_group_aggregates(
         rows, ["__flight_fold"],
@@ -319,6 +319,7 @@ def fact_retail_sales(retail: DataFrame, passengers: DataFrame, flights: DataFra
         "__passport_fold", "__flight_fold",
     )
     rows = materialize(rows, "sales-fact")
+    size = rows.count()
     rows = attach_group_aggregates(
         rows, ["__flight_fold"], [F.sum("total_amount").cast("decimal(22,2)").alias("total_retail_sales_per_flight")]
     )
@@ -332,7 +333,7 @@ def fact_retail_sales(retail: DataFrame, passengers: DataFrame, flights: DataFra
     rows = dense_rank_within(rows, "total_amount", True, ["terminal"], "spend_rank_within_terminal")
     rows = number_rows(
         rows, [F.col("transaction_timestamp").asc_nulls_first(), *_ties(rows, SALE_TIE_COLUMNS)],
-        ["__passport_fold"], "passenger_purchase_sequence", "purchase-sequence",
+        ["__passport_fold"], "passenger_purchase_sequence", "purchase-sequence", size=size,
     )
     return rows.select(
         "passenger_key", "flight_key", "transaction_id", "transaction_timestamp", "flight_number", "store_name",

@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tarmac.operators import numbering
 from tarmac.operators.numbering import dense_rank_within, number_rows, number_with_previous
 
 
@@ -13,6 +14,13 @@ def test_numbers_are_one_to_n_in_order(spark):
     assert all(r.n == r.v + 1 for r in out)
 
 
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "SORTED_ROWS", 100)
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("v"))
+    out = number_rows(df, [F.col("v").asc()], name="n", size=5000)
+    assert len(out.inputFiles()) > 40 and all(r.n == r.v + 1 for r in out.collect())
+
+
 def test_same_numbers_for_any_input_partitioning(spark):
     df = spark.range(0, 3000).select((F.col("id") % 37).alias("g"), (F.col("id") * 31 % 1000).alias("v"), "id")
     a = number_rows(df.repartition(3), [F.col("v").asc(), F.col("id").asc()], ["g"], "n")
