@@ -10,17 +10,17 @@ Figures and numbers per passenger, flight, passport or airline group on the
 folded key too, so two spellings of one id share a sequence. Per-group
 figures are computed as aggregates joined back to the rows, and
 per-group numbering uses :func:`tarmac.operators.numbering.number_rows`, so
-no window sorts a whole hot group inside one task. The joined rows of each
-fact are stored once before those steps, since each step reads them again.
+no window sorts the long rows of a whole hot group inside one task. The joined rows of each
+fact but the sales fact are stored once before those steps, since each step reads them again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import completed_minutes, fold
-from tarmac.operators.grouping import attach_group_aggregates
+from tarmac.operators.grouping import attach_group_aggregates, join_null_safe
 from tarmac.operators.numbering import dense_rank_within, number_rows
 from tarmac.session import materialize
 
@@ -285,61 +285,84 @@ def fact_baggage_performance(baggage: DataFrame, flights: DataFrame, passengers:
 
 
 def fact_retail_sales(retail: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
-    """Per sale and matching buyer and flight rows: attributes, totals, mean spend, rank, purchase order."""
+    """Per sale and matching buyer and flight rows: attributes, totals, mean spend, rank, purchase order.
+
+    Masked passports fit more bookings as bookings grow, so the joined rows
+    outgrow the sales. Totals, ranks and purchase numbers are worked out from
+    sales and buyers before these are joined, each sale weighed by its number
+    of buyers; the joined rows are never sorted, shuffled or stored.
+    """
+    passport, flight = "__passport_fold", "__flight_fold"
+    buyers = _sale_buyers(passengers, passport)
     r = retail.select(
         "transaction_id", "transaction_timestamp", "flight_number", "store_name", "store_category",
         "product_category", "payment_method", "currency", "terminal", "store_location", "quantity",
-        "unit_price", "total_amount", "loyalty_points_earned", "duty_free_flag", "passenger_passport_number",
-        fold(F.col("passenger_passport_number")).alias("__passport_fold"),
-        fold(F.col("flight_number")).alias("__flight_fold"),
+        "unit_price", "total_amount", "loyalty_points_earned", "duty_free_flag",
+        fold(F.col("passenger_passport_number")).alias(passport),
+        fold(F.col("flight_number")).alias(flight),
     )
-    p = passengers.select(
-        fold(F.col("passenger_passport_number")).alias("__passport_fold"),
-        fold(F.col("passenger_id")).alias("__pid_fold"),
-        "nationality", "travel_class", "age_group", "vip_flag",
-    ).where(F.col("__passport_fold").isNotNull())
-    f = flights.select(
-        fold(F.col("flight_id")).alias("__flight_fold"), "airline_name", "route_type", "destination_airport"
-    )
-    dp = passengers.select(fold(F.col("passenger_id")).alias("__pid_fold"), F.col("id").alias("passenger_key"))
-    df_ = flights.select(fold(F.col("flight_id")).alias("__flight_fold"), F.col("id").alias("flight_key"))
+    f = flights.select(fold(F.col("flight_id")).alias(flight), "airline_name", "route_type", "destination_airport")
+    df_ = flights.select(fold(F.col("flight_id")).alias(flight), F.col("id").alias("flight_key"))
     # f's flight_id folds to the sale's folded flight number, so the flight
     # dimension joins on the same folded key.
-    rows = (
-        r.join(p, "__passport_fold", "left")
-        .join(f, "__flight_fold", "left")
-        .join(dp.where(F.col("__pid_fold").isNotNull()), "__pid_fold", "left")
-    )
-    rows = rows.join(df_, "__flight_fold", "left")
-    rows = rows.select(
-        "passenger_key", "flight_key", "transaction_id", "transaction_timestamp", "flight_number", "store_name",
-        "store_category", "product_category", "payment_method", "currency", "terminal", "store_location",
-        "quantity", "unit_price", "total_amount", "loyalty_points_earned", "duty_free_flag", "nationality",
-        "travel_class", "age_group", "vip_flag", "airline_name", "route_type", "destination_airport",
-        "__passport_fold", "__flight_fold",
-    )
-    rows = materialize(rows, "sales-fact")
-    size = rows.count()
-    rows = attach_group_aggregates(
-        rows, ["__flight_fold"], [F.sum("total_amount").cast("decimal(22,2)").alias("total_retail_sales_per_flight")]
-    )
-    rows = attach_group_aggregates(
-        rows, ["terminal"], [F.sum("total_amount").cast("decimal(22,2)").alias("total_retail_sales_per_terminal")]
-    )
-    rows = attach_group_aggregates(
-        rows, ["nationality"],
-        [F.round(F.avg("total_amount"), 2).cast("decimal(16,2)").alias("avg_spend_by_nationality")],
-    )
-    rows = dense_rank_within(rows, "total_amount", True, ["terminal"], "spend_rank_within_terminal")
-    rows = number_rows(
-        rows, [F.col("transaction_timestamp").asc_nulls_first(), *_ties(rows, SALE_TIE_COLUMNS)],
-        ["__passport_fold"], "passenger_purchase_sequence", "purchase-sequence", size=size,
-    )
+    sales = materialize(r.join(f, flight, "left").join(df_, flight, "left"), "sales-fact")
+    counts = buyers.where("__buyer = 1").select(passport, "__buyers")
+    weighed = materialize(sales.select(passport, flight, "terminal", "total_amount").join(counts, passport, "left"), "sale-weights")
+    spent = F.sum(F.col("total_amount") * F.coalesce("__buyers", F.lit(1)).cast("decimal(10,0)")).cast("decimal(22,2)")
+    per_flight = weighed.groupBy(flight).agg(spent.alias("total_retail_sales_per_flight"))
+    per_terminal = weighed.groupBy("terminal").agg(spent.alias("total_retail_sales_per_terminal"))
+    per_nationality = _spend_by_nationality(weighed, buyers, passport)
+    ranks = dense_rank_within(weighed.select("terminal", "total_amount").distinct(), "total_amount", True, ["terminal"], "spend_rank_within_terminal")
+
+    ties = _ties(sales, ("flight_key", *[c for c in SALE_TIE_COLUMNS if c in r.columns]))
+    order = [F.col(passport).asc_nulls_first(), F.col("transaction_timestamp").asc_nulls_first(), *ties]
+    rows = number_rows(sales, order, name="__sale", stage_name="purchase-sequence", size=sales.count())
+    first = rows.groupBy(passport).agg(F.min("__sale").alias("__first")).where(F.col(passport).isNotNull())
+    rows = join_null_safe(rows, per_flight, [flight], "left")
+    rows = join_null_safe(rows, per_terminal, ["terminal"], "left")
+    rows = join_null_safe(rows, ranks, ["terminal", "total_amount"], "left")
+    # Sales without a buyer belong to the group without a nationality.
+    unknown = per_nationality.where("nationality IS NULL").agg(F.max("avg_spend_by_nationality").alias("__unknown_spend"))
+    buyers = join_null_safe(buyers, per_nationality, ["nationality"], "left")
+    rows = rows.crossJoin(F.broadcast(unknown)).join(first, passport, "left").join(buyers, passport, "left")
+    # All sales of a passport have the same buyers, so the rows before a sale's own are its earlier sales times the buyers.
+    # Sales without a passport come first of all.
+    earlier = F.col("__sale") - F.coalesce("__first", F.lit(1))
+    sequence = earlier * F.coalesce("__buyers", F.lit(1)) + F.coalesce("__buyer", F.lit(1))
     return rows.select(
         "passenger_key", "flight_key", "transaction_id", "transaction_timestamp", "flight_number", "store_name",
         "store_category", "product_category", "payment_method", "currency", "terminal", "store_location",
         "quantity", "unit_price", "total_amount", "loyalty_points_earned", "duty_free_flag", "nationality",
         "travel_class", "age_group", "vip_flag", "airline_name", "route_type", "destination_airport",
-        "total_retail_sales_per_flight", "total_retail_sales_per_terminal", "avg_spend_by_nationality",
-        F.col("spend_rank_within_terminal").cast("int"), F.col("passenger_purchase_sequence").cast("int"),
+        "total_retail_sales_per_flight", "total_retail_sales_per_terminal",
+        F.when(F.col("__buyers").isNull(), F.col("__unknown_spend")).otherwise(F.col("avg_spend_by_nationality")).alias("avg_spend_by_nationality"),
+        F.col("spend_rank_within_terminal").cast("int"), sequence.cast("int").alias("passenger_purchase_sequence"),
+    )
+
+
+def _sale_buyers(passengers: DataFrame, passport: str) -> DataFrame:
+    """Bookings with a passport and their dimension keys, numbered per passport (``__buyer`` of ``__buyers``).
+
+    These rows are short, so one task can sort those of a passport, however many share it.
+    """
+    p = passengers.select(
+        fold(F.col("passenger_passport_number")).alias(passport), fold(F.col("passenger_id")).alias("__pid_fold"),
+        "nationality", "travel_class", "age_group", "vip_flag",
+    ).where(F.col(passport).isNotNull())
+    dp = passengers.select(fold(F.col("passenger_id")).alias("__pid_fold"), F.col("id").alias("passenger_key"))
+    buyers = p.join(dp.where(F.col("__pid_fold").isNotNull()), "__pid_fold", "left").drop("__pid_fold")
+    group = Window.partitionBy(passport)
+    order = _ties(buyers, ("passenger_key", "nationality", "travel_class", "age_group", "vip_flag"))
+    return materialize(buyers.withColumns({"__buyer": F.row_number().over(group.orderBy(*order)), "__buyers": F.count(F.lit(1)).over(group)}), "sale-buyers")
+
+
+def _spend_by_nationality(sales: DataFrame, buyers: DataFrame, passport: str) -> DataFrame:
+    """Mean total per nationality over all pairs of sale and buyer; sales without a buyer have none."""
+    figures = [F.sum("total_amount").alias("spent"), F.count("total_amount").alias("paid")]
+    bought = sales.where("__buyers IS NOT NULL").groupBy(passport).agg(*figures).join(buyers.select(passport, "nationality"), passport)
+    others = sales.where("__buyers IS NULL").groupBy(F.lit(None).cast("string").alias("nationality")).agg(*figures)
+    mean = F.try_divide(F.sum("spent").cast("decimal(22,2)"), F.sum("paid").cast("decimal(20,0)")).cast("decimal(16,6)")
+    return (
+        bought.select("nationality", "spent", "paid").unionByName(others)
+        .groupBy("nationality").agg(F.round(mean, 2).cast("decimal(16,2)").alias("avg_spend_by_nationality"))
     )

@@ -6,6 +6,9 @@ from decimal import Decimal
 from rawdata import write_feeds
 from tarmac.functions import parse_int
 from tarmac import catalog
+from tarmac.plans import gold
+from tarmac.plans.warehouse import Warehouse
+from tarmac.session import Scratch
 
 
 def flight(fid, **kw):
@@ -246,6 +249,29 @@ def test_sale_matching_two_passengers(spark):
     assert len(rows) == 2 and {r.total_retail_sales_per_flight for r in rows} == {Decimal("200.00")}
 
 
+def test_sales_rows_are_not_stored_after_the_join_with_buyers(spark, monkeypatch):
+    buyers, stored = 30, []
+    raw = write_feeds({
+        "ops_flights": [flight("F-1")],
+        "pax_passengers": [{"passenger_id": f"P{i}", "passenger_passport_number": "PP-1", "nationality": "ab"[i % 2]} for i in range(buyers)],
+        "ret_retail_transactions": [
+            {"transaction_id": f"T{i}", "passenger_passport_number": "pp-1", "flight_number": "F-1", "total_amount": str(i), "transaction_timestamp": f"2025-01-01 10:00:{i:02d}"}
+            for i in range(40)
+        ],
+    })
+    silver = Warehouse(spark, raw).build_all()
+    store = Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, df, name="stage": stored.append(store(self, df, name)) or stored[-1])
+    rows = gold.fact_retail_sales(silver["ret_retail_transactions"], silver["pax_passengers"], silver["ops_flights"]).collect()
+    assert max(df.count() for df in stored) == 40
+    assert len(rows) == 40 * buyers
+    assert {(r.total_retail_sales_per_flight, r.total_retail_sales_per_terminal, r.avg_spend_by_nationality) for r in rows} == {(Decimal(780 * buyers), Decimal(780 * buyers), Decimal("19.50"))}
+    ordered = sorted(rows, key=lambda r: r.passenger_purchase_sequence)
+    assert [r.passenger_purchase_sequence for r in ordered] == list(range(1, 40 * buyers + 1))
+    assert [r.transaction_timestamp for r in ordered] == sorted(r.transaction_timestamp for r in rows)
+    assert {(r.transaction_id, r.spend_rank_within_terminal) for r in rows} == {(f"T{i}", 40 - i) for i in range(40)}
+
+
 def test_null_terminal_passes_and_null_flight_is_orphan(spark):
     raw = write_feeds({
         "ops_flights": [flight("F-1", terminal=None)],
