@@ -98,6 +98,7 @@ def booking_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
     Events without a time are left out, as are bags whose check-in time is only the run time that silver puts in for a missing one.
     """
     wh = Warehouse.open(spark, raw_dir)
+    wh.build("ops_flights", "pax_passengers", "ops_baggage", "ret_retail_transactions")
     booking = wh.passengers.select(c("id").alias("booking_id"), "passenger_id", "flight_number", "checkin_time", "boarding_time", "passenger_passport_number")
     flight = fold(booking["flight_number"])
 

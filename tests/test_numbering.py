@@ -77,3 +77,18 @@ def test_previous_row_is_of_the_same_group(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "g string, v int")
     assert number_rows(df, [F.col("v").asc()], ["g"], "n").collect() == []
+
+
+def test_groups_longer_than_a_block_keep_their_numbers_and_previous_rows(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "SORTED_ROWS", 4)
+    rows = [(g, v) for g, n in (("a", 3), (None, 11), ("b", 1), ("c", 9)) for v in range(n)]
+    out = number_with_previous(spark.createDataFrame(rows, "g string, v int").repartition(3), [F.col("v").asc()], ["g"], ["v"], "n")
+    assert sorted(map(tuple, out.select("v", "n", "prev_v", F.coalesce("g", F.lit("-"))).collect()), key=str) == sorted(
+        ((v, v + 1, v - 1 if v else None, g or "-") for g, v in rows), key=str
+    )
+
+
+def test_rows_move_once_to_find_the_previous_one(spark):
+    df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
+    plan = number_with_previous(df, [F.col("v").asc()], ["g"], ["v"], "n")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Window" in plan
