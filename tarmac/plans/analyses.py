@@ -118,7 +118,7 @@ def _daily(df: DataFrame, day: Column, **measures: Column) -> DataFrame:
 
 def daily_operations(wh: Warehouse) -> DataFrame:
     """Per calendar date: flights, cancellations, delays, bookings, check-ins, bags, sales and INR revenue."""
-    f = wh.flights
+    f = wh.build("ops_flights", "pax_passengers", "ops_baggage", "ret_retail_transactions")["ops_flights"]
     parts = [
         _daily(
             f, F.to_date("scheduled_departure_time"),
