@@ -189,9 +189,8 @@ def amount_tolerance_violations(wh: Warehouse) -> DataFrame:
 
 def orphan_references(wh: Warehouse) -> DataFrame:
     """Child rows whose reference finds no parent (checks 6.1 to 6.6)."""
-    return union_all(
-        [r.violations(wh.silver(r.table), wh.silver(r.parent_table)) for r in REFERENCE_RULES]
-    )
+    silver = wh.build_all()
+    return union_all([r.violations(silver[r.table], silver[r.parent_table]) for r in REFERENCE_RULES])
 
 
 # Every check and the silver table it examines (the child table for references).

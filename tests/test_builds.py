@@ -5,12 +5,12 @@ import threading
 import pytest
 
 from rawdata import write_feeds
-from tarmac.plans import analyses
+from tarmac.plans import analyses, checks
 from tarmac.plans.silver import clean_sales
 from tarmac.plans.warehouse import Warehouse
 
 
-@pytest.mark.parametrize("report, together", [(analyses.daily_operations, 3)])
+@pytest.mark.parametrize("report, together", [(analyses.daily_operations, 3), (checks.orphan_references, 4)])
 def test_independent_tables_are_built_at_the_same_time(spark, monkeypatch, report, together):
     wh, meeting, build = Warehouse(spark, write_feeds({})), threading.Barrier(together, timeout=20), Warehouse._build_silver
 
